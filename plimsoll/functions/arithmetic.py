@@ -1,6 +1,7 @@
 """Small numeric and calendar expressions shared by the operators."""
 
-from collections.abc import Iterable, Sequence
+import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,10 +35,9 @@ def add_up(terms: Sequence[Column]) -> Column:
     return add_up(terms[:middle]) + add_up(terms[middle:])
 
 
-def double_array(values: Iterable[float]) -> Column:
-    """A constant array of doubles, sent as one piece of text rather than one call per value."""
-    text = ",".join(repr(float(value)) for value in values)
-    return (F.split(F.lit(text), ",") if text else F.array()).cast("array<double>")
+def constant(value: list | dict, sql_type: str) -> Column:
+    """An array or map literal, sent to Spark in one piece rather than one call per element."""
+    return F.from_json(F.lit(json.dumps(value)), sql_type, {"mode": "FAILFAST"})
 
 
 def utc_day(instant: Column | str) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from plimsoll.functions.arithmetic import constant
 from plimsoll.functions.binning import bin_label
 
 # A title is a run of letters between a space and a full stop.
@@ -44,15 +45,8 @@ def raw_title(name: Column | str = "full_name") -> Column:
 
 def grouped_title(title: Column) -> Column:
     """Replace variant and rare titles by their group and leave all others as they are."""
-    groups = F.create_map(
-        *(
-            F.lit(text)
-            for group, titles in TITLE_GROUPS.items()
-            for variant in titles
-            for text in (variant, group)
-        )
-    )
-    return F.coalesce(F.try_element_at(groups, title), title)
+    groups = {variant: group for group, titles in TITLE_GROUPS.items() for variant in titles}
+    return F.coalesce(F.try_element_at(constant(groups, "map<string, string>"), title), title)
 
 
 def first_character(text: Column | str) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plimsoll.functions.confusion import predicted_label
@@ -28,9 +28,20 @@ _MOST_ROWS_PER_TASK = 400_000
 _BINARY = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
+def tasks_for_fit(spark: SparkSession, size: int, rivals: int = 1) -> int:
+    """How many tasks suit ``size`` rows in one of ``rivals`` fits that share the cluster."""
+    cores = math.ceil(spark.sparkContext.defaultParallelism / rivals)
+    return max(1, min(cores, math.ceil(size / _FEWEST_ROWS_PER_TASK)), size // _MOST_ROWS_PER_TASK)
+
+
+def lay_out(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Place and order rows by their keys, so seeded sampling does not depend on the input's layout."""
+    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
+
+
 @dataclass(frozen=True)
 class TrainingSet:
-    """Checkpointed rows of ``label`` and ``inputs``, laid out for many passes."""
+    """Checkpointed rows of ``label`` and a ``features`` vector, ready for many passes."""
 
     rows: DataFrame
     counts: ClassCounts
@@ -38,36 +49,34 @@ class TrainingSet:
     tasks: int
 
     @classmethod
-    def of(
-        cls, encoded: DataFrame, keys: Sequence[str], label: str, size: int, rivals: int = 1
-    ) -> "TrainingSet":
-        """Store about ``size`` encoded rows for one of ``rivals`` fits that share the cluster.
-
-        Rows are placed and ordered by their keys, so the learners' seeded sampling does not depend
-        on how the input happened to be laid out.
-        """
-        cores = math.ceil(encoded.sparkSession.sparkContext.defaultParallelism / rivals)
-        tasks = max(1, min(cores, math.ceil(size / _FEWEST_ROWS_PER_TASK)), size // _MOST_ROWS_PER_TASK)
+    def of(cls, encoded: DataFrame, label: str) -> "TrainingSet":
+        """Store rows that have ``inputs``, in the partitions that they are in."""
         rows = checkpoint(
-            encoded.select(*keys, binary_label(label).alias("label"), INPUTS)
-            .repartition(tasks, *keys)
-            .sortWithinPartitions(*keys)
-            .select("label", INPUTS)
+            encoded.select(
+                binary_label(label).cast("double").alias("label", metadata=_BINARY),
+                array_to_vector(INPUTS).alias("features"),
+            )
         )
-        negatives, positives, width = rows.selectExpr(
-            "count_if(label = 0)", "count_if(label = 1)", f"max(size({INPUTS}))"
+        described = rows.select(
+            "label",
+            F.size(F.unwrap_udt("features")["values"]).alias("width"),
+            F.spark_partition_id().alias("task"),
+        )
+        negatives, positives, width, tasks = described.selectExpr(
+            "count_if(label = 0)", "count_if(label = 1)", "max(width)", "max(task) + 1"
         ).first()
         if not width:
             raise ValueError("there are no rows to learn from")
         return cls(rows, ClassCounts(negatives, positives), width, tasks)
 
-    def for_spark_ml(self, weight: Column) -> DataFrame:
-        """The rows as ``features``, ``label`` and ``weight``, the form that Spark ML learns from."""
-        return self.rows.select(
-            array_to_vector(INPUTS).alias("features"),
-            F.col("label").cast("double").alias("label", metadata=_BINARY),
-            weight.alias("weight"),
-        )
+    def weighted(self, weight: Column) -> DataFrame:
+        """The rows with a ``weight`` column, the form that Spark ML learns from."""
+        return self.rows.withColumn("weight", weight)
+
+    def as_arrays(self) -> DataFrame:
+        """The rows as an integer ``label`` and the array ``inputs``."""
+        inputs = F.unwrap_udt("features")["values"].alias(INPUTS)
+        return self.rows.select(F.col("label").cast("int"), inputs)
 
 
 class Scorer(SavedStage):

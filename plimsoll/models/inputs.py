@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plimsoll.functions.arithmetic import constant
 from plimsoll.functions.passenger import MISSING_LEVEL
 from plimsoll.models.persistence import SavedStage
 from plimsoll.operators.columns import numeric_columns
@@ -33,10 +35,7 @@ class InputEncoder(Estimator):
         Estimator.__init__(self)
 
     def _fit(self, rows: DataFrame) -> "FittedEncoder":
-        observed = [f"string(`{name}`), 0D" for name in self.categorical]
-        observed += [f"'', double(`{name}`)" for name in self.numeric]
-        entries = ", ".join(f"{position}, {entry}" for position, entry in enumerate(observed))
-        observations = rows.selectExpr(f"stack({len(observed)}, {entries}) AS (no, level, value)")
+        observations = _listed(rows, self.categorical, self.numeric)
         summaries = collect_at_most(
             quantiles(observations, ["no", "level"], "value", MEDIAN),
             MAX_INPUTS.get(rows.sparkSession),
@@ -86,33 +85,66 @@ class FittedEncoder(SavedStage):
 
     def entries(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """List the numbers and the indicators that are 1 as ``slot_no`` and ``input_value``."""
-        entries, first_slot = [], 0
-        for position, levels in enumerate(self.levels.values()):
-            entries.append(f"{first_slot} + nullif(_level_{position}, 0) - 1, 1D")
-            first_slot += len(levels)
-        entries += [f"{first_slot + no}, {number}" for no, number in enumerate(self._numbers())]
-        listed = f"stack({len(entries)}, {', '.join(entries)}) AS (slot_no, input_value)"
-        numbered = rows.withColumns(self._level_numbers())
-        return numbered.select(*keep, F.expr(listed)).where("slot_no IS NOT NULL")
+        # A number takes one slot, as if it were a category whose only level is null.
+        levels = [*self.levels.values(), *[[None]] * len(self.medians)]
+        starts = list(accumulate(map(len, levels), initial=0))
+
+        def of_feature(values: list, sql_type: str) -> Column:
+            return F.get(constant(values, f"array<{sql_type}>"), "no")
+
+        level_no = F.coalesce(
+            F.array_position(of_feature(levels, "array<string>"), F.col("level")).cast("int"),
+            of_feature(list(map(_null_level_no, levels)), "int"),
+        )
+        fills = of_feature([1.0] * len(self.levels) + list(self.medians.values()), "double")
+        listed = _listed(rows, list(self.levels), list(self.medians), keep)
+        return (
+            listed.withColumn("level_no", level_no)
+            .where("level_no > 0")
+            .select(
+                *keep,
+                (of_feature(starts, "int") + F.col("level_no") - 1).alias("slot_no"),
+                F.coalesce("value", fills).alias("input_value"),
+            )
+        )
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        indicators = [
+        indicators = ", ".join(
             f"double(_level_{position} = {no})"
             for position, levels in enumerate(self.levels.values())
             for no in range(1, len(levels) + 1)
-        ]
-        inputs = F.expr(f"array({', '.join(indicators + self._numbers())})")
-        numbers = self._level_numbers()
-        return rows.withColumns(numbers).withColumn(INPUTS, inputs).drop(*numbers)
+        )
+        # The lambda keeps this wide projection out of whole-stage code generation, which would
+        # make it one method too long for the JVM to compile and about ten times slower.
+        given = F.array(*(F.col(name).cast("double") for name in self.medians))
+        numbers = F.zip_with(given, constant(list(self.medians.values()), "array<double>"), lambda x, y: F.nvl(x, y))
+        inputs = F.concat(F.expr(f"array({indicators})"), numbers)
+        level_numbers = self._level_numbers()
+        return rows.withColumns(level_numbers).withColumn(INPUTS, inputs).drop(*level_numbers)
 
     def _level_numbers(self) -> dict[str, Column]:
         """Per categorical feature, the row's level counted from 1, or 0 if it has none."""
-        numbers = {}
-        for position, (name, levels) in enumerate(self.levels.items()):
-            known = F.lit([level for level in levels if level is not None]).cast("array<string>")
-            number = F.array_position(known, F.col(name).cast("string")).cast("int")
-            numbers[f"_level_{position}"] = F.coalesce(number, F.lit(len(levels) * (None in levels)))
-        return numbers
-
-    def _numbers(self) -> list[str]:
-        return [f"coalesce(double(`{name}`), {value!r}D)" for name, value in self.medians.items()]
+        return {
+            f"_level_{position}": F.coalesce(
+                F.array_position(constant(levels, "array<string>"), F.col(name).cast("string")),
+                F.lit(_null_level_no(levels)),
+            )
+            for position, (name, levels) in enumerate(self.levels.items())
+        }
+
+
+def _null_level_no(levels: Sequence[str | None]) -> int:
+    return len(levels) if None in levels else 0
+
+
+def _listed(
+    rows: DataFrame, categorical: Sequence[str], numeric: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row per feature ``no``, which holds either a ``level`` or a numeric ``value``."""
+    levels = [f"string(`{name}`)" for name in categorical] + ["string(NULL)"] * len(numeric)
+    values = ["double(NULL)"] * len(categorical) + [f"double(`{name}`)" for name in numeric]
+    packed = rows.selectExpr(
+        *keep, f"array({', '.join(levels)}) AS _levels", f"array({', '.join(values)}) AS _values"
+    )
+    listed = packed.selectExpr(*keep, "_values", "posexplode_outer(_levels) AS (no, level)")
+    return listed.selectExpr(*keep, "no", "level", "_values[no] AS value")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.sql import DataFrame
 
-from plimsoll.models.base import Learner, Scorer, TrainingSet, fit_learners
+from plimsoll.models.base import Learner, Scorer, TrainingSet, fit_learners, lay_out, tasks_for_fit
 from plimsoll.models.inputs import INPUTS, FittedEncoder, InputEncoder
 from plimsoll.models.recipe import FeatureRecipe, ShortRecipe
 from plimsoll.operators.balance import oversample
@@ -25,20 +25,21 @@ class Task:
         """Learn the preprocessing from ``rows`` alone."""
         return Pipeline(stages=list(self.stages)).fit(rows)
 
-    def encode(self, rows: DataFrame, oversampled: bool = False) -> "Encoded":
-        """Learn the preprocessing from ``rows`` and apply it to them."""
+    def encode(self, rows: DataFrame, oversampled: bool = False, rivals: int = 1) -> "Encoded":
+        """Learn the preprocessing from ``rows`` and apply it to them, laid out for fitting."""
         preprocessing = self.preprocess(rows)
-        encoded, keys = preprocessing.transform(rows), [self.key]
+        keys, tasks = [self.key], tasks_for_fit(rows.sparkSession, rows.count(), rivals)
+        # Raw rows are narrower than encoded ones, so they are the ones to shuffle.
+        encoded = preprocessing.transform(lay_out(rows, keys, tasks))
         if oversampled:
-            encoded = oversample(encoded, self.key, self.label, INPUTS)
-            keys.append("synthetic_no")
+            keys = [self.key, "synthetic_no"]
+            encoded = lay_out(oversample(encoded, self.key, self.label, INPUTS), keys, tasks)
         return Encoded(preprocessing, encoded.select(*keys, self.label, INPUTS), keys)
 
     def prepare(self, rows: DataFrame, oversampled: bool = False, rivals: int = 1) -> "Prepared":
-        """Encode ``rows`` and store them for fitting, as one of ``rivals`` concurrent fits."""
-        encoded = self.encode(rows, oversampled)
-        training = TrainingSet.of(encoded.rows, encoded.keys, self.label, rows.count(), rivals)
-        return Prepared(encoded.preprocessing, training)
+        """Encode ``rows`` and store them for one of ``rivals`` fits that run at the same time."""
+        encoded = self.encode(rows, oversampled, rivals)
+        return Prepared(encoded.preprocessing, TrainingSet.of(encoded.rows, self.label))
 
     def fit(self, rows: DataFrame, learner: Learner, oversampled: bool = False) -> PipelineModel:
         """Fit one model that takes raw rows to predictions."""

@@ -65,7 +65,7 @@ class Forest(Learner):
             seed=first.seed,
         )
         weight = training.counts.balanced_weight("label") if first.balanced else F.lit(1.0)
-        nodes = _grown_nodes(training.rows.sparkSession, grower.fit(training.for_spark_ml(weight)))
+        nodes = _grown_nodes(training.rows.sparkSession, grower.fit(training.weighted(weight)))
         return [
             TreeScorer(cls.name, training.width, _cut(nodes, each.n_trees, depth, each.min_split))
             for each, depth in zip(learners, depths)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plimsoll.functions.arithmetic import double_array, share
+from plimsoll.functions.arithmetic import constant, share
 from plimsoll.operators.ordering import running_totals
 
 
@@ -99,7 +99,7 @@ def estimate_roc_auc(
     each distribution function by less than ``1 / resolution``, and the area by at most twice that,
     however the probabilities cluster or tie.
     """
-    shares = double_array((no + 0.5) / resolution for no in range(resolution))
+    shares = constant([(no + 0.5) / resolution for no in range(resolution)], "array<double>")
 
     def sketch(value: int) -> Column:
         scores = F.when(F.col(label) == value, F.col(probability))

@@ -33,8 +33,8 @@ def random_split(rows: DataFrame, key: str, test_share: float = 0.2, seed: int =
         test = _quotas(counts, test_share)
         return {label: [test[label], n - test[label]] for label, n in counts.items()}
 
-    (part,) = deal(rows, [random_bits(seed, "split", key)], sizing)
-    return rows.withColumn("split_name", pick(part, ["test", "train"]))
+    dealt = deal(rows, {"split_name": random_bits(seed, "split", key)}, sizing)
+    return dealt.withColumn("split_name", pick(F.col("split_name"), ["test", "train"]))
 
 
 def stratified_split(
@@ -60,18 +60,18 @@ def stratified_split(
             for value in counts
         }
 
-    (part,) = deal(rows, [random_bits(seed, "split", key)], sizing, label)
-    return rows.withColumn("split_name", pick(part, ["test", "validation", "train"]))
+    dealt = deal(rows, {"split_name": random_bits(seed, "split", key)}, sizing, label)
+    return dealt.withColumn("split_name", pick(F.col("split_name"), ["test", "validation", "train"]))
 
 
-def fold_columns(
-    rows: DataFrame, key: str, label: str, folds: int, repeats: int = 1, seed: int = 432
-) -> list[Column]:
-    """One expression per repeat for the fold, from 1, in which a row is held out.
+def with_folds(
+    rows: DataFrame, key: str, label: str, folds: int, columns: Sequence[str], seed: int = 432
+) -> DataFrame:
+    """Add each of ``columns`` as an independent deal of the rows into folds numbered from 1.
 
     Fold sizes differ by at most one, both within each label and in total.
     """
-    if folds < 2 or repeats < 1:
+    if folds < 2 or not columns:
         raise ValueError("cross-validation needs at least two folds and one repeat")
 
     def sizing(counts: Mapping[int, int]) -> dict[int, list[int]]:
@@ -82,7 +82,7 @@ def fold_columns(
             dealt += n
         return sizes
 
-    draws = [random_bits(seed, f"folds {repeat}", key) for repeat in range(repeats)]
+    draws = {name: random_bits(seed, f"folds {no}", key) for no, name in enumerate(columns)}
     return deal(rows, draws, sizing, label)
 
 
@@ -90,30 +90,31 @@ def stratified_folds(
     rows: DataFrame, key: str, label: str, folds: int = 5, seed: int = 432
 ) -> DataFrame:
     """Add ``fold_no``, the fold in which the row is held out."""
-    (fold,) = fold_columns(rows, key, label, folds, seed=seed)
-    return rows.withColumn("fold_no", fold)
+    return with_folds(rows, key, label, folds, ["fold_no"], seed)
 
 
 def repeated_stratified_folds(
     rows: DataFrame, key: str, label: str, folds: int = 10, repeats: int = 5, seed: int = 432
 ) -> DataFrame:
     """List every row once per ``repeat_no``, with its ``fold_no`` in that independent deal."""
-    dealt = F.array(*fold_columns(rows, key, label, folds, repeats, seed))
-    listed = rows.select("*", F.posexplode(dealt).alias("repeat_no", "fold_no"))
+    columns = [f"_fold_{no}" for no in range(repeats)]
+    listed = with_folds(rows, key, label, folds, columns, seed).select(
+        *rows.columns, F.posexplode(F.array(*columns)).alias("repeat_no", "fold_no")
+    )
     return listed.withColumn("repeat_no", F.col("repeat_no") + 1)
 
 
 def deal(
-    rows: DataFrame, draws: Sequence[Column], sizing: Sizing, label: str | None = None
-) -> list[Column]:
-    """For each draw, an expression that numbers the row's part from 1.
+    rows: DataFrame, draws: Mapping[str, Column], sizing: Sizing, label: str | None = None
+) -> DataFrame:
+    """For each named draw, add a column of that name with the number of the row's part, from 1.
 
     The rows of each value of the 0/1 ``label`` are dealt separately, into parts of the sizes that
     ``sizing`` gives. Without a label, all rows count as label 0.
     """
     stratum = binary_label(label) if label else F.lit(0)
     # A deck is the draws of one label in one deal.
-    decks = rows.select(stratum.alias("stratum"), F.posexplode(F.array(*draws))).select(
+    decks = rows.select(stratum.alias("stratum"), F.posexplode(F.array(*draws.values()))).select(
         (F.col("pos") * 2 + F.col("stratum")).alias("deck"), F.col("col").alias("draw")
     )
     histogram = _count_prefixes(decks, 64 - _BITS_PER_PASS)
@@ -131,16 +132,16 @@ def deal(
     ]
     draw_at = _draws_at_ranks(decks, histogram, wanted)
 
-    parts = []
-    for number, draw in enumerate(draws):
-        part = F.lit(1)
+    parts = {}
+    for number, name in enumerate(draws):
+        cases = []
         for value, ranks in starts.items():
-            within = F.when(stratum != value, part)
-            for part_no, rank in enumerate(ranks, start=1):
-                within = within.when(draw < draw_at[2 * number + value, rank], part_no)
-            part = within.otherwise(len(ranks) + 1)
-        parts.append(part)
-    return parts
+            belongs = f"`{label}` = {value}" if label else "true"
+            limits = [f"`{name}` < {draw_at[2 * number + value, rank]}L" for rank in ranks]
+            within = (f"WHEN {holds} THEN {no}" for no, holds in enumerate([*limits, "true"], 1))
+            cases.append(f"WHEN {belongs} THEN CASE {' '.join(within)} END")
+        parts[name] = F.expr(f"CASE {' '.join(cases)} END" if cases else "1")
+    return rows.withColumns(dict(draws)).withColumns(parts)
 
 
 def binary_label(label: str) -> Column:

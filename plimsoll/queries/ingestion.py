@@ -7,13 +7,13 @@ from plimsoll.plans.ingestion import ingest, merge
 from plimsoll.schema import PASSENGER_COLUMNS
 from plimsoll.sources.csv_files import read_passengers_csv, write_csv
 from plimsoll.sources.manifests import OK, infer_column_types
-from plimsoll.sources.tables import read_table
+from plimsoll.sources.tables import read_spread, read_table
 from plimsoll.storage import fresh_folder
 
 
 def ingest_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered line's status, with its typed values if it was accepted."""
-    written = ingest(read_table(spark, data_dir, "manifest_lines"), fresh_folder(spark, "ingest"))
+    written = ingest(read_spread(spark, data_dir, "manifest_lines"), fresh_folder(spark, "ingest"))
     accepted = written.records.select("line_id", F.lit(OK).alias("status"), *PASSENGER_COLUMNS)
     rejected = written.quarantine.select("line_id", "status")
     return accepted.unionByName(rejected, allowMissingColumns=True)
@@ -22,17 +22,17 @@ def ingest_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table after the delivered additions and corrections."""
     passengers = read_table(spark, data_dir, "passengers")
-    lines = read_table(spark, data_dir, "manifest_lines")
+    lines = read_spread(spark, data_dir, "manifest_lines")
     return merge(passengers, lines, fresh_folder(spark, "merge"))
 
 
 def manifest_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type and the missing values of each column, file by file."""
-    return infer_column_types(read_table(spark, data_dir, "manifest_lines"))
+    return infer_column_types(read_spread(spark, data_dir, "manifest_lines"))
 
 
 def export_passengers_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the passengers as CSV files and read them back."""
     path = fresh_folder(spark, "export")
-    write_csv(read_table(spark, data_dir, "passengers"), path)
+    write_csv(read_spread(spark, data_dir, "passengers"), path)
     return read_passengers_csv(spark, path)

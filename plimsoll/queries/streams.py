@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plimsoll.models.linear import TermModel
 from plimsoll.models.recipe import FeatureRecipe
+from plimsoll.models.terms import TermModel
 from plimsoll.schema import BOOKING_SCHEMA, MANIFEST_LINE_SCHEMA, OUTCOME_SCHEMA
 from plimsoll.sources.tables import read_table, stream_table, table_path
 from plimsoll.storage import fresh_folder

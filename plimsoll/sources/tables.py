@@ -1,11 +1,14 @@
 """Parquet tables: reading them whole or as a stream, and writing a job's reports."""
 
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plimsoll.session import map_concurrently
-from plimsoll.storage import is_folder
+from plimsoll.storage import file_size, is_folder
+
+_FEWEST_BYTES_PER_TASK = 200_000
 
 
 def table_path(folder: str, name: str) -> str:
@@ -18,6 +21,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table whose first column identifies its rows, and ``spread`` it."""
+    rows = read_table(spark, folder, name)
+    return spread(rows, rows.columns[0])
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Spread rows read from a few large files over all cores, ahead of costly work per row.
+
+    A Parquet row group or a CSV file is read by a single task. An input with at least as many files
+    as there are cores is left as it is, and so is one too small to gain from a shuffle.
+    """
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return rows
+    size = sum(file_size(spark, unquote(path)) for path in files)
+    tasks = min(cores, size // _FEWEST_BYTES_PER_TASK)
+    return rows.repartition(tasks, key) if tasks > 2 * len(files) else rows
+
+
 def stream_table(
     spark: SparkSession, path: str, schema: str, files_per_batch: int = 1_000
 ) -> DataFrame:
