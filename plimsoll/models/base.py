@@ -120,16 +120,21 @@ class Learner(ABC):
         return [learner.fit(training) for learner in learners]
 
 
-def fit_learners(learners: Sequence[Learner], training: TrainingSet) -> list[Scorer]:
-    """Fit many learners on the same rows, doing the work that they have in common only once."""
+def families_of(learners: Sequence[Learner]) -> list[list[Learner]]:
+    """The distinct parts of the learners, grouped into the fits that they need."""
     families = defaultdict(list)
     for part in dict.fromkeys(part for learner in learners for part in learner.parts()):
         families[part.family()].append(part)
+    return list(families.values())
+
+
+def fit_learners(learners: Sequence[Learner], training: TrainingSet) -> list[Scorer]:
+    """Fit many learners on the same rows, doing the work that they have in common only once."""
 
     def fit(family: list[Learner]) -> dict[Learner, Scorer]:
         return dict(zip(family, family[0].fit_family(family, training)))
 
     fitted = {}
-    for scorers in map_concurrently(training.rows.sparkSession, fit, families.values()):
+    for scorers in map_concurrently(training.rows.sparkSession, fit, families_of(learners)):
         fitted.update(scorers)
     return [learner.assemble(fitted) for learner in learners]

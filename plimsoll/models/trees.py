@@ -61,6 +61,7 @@ class Forest(Learner):
             bootstrap=cls.randomised,
             featureSubsetStrategy="sqrt" if cls.randomised else "all",
             cacheNodeIds=cls.randomised,
+            checkpointInterval=20,
             weightCol="weight",
             seed=first.seed,
         )
@@ -164,20 +165,20 @@ def _grown_nodes(spark: SparkSession, model: RandomForestClassificationModel) ->
 
 def _cut(nodes: pd.DataFrame, n_trees: int, max_depth: int, min_split: int) -> pd.DataFrame:
     """Keep the first trees, and make a leaf of every node that is too deep or has too few rows."""
-    levels, placed = [], 0
-    level = nodes[(nodes["id"] == 0) & (nodes["tree"] < n_trees)]
-    while len(level):
-        splits = ~level["is_leaf"] & (level["rows"] >= min_split) & (len(levels) < max_depth)
-        own_place = placed + np.arange(len(level))
-        placed += len(level)
-        levels.append(
-            level[["tree", "share"]].assign(
-                depth=len(levels),
-                slot=level["slot"].where(splits, 0).astype("int64"),
-                threshold=level["threshold"].where(splits, np.inf),
-                low=np.where(splits, placed + 2 * (splits.cumsum() - 1), own_place),
-                gain=level["gain"].where(splits, 0.0),
-            )
-        )
-        level = nodes.iloc[level.loc[splits, ["left", "right"]].to_numpy().ravel()]
-    return pd.concat(levels, ignore_index=True)
+    children = nodes[["left", "right"]].to_numpy()
+    may_split = (~nodes["is_leaf"] & (nodes["rows"] >= min_split)).to_numpy()
+    levels = [np.flatnonzero((nodes["id"] == 0) & (nodes["tree"] < n_trees))]
+    for _ in range(max_depth):
+        levels.append(children[levels[-1][may_split[levels[-1]]]].ravel())
+
+    order = np.concatenate(levels)
+    kept = nodes.iloc[order].reset_index(drop=True)
+    depth = np.repeat(np.arange(len(levels)), list(map(len, levels)))
+    splits = may_split[order] & (depth < max_depth)
+    return kept[["tree", "share"]].assign(
+        depth=depth,
+        slot=kept["slot"].where(splits, 0).astype("int64"),
+        threshold=kept["threshold"].where(splits, np.inf),
+        low=np.where(splits, len(levels[0]) + 2 * (splits.cumsum() - 1), kept.index),
+        gain=kept["gain"].where(splits, 0.0),
+    )

@@ -9,7 +9,9 @@ from plimsoll.functions.passenger import first_character
 from plimsoll.models.recipe import FeatureRecipe
 from plimsoll.models.task import SURVIVAL
 from plimsoll.operators import drift
-from plimsoll.schema import FEATURES, PLAIN_NUMBERS, RAW_NUMBERS
+from plimsoll.operators.splits import stratified_split
+from plimsoll.plans.training import split_drift
+from plimsoll.schema import FEATURES, ID, LABEL, PLAIN_NUMBERS, RAW_NUMBERS
 from plimsoll.sources.tables import read_table
 
 
@@ -39,6 +41,12 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.drift_report(recipe.transform(train), recipe.transform(new), FEATURES)
 
 
+def drift_between_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature's test of the validation and the test split against the train split."""
+    split = stratified_split(read_table(spark, data_dir, "passengers"), ID, LABEL)
+    return split_drift(split)
+
+
 def drift_encoded_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Kolmogorov-Smirnov test of every single model input."""
     train, new = _both_tables(spark, data_dir)

@@ -46,6 +46,13 @@ def ticket_digit_class(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def impute_port_and_fare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ports filled with the commonest port and fares with the median fare, both flagged."""
+    passengers = read_table(spark, data_dir, "passengers").select(ID, "embarked", "fare")
+    fills = impute.learn_modes(passengers, ["embarked"]) | impute.learn_medians(passengers, ["fare"])
+    return impute.fill_missing(impute.flag_missing(passengers, list(fills)), fills)
+
+
 def impute_age_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ages filled with the median of the title, and a flag for those that were missing."""
     flagged = impute.flag_missing(with_title(read_table(spark, data_dir, "passengers")), ["age"])

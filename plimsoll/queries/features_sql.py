@@ -37,6 +37,17 @@ SELECT
 FROM passengers
 """
 
+IMPUTE_PORT_AND_FARE = f"""
+WITH {features("derived", "passengers", "passengers")}
+SELECT
+    passenger_id,
+    derived.embarked,
+    derived.fare,
+    (passengers.embarked IS NULL)::INT AS embarked_missing,
+    (passengers.fare IS NULL)::INT AS fare_missing
+FROM derived JOIN passengers USING (passenger_id)
+"""
+
 IMPUTE_AGE_BY_TITLE = f"""
 WITH {TITLED}, medians AS (SELECT title, median(age) AS by_title FROM titled GROUP BY title)
 SELECT passenger_id, title, (age IS NULL)::INT AS age_missing, coalesce(age, by_title) AS age

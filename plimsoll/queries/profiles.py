@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from plimsoll.models.recipe import derive_features
 from plimsoll.operators import profile
 from plimsoll.operators.cohorts import percent_pivot, ranked_cohort_rates
+from plimsoll.operators.columns import tagged_union
 from plimsoll.operators.outliers import box_plot
 from plimsoll.plans.exploration import missing_values
 from plimsoll.schema import FAMILY_KEY, LABEL, PASSENGER_COLUMNS, PLAIN_NUMBERS
@@ -24,6 +25,13 @@ DERIVED_CATEGORIES = (
 )
 
 
+def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size, column kinds and null counts of the training table and of the table to score."""
+    tables = ("passengers", "new_passengers")
+    profiles = {name: profile.table_profile(read_table(spark, data_dir, name)) for name in tables}
+    return tagged_union(profiles, "source_table")
+
+
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's kind, and its missing values before and after preprocessing."""
     return missing_values(read_table(spark, data_dir, "passengers"))

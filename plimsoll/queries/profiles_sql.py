@@ -1,17 +1,34 @@
 """DuckDB SQL for the profile queries."""
 
-from plimsoll.queries.common_sql import features, long_form
+from plimsoll.queries.common_sql import BOTH_TABLES, features, long_form
 from plimsoll.queries.profiles import DERIVED_CATEGORIES
 from plimsoll.schema import ID, LABEL, PASSENGER_COLUMNS, RAW_NUMBERS
 
+_KIND = """CASE
+        WHEN feature IN ('age', 'fare') THEN 'float'
+        WHEN feature IN ('passenger_id', 'survived', 'pclass', 'sibsp', 'parch') THEN 'integer'
+        ELSE 'text' END"""
+
+TABLE_PROFILE = f"""
+WITH {BOTH_TABLES}
+SELECT
+    source_table,
+    feature AS column_name,
+    row_number() OVER (PARTITION BY source_table ORDER BY feature_no)::INT AS column_no,
+    {_KIND} AS kind,
+    count(*) AS n_rows,
+    count(*) - count(value) AS n_missing
+FROM {long_form("both_tables", PASSENGER_COLUMNS, "VARCHAR", "source_table")}
+WHERE source_table = 'passengers' OR feature != 'survived'
+GROUP BY source_table, feature, feature_no
+"""
+
 MISSING_VALUE_PROFILE = f"""
 WITH {features("derived", "passengers", "passengers")}
 SELECT
     feature AS column_name,
     feature_no AS column_no,
-    CASE WHEN feature IN ('age', 'fare') THEN 'float'
-         WHEN feature IN ('passenger_id', 'survived', 'pclass', 'sibsp', 'parch') THEN 'integer'
-         ELSE 'text' END AS kind,
+    {_KIND} AS kind,
     count(*) AS n_rows,
     count(*) - count(given.value) AS missing_before,
     count(*) - count(filled.value) AS missing_after

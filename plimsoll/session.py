@@ -20,7 +20,6 @@ def get_session(app_name: str = "plimsoll") -> SparkSession:
     """Return a session for the jobs. Master, memory and shared folder come from spark-submit."""
     return (
         SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
