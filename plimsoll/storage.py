@@ -5,8 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,11 +47,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint ``rows`` and count them in the same pass."""
-    observation = Observation()
-    stored = checkpoint(rows.observe(observation, F.count("*").alias("rows")))
-    counted = observation.get
-    return stored, counted["rows"] if counted else stored.count()
+    """Checkpoint ``rows`` and count them.
+
+    An ``Observation`` would save the second pass, but in Spark 4.1 using one leaves the session
+    unable to score with any Spark ML model that has a training summary.
+    """
+    stored = checkpoint(rows)
+    return stored, stored.count()
 
 
 @contextmanager
