@@ -40,7 +40,8 @@ def test_quantiles_match_numpy_before_and_after_filling(spark, values, sort_rows
 
 
 def test_running_totals_continue_across_ranges(spark, as_if_large):
-    rows = [(group, no, no % 4) for group, size in (("hot", 50), (None, 9), ("a", 1)) for no in range(size)]
+    sizes = {"hot": 50, None: 9, "a": 1}
+    rows = [(group, no, no % 4) for group, size in sizes.items() for no in range(size)]
     frame = small_frame(spark, rows, "group string, no int, amount bigint")
     totals = running_totals(frame, ["group"], ["no"], ["amount"]).orderBy("no").collect()
     for group in ("hot", None, "a"):

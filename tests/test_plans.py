@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from plimsoll.models.adaboost import Stump, StumpScorer
 from plimsoll.models.recipe import derive_features
 from plimsoll.models.task import SURVIVAL
 from plimsoll.models.terms import TermModel
@@ -59,6 +60,12 @@ def test_a_manifest_line_is_split_once(spark, small_dir, explain):
     assert explain(records).count("regexp_extract_all") == 1
 
 
+def test_a_filter_on_the_probability_does_not_copy_the_encoding_per_stump(passengers, explain):
+    stumps = [Stump(slot, 0.0, 0, 1, 0.4, 0.4) for slot in range(8)]
+    scored = StumpScorer(8, stumps).transform(SURVIVAL.preprocess(passengers).transform(passengers))
+    assert explain(scored.where(f"{PROBABILITY} > 0.5").select(ID)).count("zip_with") == 1
+
+
 def test_per_row_code_is_short_enough_to_be_compiled(spark, small_dir, passengers, explain):
     terms = TermModel.load(spark, table_path(small_dir, "model_terms"))
     spark.conf.set("spark.sql.adaptive.enabled", "false")

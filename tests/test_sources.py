@@ -47,7 +47,8 @@ def test_other_tools_read_the_written_csv(spark, awkward_dir, tmp_path):
 def test_delivered_csv_with_windows_line_ends_and_null_words(spark, tmp_path):
     path = tmp_path / "train.csv"
     # A made-up record.
-    path.write_bytes(f'﻿{HEADER}\r\n2,0,3,"Arden, Mrs. ""E""",female,NA,1,"",7,8,NA,S\r\n'.encode())
+    record = '2,0,3,"Arden, Mrs. ""E""",female,NA,1,"",7,8,NA,S'
+    path.write_bytes(f"{HEADER}\r\n{record}\r\n".encode("utf-8-sig"))
     row = read_passengers_csv(spark, str(path)).first()
     assert tuple(row) == (2, 0, 3, 'Arden, Mrs. "E"', "female", None, 1, None, "7", 8, "NA", "S")
     assert read_passengers_csv(spark, str(path), null_words=NULL_WORDS).first().cabin is None

@@ -27,7 +27,8 @@ def test_random_split_rounds_the_test_rows_up(spark, size):
 
 def test_random_split_follows_the_seed_and_nothing_else(spark):
     def held_out(rows, seed):
-        return set(column(splits.random_split(rows, "id", seed=seed).where("split_name = 'test'"), "id", "id"))
+        split = splits.random_split(rows, "id", seed=seed)
+        return {row.id for row in split.where("split_name = 'test'").collect()}
 
     rows = spark.range(5_000)
     first, other = held_out(rows, 42), held_out(rows, 43)

@@ -71,8 +71,9 @@ def test_drift_statistics_of_small_samples(spark):
 
 def test_drift_without_values_or_without_variety(spark):
     one, blank = values(spark, "double", 1, 1, 1), values(spark, "double", None)
+    cases = ((one, one, (0, 1)), (one, blank, (None, None)), (blank, blank, (None, None)))
     for test in (drift.ks_tests, drift.chi_square_tests):
-        for train, new, expected in ((one, one, (0, 1)), (one, blank, (None, None)), (blank, blank, (None, None))):
+        for train, new, expected in cases:
             row = test(train, new, ["x"]).first()
             assert (row.statistic, row.p_value) == expected
 
