@@ -115,9 +115,10 @@ class FittedEncoder(SavedStage):
             for no in range(1, len(levels) + 1)
         )
         # The lambda keeps this wide projection out of whole-stage code generation, which would
-        # make it one method too long for the JVM to compile and about ten times slower.
+        # make it one method too long for the JVM to compile.
         given = F.array(*(F.col(name).cast("double") for name in self.medians))
-        numbers = F.zip_with(given, constant(list(self.medians.values()), "array<double>"), lambda x, y: F.nvl(x, y))
+        fills = constant(list(self.medians.values()), "array<double>")
+        numbers = F.zip_with(given, fills, lambda number, fill: F.coalesce(number, fill))
         inputs = F.concat(F.expr(f"array({indicators})"), numbers)
         level_numbers = self._level_numbers()
         return rows.withColumns(level_numbers).withColumn(INPUTS, inputs).drop(*level_numbers)

@@ -9,7 +9,7 @@ from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritabl
 from pyspark.sql import SparkSession
 
 from plimsoll.session import small_frame
-from plimsoll.storage import exists
+from plimsoll.storage import exists, matching_paths
 
 
 class ModelError(Exception):
@@ -45,12 +45,10 @@ def save_model(model: PipelineModel, path: str) -> None:
     A path that holds anything other than a model is refused rather than replaced.
     """
     writer = model.write()
-    for part in ("metadata", "stages"):
-        if exists(writer.sparkSession, f"{path}/{part}"):
-            writer = writer.overwrite()
-    if not writer.shouldOverwrite and exists(writer.sparkSession, f"{path}/*"):
+    contents = {found.rpartition("/")[2] for found in matching_paths(writer.sparkSession, f"{path}/*")}
+    if contents - {"metadata", "stages"}:
         raise ModelError(f"{path} already holds something that is not a model")
-    writer.save(path)
+    (writer.overwrite() if contents else writer).save(path)
 
 
 def is_saved_model(spark: SparkSession, path: str) -> bool:
