@@ -13,6 +13,14 @@ def select_present(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(*(name for name in columns if name in rows.columns))
 
 
+def unused_name(rows: DataFrame, purpose: str) -> str:
+    """A name for a working column that clashes with none of the table's own."""
+    taken, name = {column.lower() for column in rows.columns}, f"_{purpose}"
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def numeric_columns(rows: DataFrame) -> list[str]:
     """The names of the numeric columns, in table order. Booleans are not numeric."""
     return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
