@@ -38,7 +38,7 @@ class LanguageModel:
         has_letter = pc.match_substring_regex(texts, _LETTER).fill_null(False)
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        content, offsets = from_binary(texts)
+        content, offsets = _bytes_of(texts)
         pooled = np.zeros((len(texts), len(self.languages)))
         for text, _, _, probabilities in self._read(content, offsets):
             np.add.at(pooled, text, probabilities.sum(axis=0).T)
@@ -50,7 +50,7 @@ class LanguageModel:
         """Each text's runs of bytes with the same likeliest language."""
         if not self.languages:
             return ([[]] * len(texts),)
-        content, offsets = from_binary(texts)
+        content, offsets = _bytes_of(texts)
         labels = np.empty(len(content), np.int16)
         for _, starts, lengths, probabilities in self._read(content, offsets):
             inside = np.arange(len(probabilities)) < lengths[:, None]
@@ -100,7 +100,7 @@ def train_network(sample: pa.Table, hidden: int, steps: int, seed: int) -> Langu
     sample, random = sample.sort_by("label"), np.random.default_rng(seed)
     counts = sample["label"].value_counts()
     languages, first_text = counts.field("values").to_pylist(), offsets_of(counts.field("counts").to_numpy())
-    content, offsets = from_binary(sample["text"].combine_chunks())
+    content, offsets = _bytes_of(sample["text"].combine_chunks())
 
     network = ByteGru.untrained(hidden, len(languages), random)
     optimiser = Adam(vars(network), rate=0.03, steps=steps)
@@ -149,6 +149,11 @@ def keep_identified(
     return judged.where(accepted).select("row.*")
 
 
+def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """With A to Z in lower case, since a sample has too little text in capitals to learn it from."""
+    return from_binary(pc.ascii_lower(texts))
+
+
 def _windows(content: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     position = np.arange(lengths.max())[:, None]
     return np.where(position < lengths, content.take(starts + position, mode="clip"), np.intp(PADDING))
