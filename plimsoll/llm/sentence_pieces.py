@@ -79,13 +79,21 @@ class PieceModel:
 
     @classmethod
     def load(cls, path: str) -> "PieceModel":
-        """Take the pieces and scores of a SentencePiece model file."""
+        """Take the pieces and scores of a SentencePiece model file.
+
+        A vocabulary that was made by merging pairs holds negative ranks in place of log probabilities.
+        They are converted by Zipf's law, under which a piece's probability is inverse to its rank.
+        """
         source = SentencePieceProcessor(model_file=path)
+        scores = np.array([source.get_score(no) for no in range(source.get_piece_size())])
+        if np.array_equal(scores, scores.round()):
+            inverse_ranks = 1 / (1 + np.minimum(-scores, len(scores)))
+            scores = np.log(inverse_ranks / inverse_ranks[scores < 0].sum())
         pieces = [
             None
             if source.is_control(no) or source.is_unknown(no) or source.is_unused(no)
-            else (source.id_to_piece(no), source.get_score(no))
-            for no in range(source.get_piece_size())
+            else (source.id_to_piece(no), score)
+            for no, score in enumerate(scores.astype(np.float32).tolist())
         ]
         return cls.of(pieces, source.unk_id(), source.encode("a", out_type=str)[0].startswith(MARKER))
 
