@@ -59,15 +59,8 @@ def exact_groups(
     owners = max(spark.sparkContext.defaultParallelism, math.ceil(size / _FINGERPRINTS_PER_OWNER))
     with scratch_folder(spark, "fingerprints") as folder:
         exchange = _Exchange(qualified(spark, folder), owners, (size << spare_bits) // owners + 1)
-        sent = map_partitions(
-            rows.select("text"), exchange.send, "sender int, owner int, count long, code binary"
-        )
-        sent = exchange.post(sent, "sent")
-        answers = map_groups(sent, ["owner"], exchange.answer, "sender int, owner int, bitmap binary")
-        exchange.post(answers, "answers")
-        screened = checkpoint(
-            map_partitions(rows, exchange.screen, "id long, text_hash long, sha256 binary, suspect binary")
-        )
+        exchange.trade(rows)
+        screened = checkpoint(exchange.screened(rows))
 
     # The aggregate reduces a large group of copies to one text per task before the shuffle.
     suspects = screened.where("suspect IS NOT NULL")
@@ -99,7 +92,18 @@ class _Exchange:
     owners: int
     span: int
 
-    def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def trade(self, rows: DataFrame) -> None:
+        """Send the fingerprints of the texts to their owners, and post the owners' answers."""
+        address = "sender int, owner int"
+        sent = map_partitions(rows.select("text"), self._send, f"{address}, count long, code binary")
+        answers = map_groups(self._post(sent, "sent"), ["owner"], self._answer, f"{address}, bitmap binary")
+        self._post(answers, "answers")
+
+    def screened(self, rows: DataFrame) -> DataFrame:
+        """Digest every row, and pass its text on as ``suspect`` unless a bitmap clears it."""
+        return map_partitions(rows, self._screen, "id long, text_hash long, sha256 binary, suspect binary")
+
+    def _send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """One message per owner. A fingerprint is sent at most twice, which is proof of a repeat."""
         parts = [self._fingerprints(pc.ascii_lower(part["text"])) for part in text_slices(batches)]
         if not parts:
@@ -111,7 +115,7 @@ class _Exchange:
         sender = np.full(len(messages), TaskContext.get().partitionId())
         yield sender, addressed, list(map(len, messages)), list(map(golomb.encode, messages))
 
-    def answer(self, messages: pa.RecordBatch) -> Columns:
+    def _answer(self, messages: pa.RecordBatch) -> Columns:
         """Mark, in each message's own order, the fingerprints that arrived more than once."""
         counts = messages["count"].to_pylist()
         values = np.concatenate(list(map(golomb.decode, messages["code"].to_pylist(), counts)))
@@ -119,8 +123,7 @@ class _Exchange:
         repeated = np.split(arrivals[inverse] > 1, offsets_of(counts)[1:-1])
         return messages["sender"], messages["owner"], [np.packbits(bits).tobytes() for bits in repeated]
 
-    def screen(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """Digest every row, and pass its text on unless its fingerprint is known to be unique."""
+    def _screen(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         unique = self._unique_fingerprints(TaskContext.get().partitionId())
         for part in text_slices(batches):
             texts = pc.ascii_lower(part["text"])
@@ -129,7 +132,7 @@ class _Exchange:
             digests = [hashlib.sha256(content).digest() for content in as_bytes(texts)]
             yield part["id"], part["text_hash"], digests, pc.if_else(cleared, None, texts)
 
-    def post(self, mail: DataFrame, kind: str) -> DataFrame:
+    def _post(self, mail: DataFrame, kind: str) -> DataFrame:
         """File mail under its sender's box, and return it as stored."""
         boxed = mail.withColumn("box", F.expr(f"sender div {_SENDERS_PER_BOX}"))
         boxed.hint("rebalance", "box").write.partitionBy("box").parquet(f"{self.folder}/{kind}")

@@ -169,7 +169,8 @@ class TextModelLearner:
         )
 
 
-def _tokens_of(texts: pa.Array) -> Words:
+def text_tokens(texts: pa.Array) -> Words:
+    """The words of each text, followed by the end token."""
     words = folded_words(texts)
     distinct = pa.concat_arrays([words.distinct, pa.array([_END], words.distinct.type)])
     codes = np.insert(words.codes, words.offsets[1:], len(words.distinct))
@@ -178,7 +179,7 @@ def _tokens_of(texts: pa.Array) -> Words:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for part in text_slices(batches, _COUNTING_SLICE_BYTES):
-        words = _tokens_of(part["text"])
+        words = text_tokens(part["text"])
         counts = np.bincount(words.codes, minlength=len(words.distinct))
         yield words.distinct.filter(counts > 0), counts[counts > 0]
 
@@ -188,7 +189,7 @@ def _learn(shared: Broadcast, rate: float, batches: Iterator[pa.RecordBatch]) ->
     vocabulary, start = shared.value
     model = replace(start, weights=start.weights.copy(), uses=start.uses.astype(np.float64))
     for part in text_slices(batches):
-        tokens, _ = vocabulary.tokens(_tokens_of(part["text"]), model.prior.size)
+        tokens, _ = vocabulary.tokens(text_tokens(part["text"]), model.prior.size)
         model.learn(tokens, rate)
     uses = (model.uses - start.uses).astype(np.float32)
     moves = np.rint((model.weights - start.weights) / _UPDATE_UNIT) * uses[:, None]
@@ -200,7 +201,7 @@ def _score_frequent(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Ite
     vocabulary, model = shared.value
     log_counts = np.append(np.log10(vocabulary.counts + 1), 0.0)
     for part in text_slices(batches):
-        words = _tokens_of(part["text"])
+        words = text_tokens(part["text"])
         tokens, ranks = vocabulary.tokens(words, model.prior.size)
         lift = model.log_probabilities(tokens) / math.log(10) - np.log10(model.prior.ravel()[tokens.outcomes])
         rare = np.flatnonzero(ranks < 0)
