@@ -164,9 +164,8 @@ class TextModelLearner:
         too_common = count[np.cumsum(words) > self.frequent_words].max(initial=0)
         frequent = counts.where(F.col("count") > int(too_common)).toArrow()
         frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
-        return Vocabulary(
-            frequent["word"].combine_chunks(), frequent["count"].to_numpy(), int(count @ words), int(words.sum())
-        )
+        totals = int(count @ words), int(words.sum())
+        return Vocabulary(frequent["word"].combine_chunks(), frequent["count"].to_numpy(), *totals)
 
 
 def text_tokens(texts: pa.Array) -> Words:

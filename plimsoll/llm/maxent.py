@@ -112,7 +112,7 @@ class MaxEnt:
 
 def _sum_by_row(rows: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct rows of a (features, tokens) array, their counts, and their tokens' summed errors."""
-    rows, token = np.divmod(np.sort(rows * _TOKENS_PER_BATCH + np.arange(len(errors)), None), _TOKENS_PER_BATCH)
+    rows, token = np.divmod(np.sort(rows * len(errors) + np.arange(len(errors)), None), len(errors))
     firsts = np.flatnonzero(np.diff(rows, prepend=-1))
     counts = np.diff(firsts, append=len(rows))
     totals, rank = errors.take(token, axis=0), ranges(np.zeros_like(counts), counts)

@@ -39,7 +39,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the count of each base kind of secret, a digest of those spans, and all spans."""
 
     def listed(spans: Column) -> Column:
-        described = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        described = F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
         return F.array_join(described, ",")
 
     def of_kinds(*kinds: str) -> Column:

@@ -26,7 +26,7 @@ def add_up_partitions(
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         values = work(batches).astype(np.float32, copy=False).ravel()
         shards = {start: values[start : start + _SHARD_VALUES] for start in range(0, size, _SHARD_VALUES)}
-        packed = {start: zstandard.compress(part.tobytes(), 1) for start, part in shards.items() if part.any()}
+        packed = {at: zstandard.compress(part.tobytes(), 1) for at, part in shards.items() if part.any()}
         yield list(packed), [TaskContext.get().partitionId()] * len(packed), list(packed.values())
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -34,8 +34,9 @@ def test_groups_equal_those_of_a_dictionary_however_often_fingerprints_collide(s
     members = {}
     for no, text in enumerate(texts):
         members.setdefault(fold(text), []).append(no)
+    digests = {text: hashlib.sha256(text.encode()).hexdigest() for text in members}
     expected = [
-        (members[text][-1], len(members[text]), no == members[text][-1], hashlib.sha256(text.encode()).hexdigest())
+        (members[text][-1], len(members[text]), no == members[text][-1], digests[text])
         for no, text in enumerate(map(fold, texts))
     ]
     groups = exact_groups(with_clashes(documents(spark, texts)), spare_bits=spare_bits)
@@ -46,7 +47,8 @@ def test_only_suspects_carry_their_text_even_if_rows_move_between_the_readings(s
     exchange = _Exchange(f"file:{tmp_path}", owners=3, span=1 << 30)
 
     def rows(partitions: int):
-        return spark.range(0, 100, 1, partitions).selectExpr("id", "id AS text_hash", "string(id % 95) AS text")
+        numbers = spark.range(100, numPartitions=partitions)
+        return numbers.selectExpr("id", "id AS text_hash", "string(id % 95) AS text")
 
     exchange.trade(rows(4))
     copies = {*range(5), *range(95, 100)}
@@ -55,11 +57,11 @@ def test_only_suspects_carry_their_text_even_if_rows_move_between_the_readings(s
 
 
 def test_one_row_of_each_group_stays(spark):
-    rows = [(None, "lone"), (None, "a"), (1, "A"), (2, "b"), (2, "b"), (3, "c"), (3, "d"), (4, "D"), (5, None)]
+    rows = [(None, "z"), (None, "a"), (1, "A"), (2, "b"), (2, "b"), (3, "c"), (3, "d"), (4, "D"), (5, None)]
     docs = with_clashes(documents(spark, [text for _, text in rows], [no for no, _ in rows]))
     kept = drop_exact_copies(docs)
     assert kept.columns == docs.columns
-    assert by_id(kept, "doc_id", "text") == [(None, "lone"), (1, "A"), (2, "b"), (3, "c"), (4, "D"), (5, None)]
+    assert by_id(kept, "doc_id", "text") == [(None, "z"), (1, "A"), (2, "b"), (3, "c"), (4, "D"), (5, None)]
 
 
 def test_an_empty_table_gives_an_empty_table(spark):

@@ -21,7 +21,8 @@ def model(spark):
     chance = random.Random(1)
     rows = [(speak(chance, language, 30), language) for language in ("up", "down") * 30]
     rows += [(None, "up"), ("", "silent"), ("123", "digits"), ("unlabelled", None)]
-    return fit_language_model(with_clashes(spark.createDataFrame(rows, "text string, lang string")), steps=200)
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    return fit_language_model(with_clashes(docs), steps=200)
 
 
 def test_unseen_texts_are_identified(spark, model):
@@ -44,14 +45,16 @@ def test_every_byte_of_a_long_text_counts(spark, model):
 
 
 def test_texts_without_a_letter_are_undetermined_and_rejected(spark, model):
-    docs = with_clashes(documents(spark, [None, "", " 12 !? 🙂", "abcdéf", "abcdéf", "字"], [1, 2, 3, 4, 4, 5]))
+    texts = [None, "", " 12 !? 🙂", "abcdéf", "abcdéf", "字"]
+    docs = with_clashes(documents(spark, texts, [1, 2, 3, 4, 4, 5]))
     judged = by_id(with_language(docs, model), "lang_pred", "lang_score")
     assert judged[:3] == [("und", 0.0)] * 3
     assert all(language in model.languages and 0.5 <= score <= 1 for language, score in judged[3:])
 
     kept = keep_identified(docs, model)
     assert kept.columns == docs.columns and by_id(kept, "doc_id") == [4, 4, 5]
-    assert keep_identified(documents(spark, ["abcdéf " * 99 + "fédcba " * 99]), model, min_score=0.7).isEmpty()
+    mixed = documents(spark, ["abcdéf " * 99 + "fédcba " * 99])
+    assert keep_identified(mixed, model, min_score=0.7).isEmpty()
 
 
 def test_nothing_is_learned_from_an_empty_table(spark):
@@ -63,7 +66,7 @@ def test_nothing_is_learned_from_an_empty_table(spark):
 
 def test_backpropagation_matches_finite_differences():
     random = np.random.default_rng(1)
-    network = ByteGru(*(values.astype(float) * 3 for values in vars(ByteGru.untrained(4, 3, random)).values()))
+    network = ByteGru(*(x.astype(float) * 3 for x in vars(ByteGru.untrained(4, 3, random)).values()))
     windows, labels = random.integers(5, size=(7, 3)), np.array([2, 0, 1])
     windows[4:, 1] = PADDING
 

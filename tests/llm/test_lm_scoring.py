@@ -48,7 +48,8 @@ def test_counts_and_base_scores_follow_the_formula(spark, training, model):
 
 def test_context_makes_fluent_text_likelier_than_its_words_alone_are(spark, model):
     fluent, backwards = (counting(random.Random(2), 60, step) for step in (1, -1))
-    (base, score), (same_base, lower) = by_id(model.score(documents(spark, [fluent, backwards])), "base_score", "score")
+    scores = model.score(documents(spark, [fluent, backwards]))
+    (base, score), (same_base, lower) = by_id(scores, "base_score", "score")
     assert base == pytest.approx(same_base) and lower < base < 3 * score
 
 

@@ -16,7 +16,9 @@ def fold_of(doc_id: int, folds: int) -> int:
     return zlib.crc32(str(doc_id).encode()) % folds
 
 
-@pytest.mark.parametrize("name", ["archived_pages", "embedding_duplicates", "exact_duplicates", "near_duplicates"])
+@pytest.mark.parametrize(
+    "name", ["archived_pages", "embedding_duplicates", "exact_duplicates", "near_duplicates"]
+)
 def test_a_query_returns_what_its_sql_does(spark, medium_dir, name):
     expected = run_sql(getattr(queries_sql, name.upper()), medium_dir)
     assert_same_rows(getattr(queries, name)(spark, medium_dir).toArrow(), expected)
@@ -34,7 +36,8 @@ def test_pieces_have_the_right_checksums_and_waste_little_room(spark, small_dir)
 
 def test_toxicity_carries_over_to_held_out_documents(spark, data_root):
     folder = str(data_root / "sf0.1")
-    scores = queries.toxicity_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id").toPandas()
+    labels = read_table(spark, folder, "labels")
+    scores = queries.toxicity_scores(spark, folder).join(labels, "doc_id").toPandas()
     assert scores.held_out.tolist() == [fold_of(no, 5) == 0 for no in scores.doc_id]
     assert (scores.predicted == (scores.score >= 0.5)).all()
     unseen = scores[scores.held_out]
@@ -52,7 +55,8 @@ def test_languages_of_held_out_documents_are_right(spark, medium_dir):
     docs = read_table(spark, medium_dir, "documents").select("doc_id", "lang")
     judged = queries.document_languages(spark, medium_dir).join(docs, "doc_id").toPandas()
     assert judged.held_out.tolist() == [fold_of(no, 4) == 2 for no in judged.doc_id]
-    assert (judged.lang_pred == judged.lang)[judged.held_out].mean() > 0.98 and judged.score.between(0, 1).all()
+    assert (judged.lang_pred == judged.lang)[judged.held_out].mean() > 0.98
+    assert judged.score.between(0, 1).all()
 
 
 def test_the_language_model_beats_its_base_on_held_out_documents(spark, medium_dir):

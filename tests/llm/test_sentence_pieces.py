@@ -33,7 +33,8 @@ def encode(model: PieceModel, texts: list[str]) -> pa.ListArray:
 def test_the_trie_finds_every_key_at_every_position(keys, data):
     numbers = {key: no for no, key in enumerate(keys)}
     content = b"".join(data.draw(st.lists(st.sampled_from([*sorted(keys), b"\0", b"\xff"]), max_size=8)))
-    matches = DoubleArray.of(numbers).matches(np.frombuffer(content, np.uint8), np.arange(len(content), 0, -1))
+    room = np.arange(len(content), 0, -1)
+    matches = DoubleArray.of(numbers).matches(np.frombuffer(content, np.uint8), room)
     found = {(at, size, no) for size, match in enumerate(matches, start=1) for at, no in zip(*match)}
     assert found == {
         (at, len(key), no)
@@ -77,8 +78,9 @@ def unigram_model_file(pieces: dict[str, float]) -> bytes:
 
 def test_ids_equal_those_of_the_library_for_a_unigram_model(tmp_path):
     chance, path = random.Random(1), tmp_path / "unigram.model"
-    longer = ("▁" * chance.randrange(3) + "".join(chance.choices("abcé", k=chance.randint(1, 4))) for _ in range(150))
-    path.write_bytes(unigram_model_file({piece: -chance.randint(4, 24) / 4 for piece in ["▁", *"abcé", *longer]}))
+    stems = ("".join(chance.choices("abcé", k=chance.randint(1, 4))) for _ in range(150))
+    pieces = ["▁", *"abcé", *("▁" * chance.randrange(3) + stem for stem in stems)]
+    path.write_bytes(unigram_model_file({piece: -chance.randint(4, 24) / 4 for piece in pieces}))
     texts = ["".join(chance.choices("aabbcé  \n🦩", k=chance.randrange(60))) for _ in range(500)]
     expected = SentencePieceProcessor(model_file=str(path)).encode(texts)
     assert encode(PieceModel.load(str(path)), texts).to_pylist() == expected

@@ -25,7 +25,8 @@ def model(spark):
     drawn = chance.choices(inserts, k=800)
     docs = documents(spark, [text_with(chance, insert) for insert, _ in drawn] + [None])
     labels = [*enumerate(label for _, label in drawn), (800, 0), (None, 1), (0, None), (900, 1)]
-    return ToxicityLearner().fit(with_clashes(docs), with_clashes(spark.createDataFrame(labels, LABEL_SCHEMA)))
+    labels = spark.createDataFrame(labels, LABEL_SCHEMA)
+    return ToxicityLearner().fit(with_clashes(docs), with_clashes(labels))
 
 
 def test_words_and_word_order_are_learned(spark, model):

@@ -92,7 +92,7 @@ def test_damage_costs_only_the_record_that_it_hits(compressed, hit, at, removed,
         (True, lambda part: part[:-6] + b"\0" * 6, "gzip member is corrupt"),
         (False, lambda part: b"junk" * 10_000, "no version line"),
         (False, lambda part: part.replace(b"block", b"blokk"), "block digest differs"),
-        (False, lambda part: part.replace(b"h: 5", b"h: 99999999999"), "block does not end at its stated length"),
+        (False, lambda x: x.replace(b"h: 5", b"h: 99999999999"), "block does not end at its stated length"),
         (False, lambda part: part.replace(b"WARC-Date", b"Date"), "header lacks warc-date"),
     ],
 )
