@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -15,6 +16,9 @@ from plimsoll.settings import CONCURRENT_JOBS
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# The streams never drop state, so it is kept outside the executors' heaps.
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def get_session(app_name: str = "plimsoll") -> SparkSession:
     """Return a session for the jobs. Master, memory and shared folder come from spark-submit."""
@@ -22,10 +26,19 @@ def get_session(app_name: str = "plimsoll") -> SparkSession:
         SparkSession.builder.appName(app_name)
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK)
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .getOrCreate()
     )
 
 
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A session of the same application that can write and read columns differing only in case."""
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    return exact
+
+
 def map_concurrently(
     spark: SparkSession,
     job: Callable[[Item], Result],
@@ -39,7 +52,10 @@ def map_concurrently(
     """
     pool = ThreadPoolExecutor(limit or CONCURRENT_JOBS.get(spark))
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        # Each thread needs its own copy of the caller's Spark properties and context variables.
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items
+        ]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

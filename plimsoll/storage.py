@@ -1,17 +1,26 @@
 """The folder that all executors share, and the checkpoints and scratch files kept in it."""
 
+import atexit
+import logging
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
+# The checkpoints made within the innermost ``releasing_checkpoints`` block.
+_to_release: ContextVar[list[DataFrame] | None] = ContextVar("checkpoints to release", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``.
 
-    Only a local session may go without one; it then gets a temporary folder.
+    Only a local session may go without one; it then gets a temporary folder until Python exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -19,6 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="plimsoll-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -29,6 +39,13 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/plimsoll/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, purpose: str, chosen: str | None) -> str:
+    """Return the folder chosen for an output, or else a fresh one, and log where it is."""
+    folder = chosen or fresh_folder(spark, purpose)
+    log.info("writing %s to %s", purpose, folder)
+    return folder
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Lend a fresh folder and remove it afterwards."""
@@ -36,14 +53,33 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system, location = _locate(spark, folder)
-        file_system.delete(location, True)
+        _remove(spark, folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (pending := _to_release.get()) is not None:
+        pending.append(stored)
+    return stored
+
+
+@contextmanager
+def releasing_checkpoints() -> Iterator[None]:
+    """Remove the checkpoints that a block or a decorated job makes, once it ends.
+
+    Whatever outlives the block must have been written to a table or collected.
+    """
+    made = []
+    token = _to_release.set(made)
+    try:
+        yield
+    finally:
+        _to_release.reset(token)
+        for stored in made:
+            files = stored._jdf.queryExecution().logical().rdd().getCheckpointFile()
+            _remove(stored.sparkSession, files.get())
 
 
 def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -102,6 +138,18 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(bytearray(content))
 
 
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a folder of small files to a new path."""
+    configuration = spark._jsc.hadoopConfiguration()
+    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    copy(*_locate(spark, source), *_locate(spark, target), False, configuration)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
