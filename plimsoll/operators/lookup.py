@@ -13,6 +13,9 @@ from plimsoll.storage import checkpoint, checkpoint_counted
 # in this many rows.
 _HOT_KEYS = 10_000
 
+# Among how many tasks the rows of one key in a micro-batch are shared.
+_STREAM_SALTS = 8
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named keys, with null matching null, and keep the left side's keys."""
@@ -40,13 +43,15 @@ class Lookup:
 
         A small table is broadcast. Of a large one, only the entries for the most frequent keys of
         ``rows`` are, so the rows of a hot key stay where they are and the rest shuffle evenly. A
-        micro-batch is already bounded by its trigger and needs no such care.
+        stream's frequent keys are not known beforehand, so its rows are salted instead.
         """
         limit = BROADCAST_ROWS.get(rows.sparkSession)
         if self.size <= limit:
             return join_on(rows, F.broadcast(self.table), self.keys, how)
         if rows.isStreaming:
-            return join_on(rows, self.table, self.keys, how)
+            salted = rows.withColumn("_salt", F.expr(f"pmod(hash(*), {_STREAM_SALTS})"))
+            copies = self.table.withColumn("_salt", F.expr(f"explode(sequence(0, {_STREAM_SALTS - 1}))"))
+            return join_on(salted, copies, [*self.keys, "_salt"], how).drop("_salt")
 
         frequencies = rows.groupBy(*self.keys).agg(F.count("*").alias("_rows"))
         hottest = frequencies.orderBy(F.desc("_rows")).limit(min(_HOT_KEYS, limit))

@@ -52,17 +52,13 @@ class KeyedTable:
         if len(self._current(None)[1]) >= self.compact_after:
             self.replace(self.read(), write_no)
 
-    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those from ``before`` a write; ``only`` narrows them to its keys."""
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those from ``before`` a write."""
         snapshot, changes = self._current(before)
         if not snapshot and not changes:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         schema = self.spark.read.parquet(snapshot or next(iter(changes.values()))).schema
-
-        def load(folder: str) -> DataFrame:
-            rows = self.spark.read.schema(schema).parquet(folder)
-            return rows if only is None else join_on(rows, only.select(*self.keys), self.keys, "semi")
-
+        load = self.spark.read.schema(schema).parquet
         if not changes:
             return load(snapshot)
         changed = tagged_union({no: load(folder) for no, folder in changes.items()}, "_write_no")

@@ -18,6 +18,7 @@ from plimsoll.operators.drift import SIGNIFICANCE, category_counts, chi_square_b
 from plimsoll.operators.ordering import latest_per_key
 from plimsoll.schema import ID, LABEL, PREDICTION, PROBABILITY
 from plimsoll.storage import checkpoint
+from plimsoll.streaming.changes import record_changes
 from plimsoll.streaming.sinks import LiveTable, Tally, keep_replaced, keep_upserted
 
 MONITORED_FEATURES = ("pclass", "sex", "embarked")
@@ -69,15 +70,12 @@ def live_accuracy(
     A stream-to-stream join would buffer every message and pair all versions of a passenger's
     booking with all reports. Instead both feeds fold into one state row per passenger.
     """
-    booking = F.struct("sent_at", "message_id", PREDICTION).alias("booking")
-    report = F.struct("reported_at", "report_id", LABEL).alias("report")
-    events = scored.select(ID, booking).unionByName(
-        outcomes.where(F.col(LABEL).isNotNull()).select(ID, report), allowMissingColumns=True
-    )
-    latest = events.groupBy(ID).agg(
-        utc_day(F.max("booking")["sent_at"]).alias("sent_day"),
-        F.max("booking")[PREDICTION].alias(PREDICTION),
-        F.max("report")[LABEL].alias(LABEL),
+    sent_day = utc_day("sent_at").alias("sent_day")
+    changes = record_changes(
+        scored.select(ID, F.unix_micros("sent_at").alias("sent"), "message_id", sent_day, PREDICTION),
+        outcomes.where(F.col(LABEL).isNotNull()).select(
+            ID, F.unix_micros("reported_at").alias("reported"), "report_id", LABEL
+        ),
     )
     cells = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
     tally = Tally(
@@ -91,7 +89,7 @@ def live_accuracy(
         },
         derived={"accuracy": F.expr("try_divide(tn + tp, tn + fp + fn + tp)")},
     )
-    return tally.keep_current(latest, [ID], output_dir, every)
+    return tally.keep_current(changes, output_dir, every)
 
 
 def _once_each(messages: DataFrame, *columns: str) -> DataFrame:

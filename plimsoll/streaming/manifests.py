@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plimsoll.operators.ordering import latest_per_key
 from plimsoll.schema import ID, LABEL
 from plimsoll.sources.manifests import accepted_records, parse_lines, rejected_lines
+from plimsoll.streaming.changes import record_changes
 from plimsoll.streaming.sinks import LiveTable, Tally, start
 
 
@@ -16,13 +16,13 @@ def live_cohort_rates(lines: DataFrame, output_dir: str, every: str | None = Non
     """
     parsed = parse_lines(lines)
     cohort = ["sex", "pclass"]
-    records = accepted_records(parsed).select(ID, "line_id", LABEL, *cohort)
+    records = accepted_records(parsed).select(ID, "line_id", F.lit(0).alias("no_ties"), LABEL, *cohort)
     tally = Tally(
         groups=cohort,
         counts={"n": F.lit(True), "survivors": F.col(LABEL) == 1},
         derived={"survival_pct": F.expr("100 * survivors / n")},
     )
-    rates = tally.keep_current(latest_per_key(records, [ID], ["line_id"]), [ID], output_dir, every)
+    rates = tally.keep_current(record_changes(records), output_dir, every)
 
     rejects = rejected_lines(parsed).writeStream.format("parquet")
     rejects = rejects.option("path", f"{output_dir}/quarantine")

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from plimsoll.operators.columns import union_all
 from plimsoll.sources.keyed_table import KeyedTable
 from plimsoll.storage import cached
 
@@ -81,37 +80,22 @@ class Tally:
     counts: Mapping[str, Column]
     derived: Mapping[str, Column]
 
-    def keep_current(
-        self, latest: DataFrame, keys: Sequence[str], output_dir: str, every: str | None
-    ) -> LiveTable:
-        """Tally a streaming aggregate that holds each key's current record.
-
-        Spark cannot aggregate an updating aggregate again. So the records are stored too, and each
-        batch takes back what its keys counted for before and adds what they count for now.
-        """
-        spark = latest.sparkSession
-        records = KeyedTable(spark, f"{output_dir}/records", keys)
-        totals = KeyedTable(spark, f"{output_dir}/table", self.groups)
-
-        def store(changed: DataFrame, batch_no: int) -> None:
-            with cached(changed):
-                records.upsert(changed, batch_no)
-                parts = [self._entries(changed, sign=1)]
-                if totals.last_write(before=batch_no) is not None:
-                    replaced = records.read(before=batch_no, only=changed)
-                    so_far = totals.read(before=batch_no).drop(*self.derived)
-                    parts += [self._entries(replaced, sign=-1), so_far]
-                totals.replace(self._add_up(union_all(parts)), batch_no)
-
-        writer = latest.writeStream.outputMode("update").foreachBatch(store)
-        return LiveTable(totals, [start(writer, f"{output_dir}/checkpoint", every)])
-
-    def _entries(self, records: DataFrame, sign: int) -> DataFrame:
-        return records.dropna(subset=list(self.groups)).select(
+    def keep_current(self, changes: DataFrame, output_dir: str, every: str | None) -> LiveTable:
+        """Tally a stream of ``record_changes``. A batch reads only its own rows and the last totals."""
+        totals = KeyedTable(changes.sparkSession, f"{output_dir}/table", self.groups)
+        entries = changes.dropna(subset=list(self.groups)).select(
             *self.groups,
-            *(F.when(holds, sign).otherwise(0).alias(name) for name, holds in self.counts.items()),
+            *(F.when(holds, F.col("sign")).otherwise(0).alias(name) for name, holds in self.counts.items()),
         )
 
+        def store(batch: DataFrame, batch_no: int) -> None:
+            if totals.last_write(before=batch_no) is not None:
+                batch = batch.unionByName(totals.read(before=batch_no).drop(*self.derived))
+            totals.replace(self._add_up(batch), batch_no)
+
+        writer = entries.writeStream.outputMode("append").foreachBatch(store)
+        return LiveTable(totals, [start(writer, f"{output_dir}/checkpoint", every)])
+
     def _add_up(self, entries: DataFrame) -> DataFrame:
         sums = entries.groupBy(*self.groups).agg(*(F.sum(name).alias(name) for name in self.counts))
         occupied = sums.where(" OR ".join(f"{name} != 0" for name in self.counts))

@@ -12,7 +12,8 @@ from plimsoll.queries import streams_sql
 from plimsoll.schema import BOOKING_SCHEMA, MANIFEST_LINE_SCHEMA, OUTCOME_SCHEMA
 from plimsoll.sources.keyed_table import KeyedTable
 from plimsoll.sources.tables import read_table, stream_table, table_path
-from plimsoll.streaming import bookings, manifests
+from plimsoll.streaming import bookings, manifests, sinks
+from plimsoll.streaming.changes import record_changes
 from tests.awkward import MANIFEST_RECORDS
 from tests.support import assert_same_rows, run_sql
 
@@ -100,3 +101,14 @@ def test_a_crash_after_writing_and_two_restarts_change_nothing(
     if job == "cohorts":
         rejected = sum(status != "ok" for _, status in MANIFEST_RECORDS)
         assert spark.read.parquet(f"{output}/quarantine").count() == rejected
+
+
+def test_a_late_correction_costs_two_rows_however_long_the_history(spark, tmp_path):
+    schema, inbox, batches = "id long, major long, minor long, value long", str(tmp_path / "inbox"), []
+    history = [(no, 5, 0, 2**60 + no) for no in range(200)]
+    for delivery in (history, [(7, 5, 1, None), (8, 4, 9, 0), history[9]]):
+        spark.createDataFrame(delivery, schema).write.mode("append").parquet(inbox)
+        changes = record_changes(stream_table(spark, inbox, schema))
+        writer = changes.writeStream.foreachBatch(lambda rows, _: batches.append(rows.collect()))
+        sinks.start(writer, str(tmp_path / "checkpoint"), every=None).awaitTermination()
+    assert len(batches[0]) == 200 and batches[1] == [(-1, 2**60 + 7), (1, None)]
