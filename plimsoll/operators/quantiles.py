@@ -15,6 +15,9 @@ from plimsoll.operators.ordering import running_totals
 MEDIAN = {"median": 0.5}
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
+# The share of the rows that a bracket covers on either side of a wanted rank.
+_BRACKET = 0.0005
+
 
 def quantiles(
     rows: DataFrame,
@@ -51,6 +54,25 @@ def column_quantiles(
     return {row.feature: row for row in quantiles(values, ["feature"], "value", shares).collect()}
 
 
+def bracketed_quantiles(rows: DataFrame, column: str, shares: Mapping[str, float]) -> Row | None:
+    """The exact quantiles of a column with very many distinct values, or None if it has no value.
+
+    A sketch brackets each wanted rank. Every value outside the brackets then moves to the edge of one,
+    which changes no wanted rank's value but leaves only the values inside them to be ordered.
+    """
+    known = rows.select(F.col(column).cast("double").alias("value")).dropna()
+    wanted = sorted(shares.values())
+    ends = [end for share in wanted for end in (max(share - _BRACKET, 0.0), min(share + _BRACKET, 1.0))]
+    size, edges = known.agg(F.count("*"), F.percentile_approx("value", ends, round(4 / _BRACKET))).first()
+    # With fewer rows, the sketch's error and the neighbouring rank might not both fit in a bracket.
+    if size >= 4 / _BRACKET:
+        moved = F.lit(edges[-1])
+        for low, high in reversed(list(zip(edges[::2], edges[1::2]))):
+            moved = F.when(F.col("value") <= high, F.greatest("value", F.lit(low))).otherwise(moved)
+        known = known.select(moved.alias("value"))
+    return column_quantiles(known, ["value"], shares).get("value")
+
+
 def fences(q1: Column | float, q3: Column | float, reach: float) -> tuple:
     """The limits that lie ``reach`` interquartile ranges below ``q1`` and above ``q3``."""
     margin = reach * (q3 - q1)
