@@ -3,10 +3,13 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plimsoll.models.persistence import ModelError, load_model
+from plimsoll.models.task import Task, survival_task
+from plimsoll.models.validation import Folding
 from plimsoll.plans import comparison, exploration, ingestion, scoring, training, workflow
 from plimsoll.schema import BOOKING_SCHEMA, MANIFEST_LINE_SCHEMA, OUTCOME_SCHEMA
 from plimsoll.session import get_session
@@ -16,16 +19,25 @@ from plimsoll.streaming import bookings, manifests
 
 log = logging.getLogger("plimsoll")
 
+_BUDGET = training.Budget()
+_TRAINING = "candidates folds repeats family-rates robust-scaling"
+
 _OPTIONS = {
     "train": {"default": "train.csv", "help": "labelled CSV file or folder"},
-    "input": {"default": "test.csv", "help": "CSV file or folder of rows to score"},
+    "input": {"default": "test.csv", "help": "CSV file or folder to score or profile"},
     "model": {"default": "output/model", "help": "saved model"},
     "output": {"default": "output", "help": "folder for everything the job writes"},
     "lines": {"required": True, "help": "Parquet table of delivered manifest lines"},
     "bookings": {"required": True, "help": "folder in which booking files arrive"},
     "outcomes": {"required": True, "help": "folder in which outcome files arrive"},
     "every": {"help": "keep running at this interval, such as '1 minute'"},
-    "full": {"action": "store_true", "help": "search all default settings; takes far longer"},
+    "candidates": {"type": int, "default": _BUDGET.space.draws, "help": "ensembles that the search tries"},
+    "folds": {"type": int, "default": _BUDGET.folding.folds, "help": "folds of the cross-validation"},
+    "repeats": {"type": int, "default": _BUDGET.folding.repeats, "help": "how often folds are dealt"},
+    "family-rates": {"action": "store_true", "help": "learn each family's survival rate as an input"},
+    "robust-scaling": {"action": "store_true", "help": "scale every batch by its own quartiles"},
+    "fallback": {"help": "labelled CSV of which a fifth is scored if there is no input"},
+    "label": {"help": "column that the others are correlated with"},
 }
 
 # A command returns a table to show, or whether it succeeded.
@@ -34,18 +46,18 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame | bool]
 
 def _run(spark, args):
     """Check the input, train, explore and score."""
-    return workflow.run_workflow(spark, args.train, args.input, args.output, _budget(args)).succeeded
+    run = workflow.run_workflow(spark, args.train, args.input, args.output, _budget(args), _task(args))
+    return run.succeeded
 
 
 def _train(spark, args):
     """Tune, evaluate and save the voting ensemble."""
-    return training.train(spark, args.train, args.output, _budget(args)).report["metrics"]
+    return training.train(spark, args.train, args.output, _budget(args), _task(args)).report["metrics"]
 
 
 def _compare(spark, args):
     """Tune a tree, a forest and AdaBoost, and save the best."""
-    algorithms = comparison.ALGORITHMS if args.full else comparison.BOUNDED_ALGORITHMS
-    return comparison.compare(spark, args.train, args.output, algorithms)["leaderboard"]
+    return comparison.compare(spark, args.train, args.output)["leaderboard"]
 
 
 def _explore(spark, args):
@@ -60,11 +72,22 @@ def _heat_map(spark, args):
 
 
 def _score(spark, args):
-    """Score rows with a saved model, or a fifth of the labelled rows if there are none."""
-    scoring.score(spark, args.input, args.model, args.output, fallback_path=args.train)
+    """Score rows with a saved model."""
+    scoring.score(spark, args.input, args.model, args.output, fallback_path=args.fallback)
     return True
 
 
+def _profile(spark, args):
+    """Infer the column types of any CSV table, and profile and correlate its columns."""
+    return exploration.profile_csv(spark, args.input, f"{args.output}/profile", args.label)["columns"]
+
+
+def _evaluate(spark, args):
+    """Check a saved model against every delivered file."""
+    lines = spark.read.parquet(args.lines)
+    return scoring.evaluate_deliveries(lines, args.model, f"{args.output}/evaluation")
+
+
 def _ingest(spark, args):
     """Write valid manifest records as a table and quarantine the rest."""
     quarantine = ingestion.ingest(spark.read.parquet(args.lines), args.output).quarantine
@@ -107,12 +130,14 @@ def _live_cohorts(spark, args):
 
 
 _COMMANDS: dict[str, tuple[Command, str]] = {
-    "run": (_run, "train input full"),
-    "train": (_train, "train full"),
-    "compare": (_compare, "train full"),
+    "run": (_run, f"train input {_TRAINING}"),
+    "train": (_train, f"train {_TRAINING}"),
+    "compare": (_compare, "train"),
     "explore": (_explore, "train model"),
     "heat-map": (_heat_map, "train"),
-    "score": (_score, "input model train"),
+    "score": (_score, "input model fallback"),
+    "profile": (_profile, "input label"),
+    "evaluate": (_evaluate, "lines model"),
     "ingest": (_ingest, "lines"),
     "merge": (_merge, "train lines"),
     "live-predictions": (_live_predictions, "bookings model every"),
@@ -155,7 +180,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _budget(args: argparse.Namespace) -> training.Budget:
-    return training.FULL_BUDGET if args.full else training.TRIAL_BUDGET
+    return training.Budget(replace(_BUDGET.space, draws=args.candidates), Folding(args.folds, args.repeats))
+
+
+def _task(args: argparse.Namespace) -> Task:
+    return survival_task(args.family_rates, args.robust_scaling)
 
 
 def _scored(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

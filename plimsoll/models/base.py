@@ -1,13 +1,17 @@
 """What all learners share: their training rows, their fitted form and the way they are fitted."""
 
 import math
-from abc import ABC, abstractmethod
+import threading
+from abc import abstractmethod
 from collections import defaultdict
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.classification import ProbabilisticClassificationModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plimsoll.functions.confusion import predicted_label
@@ -17,21 +21,27 @@ from plimsoll.operators.balance import ClassCounts
 from plimsoll.operators.splits import binary_label
 from plimsoll.schema import PREDICTION, PROBABILITY
 from plimsoll.session import map_concurrently
+from plimsoll.settings import CONCURRENT_JOBS
 from plimsoll.storage import checkpoint
 
 # A fit is hundreds of short passes. Below the first size a task costs more to start than to run;
 # above the second its rows no longer cache comfortably.
-_FEWEST_ROWS_PER_TASK = 5_000
+_FEWEST_ROWS_PER_TASK = 16_000
 _MOST_ROWS_PER_TASK = 400_000
 
 # Tells Spark ML that there are two classes, even if the rows hold only one.
 _BINARY = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
+_slots, _slots_lock = cache(threading.Semaphore), threading.Lock()
 
-def tasks_for_fit(spark: SparkSession, size: int, rivals: int = 1) -> int:
-    """How many tasks suit ``size`` rows in one of ``rivals`` fits that share the cluster."""
-    cores = math.ceil(spark.sparkContext.defaultParallelism / rivals)
-    return max(1, min(cores, math.ceil(size / _FEWEST_ROWS_PER_TASK)), size // _MOST_ROWS_PER_TASK)
+
+def tasks_for_fit(size: int) -> int:
+    """How many tasks a fit on ``size`` rows has.
+
+    Spark ML draws its samples per partition, so this must not depend on the cluster. Between the two
+    limits, the number of tasks and their size grow alike.
+    """
+    return max(1, min(size // _FEWEST_ROWS_PER_TASK, math.isqrt(size // 2_000)), size // _MOST_ROWS_PER_TASK)
 
 
 def lay_out(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
@@ -49,23 +59,24 @@ class TrainingSet:
     tasks: int
 
     @classmethod
-    def of(cls, encoded: DataFrame, label: str) -> "TrainingSet":
-        """Store rows that have ``inputs``, in the partitions that they are in."""
+    def of(cls, encoded: DataFrame, label: str, width: int) -> "TrainingSet":
+        """Store rows that have ``width`` inputs, in the partitions that they are in."""
+        sized = {"ml_attr": {"num_attrs": width}}
+        labelled = encoded.select(
+            binary_label(label).cast("double").alias("label", metadata=_BINARY),
+            array_to_vector(INPUTS).alias("dense", metadata=sized),
+        )
+        # The assembler keeps a vector sparse where that is smaller. Its names for the slots are not needed.
+        compact = VectorAssembler(inputCols=["dense"], outputCol="compact", handleInvalid="keep")
         rows = checkpoint(
-            encoded.select(
-                binary_label(label).cast("double").alias("label", metadata=_BINARY),
-                array_to_vector(INPUTS).alias("features"),
-            )
+            compact.transform(labelled).select("label", F.col("compact").alias("features", metadata=sized))
         )
-        described = rows.select(
-            "label",
-            F.size(F.unwrap_udt("features")["values"]).alias("width"),
-            F.spark_partition_id().alias("task"),
+        negatives, positives, tasks = (
+            rows.withColumn("task", F.spark_partition_id())
+            .selectExpr("count_if(label = 0)", "count_if(label = 1)", "max(task) + 1")
+            .first()
         )
-        negatives, positives, width, tasks = described.selectExpr(
-            "count_if(label = 0)", "count_if(label = 1)", "max(width)", "max(task) + 1"
-        ).first()
-        if not width:
+        if not tasks:
             raise ValueError("there are no rows to learn from")
         return cls(rows, ClassCounts(negatives, positives), width, tasks)
 
@@ -75,8 +86,14 @@ class TrainingSet:
 
     def as_arrays(self) -> DataFrame:
         """The rows as an integer ``label`` and the array ``inputs``."""
-        inputs = F.unwrap_udt("features")["values"].alias(INPUTS)
-        return self.rows.select(F.col("label").cast("int"), inputs)
+        return self.rows.select(F.col("label").cast("int"), vector_to_array("features").alias(INPUTS))
+
+
+def with_probability(rows: DataFrame, model: ProbabilisticClassificationModel, output: str) -> DataFrame:
+    """Add a Spark ML model's probability of label 1, given the row's ``inputs``."""
+    model.setFeaturesCol("_features").setProbabilityCol("_both").setRawPredictionCol("").setPredictionCol("")
+    scored = model.transform(rows.withColumn("_features", array_to_vector(INPUTS)))
+    return scored.withColumn(output, vector_to_array("_both")[1]).drop("_features", "_both")
 
 
 class Scorer(SavedStage):
@@ -95,12 +112,15 @@ class Scorer(SavedStage):
         return scored.withColumn(PREDICTION, predicted_label(F.col(PROBABILITY)))
 
 
-class Learner(ABC):
+class Learner:
     """The settings of a learning algorithm. Subclasses are frozen dataclasses."""
 
-    @abstractmethod
+    # Whether the model depends on how the rows are partitioned and ordered.
+    draws_samples = True
+
     def fit(self, training: TrainingSet) -> Scorer:
         """Fit a model with these settings."""
+        return fit_learners([self], training)[0]
 
     def parts(self) -> Sequence["Learner"]:
         """The learners that have to be fitted to get this one."""
@@ -110,14 +130,18 @@ class Learner(ABC):
         """Build this learner's model from its fitted parts."""
         return fitted[self]
 
+    def combine(self, probabilities: Mapping["Learner", Column]) -> Column:
+        """The probability that the assembled model would give, from those of its parts."""
+        return probabilities[self]
+
     def family(self) -> Hashable:
         """Learners of one family can be fitted together for less than the sum of their fits."""
         return self
 
     @classmethod
     def fit_family(cls, learners: Sequence["Learner"], training: TrainingSet) -> list[Scorer]:
-        """Fit learners of one family."""
-        return [learner.fit(training) for learner in learners]
+        """Fit parts of one family. A learner that only combines others need not define this."""
+        raise NotImplementedError
 
 
 def families_of(learners: Sequence[Learner]) -> list[list[Learner]]:
@@ -128,11 +152,18 @@ def families_of(learners: Sequence[Learner]) -> list[list[Learner]]:
     return list(families.values())
 
 
+def fit_slots(training: TrainingSet) -> threading.Semaphore:
+    """The one limit on running fits that all threads share, however deeply their pools are nested."""
+    with _slots_lock:
+        return _slots(CONCURRENT_JOBS.get(training.rows.sparkSession))
+
+
 def fit_learners(learners: Sequence[Learner], training: TrainingSet) -> list[Scorer]:
     """Fit many learners on the same rows, doing the work that they have in common only once."""
 
     def fit(family: list[Learner]) -> dict[Learner, Scorer]:
-        return dict(zip(family, family[0].fit_family(family, training)))
+        with fit_slots(training):
+            return dict(zip(family, family[0].fit_family(family, training)))
 
     fitted = {}
     for scorers in map_concurrently(training.rows.sparkSession, fit, families_of(learners)):

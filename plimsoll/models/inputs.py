@@ -109,17 +109,21 @@ class FittedEncoder(SavedStage):
         )
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        indicators = ", ".join(
-            f"double(_level_{position} = {no})"
+        # Runs of zeros keep the expression small however many levels there are.
+        indicators = [
+            F.expr(
+                f"if(_level_{position} = 0, array_repeat(0D, {len(levels)}), concat("
+                f"array_repeat(0D, int(_level_{position} - 1)), array(1D), "
+                f"array_repeat(0D, int({len(levels)} - _level_{position}))))"
+            )
             for position, levels in enumerate(self.levels.values())
-            for no in range(1, len(levels) + 1)
-        )
+        ]
         # The lambda keeps this wide projection out of whole-stage code generation, which would
         # make it one method too long for the JVM to compile.
         given = F.array(*(F.col(name).cast("double") for name in self.medians))
         fills = constant(list(self.medians.values()), "array<double>")
         numbers = F.zip_with(given, fills, lambda number, fill: F.coalesce(number, fill))
-        inputs = F.concat(F.expr(f"array({indicators})"), numbers)
+        inputs = F.concat(*indicators, numbers)
         level_numbers = self._level_numbers()
         return rows.withColumns(level_numbers).withColumn(INPUTS, inputs).drop(*level_numbers)
 

@@ -1,5 +1,6 @@
 """The feature recipes: from a raw passenger row to the features that models see."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
@@ -26,38 +27,49 @@ def derive_features(rows: DataFrame) -> DataFrame:
     return FeatureRecipe().fit(rows).transform(rows)
 
 
+def derive_features_by_batch(rows: DataFrame, batch: str) -> DataFrame:
+    """Apply the recipe to each ``batch`` of rows with that batch's own statistics, all in one job."""
+    summaries, size = checkpoint_counted(_summaries(rows, [batch]))
+    is_fare, is_port = F.col("subject") == "fare", F.col("subject") == "port"
+    statistics = summaries.groupBy(batch).agg(
+        F.min(F.when(is_port, F.struct(-F.col("n"), "category")))["category"].alias("_port"),
+        *(F.max(F.when(is_fare, F.col(name))).alias(f"_{name}") for name in (*MEDIAN, *QUARTILES)),
+    )
+    features = _apply_recipe(
+        Lookup.of(statistics, [batch]).attach(rows),
+        Lookup(_title_ages(summaries, [batch]), [batch, "_age_title"], size),
+        port=F.col("_port"),
+        median_fare=F.col("_median"),
+        fare_quartiles=[F.col(f"_{name}") for name in QUARTILES],
+        family_rate=F.lit(NEUTRAL_RATE),
+    )
+    return features.drop(*statistics.columns[1:])
+
+
+@dataclass(eq=False)
 class FeatureRecipe(Estimator):
-    """Learns all of the recipe's statistics in one scan of the training rows."""
+    """Learns all of the recipe's statistics in one scan of the training rows.
+
+    ``family_survival`` is constant, unless an earlier stage ``has_family_rates`` for it.
+    """
+
+    has_family_rates: bool = False
+
+    def __post_init__(self) -> None:
+        Estimator.__init__(self)
 
     def _fit(self, rows: DataFrame) -> "FittedRecipe":
-        observations = with_title(rows).selectExpr(
-            """stack(3,
-                'age',  title,    double(age),
-                'fare', '',       double(fare),
-                'port', embarked, 0D
-            ) AS (subject, category, value)"""
-        )
-        summaries, size = checkpoint_counted(
-            quantiles(
-                observations.where("category IS NOT NULL"),
-                ["subject", "category"],
-                "value",
-                MEDIAN,
-                shares_once_filled=QUARTILES,
-            )
-        )
+        summaries, size = checkpoint_counted(_summaries(rows, []))
         # The fare's only row sorts first and the commonest port second.
         leading = summaries.where("subject != 'age'").orderBy("subject", F.desc("n"), "category")
         found = {row.subject: row for row in leading.take(2)}
         fare, port = found.get("fare"), found.get("port")
-        ages = summaries.where("subject = 'age'").selectExpr(
-            "category AS _age_title", "median AS _title_age"
-        )
         return FittedRecipe(
             commonest_port=port.category if port else None,
             median_fare=fare.median if fare else None,
             fare_quartiles=[fare[name] for name in QUARTILES] if fare and fare.n else None,
-            title_ages=Lookup(ages, ["_age_title"], size),
+            title_ages=Lookup(_title_ages(summaries, []), ["_age_title"], size),
+            has_family_rates=self.has_family_rates,
         )
 
 
@@ -73,40 +85,12 @@ class FittedRecipe(SavedStage):
     median_fare: float | None
     fare_quartiles: list[float] | None
     title_ages: Lookup
+    has_family_rates: bool = False
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        # Only rows without an age look up their title, so most names are never searched.
-        lacking = rows.withColumn("_age_title", F.when(F.isnull("age"), passenger.raw_title()))
-        lacking = lacking.withColumn("_age_title", passenger.grouped_title(F.col("_age_title")))
-        filled = self.title_ages.attach(lacking).withColumns(
-            {
-                "age": F.coalesce("age", "_title_age"),
-                "fare": F.coalesce("fare", F.lit(self.median_fare)),
-                "embarked": F.coalesce("embarked", F.lit(self.commonest_port)),
-            }
-        )
-        titled = with_title(filled.drop("_age_title", "_title_age"))
-        return titled.withColumns({**_family_columns(), **self._derived("cabin" in rows.columns)})
-
-    def _derived(self, has_cabin: bool) -> dict[str, Column]:
-        age, fare, pclass, sex = (F.col(name) for name in ("age", "fare", "pclass", "sex"))
-        age_group = passenger.age_group(age)
-        no_text = F.lit(None).cast("string")
-        fare_group = no_text
-        if self.fare_quartiles:
-            fare_group = pick(open_bin_number(fare, self.fare_quartiles), passenger.FARE_GROUPS)
-        return {
-            "age_group": age_group,
-            "fare_group": fare_group,
-            "cabin_letter": passenger.cabin_deck("cabin" if has_cabin else no_text),
-            "ticket_first_char": passenger.first_character("ticket"),
-            "age_sex": passenger.crossed(F.coalesce(age_group, F.lit(passenger.MISSING_LEVEL)), sex),
-            "name_length": F.length("full_name"),
-            "class_sex": passenger.crossed(pclass, sex),
-            "family_survival": F.lit(NEUTRAL_RATE),
-            "fare_per_person": F.try_divide(fare, passenger.family_size()),
-            "age_class": age * pclass,
-        }
+        family_rate = F.col("family_survival") if self.has_family_rates else F.lit(NEUTRAL_RATE)
+        port, fare = F.lit(self.commonest_port), F.lit(self.median_fare)
+        return _apply_recipe(rows, self.title_ages, port, fare, self.fare_quartiles, family_rate)
 
     def save_state(self, spark: SparkSession, path: str) -> dict:
         self.title_ages.table.toDF("title", "median_age").write.parquet(f"{path}/title_ages")
@@ -127,6 +111,66 @@ class ShortRecipe(SavedStage):
         return with_title(rows).withColumns(_family_columns())
 
 
+def _summaries(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group: the ages of each title, the fares, and the rows of each port."""
+    observations = with_title(rows).selectExpr(
+        *keys,
+        """stack(3,
+            'age',  title,    double(age),
+            'fare', '',       double(fare),
+            'port', embarked, 0D
+        ) AS (subject, category, value)""",
+    )
+    known = observations.where("category IS NOT NULL")
+    return quantiles(known, [*keys, "subject", "category"], "value", MEDIAN, shares_once_filled=QUARTILES)
+
+
+def _title_ages(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    ages = summaries.where("subject = 'age'")
+    return ages.selectExpr(*keys, "category AS _age_title", "median AS _title_age")
+
+
+def _apply_recipe(
+    rows: DataFrame,
+    title_ages: Lookup,
+    port: Column,
+    median_fare: Column,
+    fare_quartiles: Sequence[Column | float] | None,
+    family_rate: Column,
+) -> DataFrame:
+    # Only rows without an age look up their title, so most names are never searched.
+    lacking = rows.withColumn("_age_title", F.when(F.isnull("age"), passenger.raw_title()))
+    lacking = lacking.withColumn("_age_title", passenger.grouped_title(F.col("_age_title")))
+    filled = title_ages.attach(lacking).withColumns(
+        {
+            "age": F.coalesce("age", "_title_age"),
+            "fare": F.coalesce("fare", median_fare),
+            "embarked": F.coalesce("embarked", port),
+        }
+    )
+
+    age, fare, pclass, sex = (F.col(name) for name in ("age", "fare", "pclass", "sex"))
+    age_group = passenger.age_group(age)
+    fare_group = no_text = F.lit(None).cast("string")
+    if fare_quartiles:
+        fare_group = pick(open_bin_number(fare, fare_quartiles), passenger.FARE_GROUPS)
+    return with_title(filled.drop("_age_title", "_title_age")).withColumns(
+        {
+            **_family_columns(),
+            "age_group": age_group,
+            "fare_group": fare_group,
+            "cabin_letter": passenger.cabin_deck("cabin" if "cabin" in rows.columns else no_text),
+            "ticket_first_char": passenger.first_character("ticket"),
+            "age_sex": passenger.crossed(F.coalesce(age_group, F.lit(passenger.MISSING_LEVEL)), sex),
+            "name_length": F.length("full_name"),
+            "class_sex": passenger.crossed(pclass, sex),
+            "family_survival": family_rate,
+            "fare_per_person": F.try_divide(fare, passenger.family_size()),
+            "age_class": age * pclass,
+        }
+    )
+
+
 def _family_columns() -> dict[str, Column]:
     size = passenger.family_size()
     return {"family_size": size.try_cast("int"), "is_alone": passenger.flag(size == 1)}

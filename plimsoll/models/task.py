@@ -9,41 +9,55 @@ from pyspark.sql import DataFrame
 from plimsoll.models.base import Learner, Scorer, TrainingSet, fit_learners, lay_out, tasks_for_fit
 from plimsoll.models.inputs import INPUTS, FittedEncoder, InputEncoder
 from plimsoll.models.recipe import FeatureRecipe, ShortRecipe
+from plimsoll.models.stages import TRAINING_FOLD, BatchScaler, GroupRates
 from plimsoll.operators.balance import oversample
-from plimsoll.schema import CATEGORICAL_INPUTS, ID, LABEL, NUMERIC_INPUTS, RAW_NUMBERS
+from plimsoll.operators.splits import with_folds
+from plimsoll.schema import CATEGORICAL_INPUTS, FAMILY_KEY, ID, LABEL, NUMERIC_INPUTS, RAW_NUMBERS
+from plimsoll.sources.tables import spread
 
 
 @dataclass(frozen=True)
 class Task:
-    """``stages`` are Spark ML stages that end in an encoder, which adds the ``inputs`` column."""
+    """``stages`` are Spark ML stages. One of them is an encoder, which adds the ``inputs`` column."""
 
     key: str
     label: str
     stages: Sequence[Estimator | Transformer]
 
+    def as_training_rows(self, rows: DataFrame) -> DataFrame:
+        """Deal the rows into folds if a stage learns from labels, so that none sees its own label."""
+        folds = [stage.folds for stage in self.stages if isinstance(stage, GroupRates)]
+        if not folds or TRAINING_FOLD in rows.columns:
+            return rows
+        return with_folds(rows, self.key, self.label, min(folds), [TRAINING_FOLD])
+
     def preprocess(self, rows: DataFrame) -> PipelineModel:
         """Learn the preprocessing from ``rows`` alone."""
-        return Pipeline(stages=list(self.stages)).fit(rows)
+        return Pipeline(stages=list(self.stages)).fit(self.as_training_rows(rows))
+
+    def encode(self, rows: DataFrame, oversampled: bool = False, for_sampling: bool = True) -> "Encoded":
+        """Learn the preprocessing from ``rows`` and apply it to them.
 
-    def encode(self, rows: DataFrame, oversampled: bool = False, rivals: int = 1) -> "Encoded":
-        """Learn the preprocessing from ``rows`` and apply it to them, laid out for fitting."""
-        preprocessing = self.preprocess(rows)
-        keys, tasks = [self.key], tasks_for_fit(rows.sparkSession, rows.count(), rivals)
+        ``for_sampling`` lays the rows out by their keys, as learners that draw samples need them.
+        """
+        rows = self.as_training_rows(rows)
+        preprocessing, keys = self.preprocess(rows), [self.key]
+        tasks = tasks_for_fit(rows.count()) if for_sampling or oversampled else None
         # Raw rows are narrower than encoded ones, so they are the ones to shuffle.
-        encoded = preprocessing.transform(lay_out(rows, keys, tasks))
+        encoded = preprocessing.transform(lay_out(rows, keys, tasks) if tasks else spread(rows, self.key))
         if oversampled:
             keys = [self.key, "synthetic_no"]
             encoded = lay_out(oversample(encoded, self.key, self.label, INPUTS), keys, tasks)
         return Encoded(preprocessing, encoded.select(*keys, self.label, INPUTS), keys)
 
-    def prepare(self, rows: DataFrame, oversampled: bool = False, rivals: int = 1) -> "Prepared":
-        """Encode ``rows`` and store them for one of ``rivals`` fits that run at the same time."""
-        encoded = self.encode(rows, oversampled, rivals)
-        return Prepared(encoded.preprocessing, TrainingSet.of(encoded.rows, self.label))
+    def prepare(self, rows: DataFrame, oversampled: bool = False, for_sampling: bool = True) -> "Prepared":
+        """Encode ``rows`` and store them for any number of fits."""
+        encoded = self.encode(rows, oversampled, for_sampling)
+        return Prepared(encoded.preprocessing, TrainingSet.of(encoded.rows, self.label, encoded.width))
 
     def fit(self, rows: DataFrame, learner: Learner, oversampled: bool = False) -> PipelineModel:
         """Fit one model that takes raw rows to predictions."""
-        return self.prepare(rows, oversampled).fit([learner])[0]
+        return self.prepare(rows, oversampled, learner.draws_samples).fit([learner])[0]
 
 
 @dataclass(frozen=True)
@@ -54,6 +68,10 @@ class Encoded:
     rows: DataFrame
     keys: Sequence[str]
 
+    @property
+    def width(self) -> int:
+        return len(encoder_of(self.preprocessing).input_names)
+
 
 @dataclass(frozen=True)
 class Prepared:
@@ -67,13 +85,33 @@ class Prepared:
         return [PipelineModel([*self.preprocessing.stages, scorer]) for scorer in scorers]
 
 
+def encoder_of(model: PipelineModel) -> FittedEncoder:
+    """The stage that names a model's inputs."""
+    return next(stage for stage in model.stages if isinstance(stage, FittedEncoder))
+
+
 def model_parts(model: PipelineModel) -> tuple[PipelineModel, FittedEncoder, Scorer]:
-    """A fitted model's preprocessing, the encoder that ends it, and the classifier."""
+    """A fitted model's preprocessing, the encoder within it, and the classifier."""
     *stages, scorer = model.stages
-    return PipelineModel(stages), stages[-1], scorer
+    return PipelineModel(stages), encoder_of(model), scorer
+
+
+def survival_task(family_rates: bool = False, robust_scaling: bool = False) -> Task:
+    """Predicting survival from the full recipe.
+
+    ``family_rates`` learns ``family_survival``, which is otherwise constant. ``robust_scaling`` scales
+    the inputs of every batch by that batch's own quartiles.
+    """
+    stages = (
+        *([GroupRates(FAMILY_KEY, LABEL, "family_survival")] if family_rates else []),
+        FeatureRecipe(has_family_rates=family_rates),
+        InputEncoder(CATEGORICAL_INPUTS, NUMERIC_INPUTS),
+        *([BatchScaler()] if robust_scaling else []),
+    )
+    return Task(ID, LABEL, stages)
 
 
-SURVIVAL = Task(ID, LABEL, (FeatureRecipe(), InputEncoder(CATEGORICAL_INPUTS, NUMERIC_INPUTS)))
+SURVIVAL = survival_task()
 
 SURVIVAL_FROM_SHORT_RECIPE = Task(
     ID,

@@ -1,31 +1,29 @@
-"""Decision trees and random forests, grown by Spark ML.
+"""Decision trees and random forests, grown and scored by Spark ML.
 
-Spark ML has no setting for the fewest rows that a node needs to be split. But a tree is grown from
-the top down, so that setting, a smaller depth and a smaller number of trees all just cut something
-off a larger model. The grown nodes are therefore read out and cut to size, which also lets a whole
-grid of such settings share one fit.
+Spark ML holds the trees of a fit in one process, so a forest is grown in groves of a few trees. A
+search can then score and release one grove after another, and forests that differ only in their
+number of trees share their first groves.
 """
 
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plimsoll.functions.arrays import to_matrix
-from plimsoll.models.base import Learner, Scorer, TrainingSet
-from plimsoll.models.inputs import INPUTS
-from plimsoll.storage import scratch_folder
+from plimsoll.functions.arithmetic import add_up
+from plimsoll.models.base import Learner, Scorer, TrainingSet, with_probability
+from plimsoll.storage import copy_folder, scratch_folder
 
 # The deepest tree that Spark ML grows; it stands for "no limit".
 DEEPEST = 30
 
-# Rows times trees that walk down together; small enough to stay in the processor's cache.
-_WALKS_PER_BLOCK = 30_000
+# Up to this depth a tree has at most 2,047 nodes, however many rows there are.
+_SHALLOW = 10
+_SHALLOW_GROVE_TREES = 100
+_DEEP_GROVE_TREES = 20
 
 
 @dataclass(frozen=True)
@@ -43,19 +41,31 @@ class Forest(Learner):
     name = "forest"
     randomised = True
 
-    def fit(self, training: TrainingSet) -> "TreeScorer":
-        return self.fit_family([self], training)[0]
+    def parts(self) -> list["Forest"]:
+        """The groves, each a small forest with a seed of its own."""
+        size = _SHALLOW_GROVE_TREES if self._depth <= _SHALLOW else _DEEP_GROVE_TREES
+        # A node needs the rows of two leaves to be split in any case.
+        grove = replace(self, min_split=max(self.min_split, 2 * self.min_leaf))
+        return [
+            replace(grove, n_trees=min(size, self.n_trees - first), seed=self.seed + (first << 24))
+            for first in range(0, self.n_trees, size)
+        ]
+
+    def assemble(self, fitted: Mapping[Learner, "ForestScorer"]) -> "ForestScorer":
+        return ForestScorer(self.name, [grove for part in self.parts() for grove in fitted[part].groves])
+
+    def combine(self, probabilities: Mapping[Learner, Column]) -> Column:
+        return _mean_over_trees([(probabilities[part], part.n_trees) for part in self.parts()])
 
     def family(self) -> Hashable:
-        return replace(self, n_trees=1, max_depth=None, min_split=2)
+        return replace(self, min_split=2)
 
     @classmethod
-    def fit_family(cls, learners: Sequence["Forest"], training: TrainingSet) -> list["TreeScorer"]:
+    def fit_family(cls, learners: Sequence["Forest"], training: TrainingSet) -> list["ForestScorer"]:
         first = learners[0]
-        depths = [DEEPEST if each.max_depth is None else each.max_depth for each in learners]
         grower = RandomForestClassifier(
-            numTrees=max(each.n_trees for each in learners),
-            maxDepth=max(depths),
+            numTrees=first.n_trees,
+            maxDepth=first._depth,
             minInstancesPerNode=first.min_leaf,
             impurity=first.criterion,
             bootstrap=cls.randomised,
@@ -66,11 +76,14 @@ class Forest(Learner):
             seed=first.seed,
         )
         weight = training.counts.balanced_weight("label") if first.balanced else F.lit(1.0)
-        nodes = _grown_nodes(training.rows.sparkSession, grower.fit(training.weighted(weight)))
-        return [
-            TreeScorer(cls.name, training.width, _cut(nodes, each.n_trees, depth, each.min_split))
-            for each, depth in zip(learners, depths)
-        ]
+        grown = grower.fit(training.weighted(weight))
+        stricter = [each.min_split for each in learners if each.min_split > 2 * each.min_leaf]
+        cut = _without_small_splits(training.rows.sparkSession, grown, stricter) if stricter else {}
+        return [ForestScorer(cls.name, [cut.get(each.min_split, grown)]) for each in learners]
+
+    @property
+    def _depth(self) -> int:
+        return DEEPEST if self.max_depth is None else self.max_depth
 
 
 @dataclass(frozen=True)
@@ -89,96 +102,60 @@ class Tree(Forest):
 
 
 @dataclass(eq=False)
-class TreeScorer(Scorer):
-    """Averages, over the trees, the share of label 1 in the leaf that a row ends in.
-
-    ``nodes`` lists the roots first. A row moves to the node ``low`` if its input ``slot`` is at most
-    ``threshold``, and otherwise to the node after that one. A leaf leads to itself.
-    """
+class ForestScorer(Scorer):
+    """Averages, over the trees of all groves, the share of label 1 in the leaf that a row ends in."""
 
     name: str
-    width: int
-    nodes: pd.DataFrame
+    groves: list[RandomForestClassificationModel]
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
-        slot, threshold, low, share = (
-            self.nodes[name].to_numpy() for name in ("slot", "threshold", "low", "share")
-        )
-        roots = np.flatnonzero(self.nodes["depth"] == 0)
-        steps = int(self.nodes["depth"].max())
-        block_rows = max(1, _WALKS_PER_BLOCK // len(roots))
-
-        @F.arrow_udf("double")
-        def leaf_shares(inputs: pa.Array) -> pa.Array:
-            result = np.empty(len(inputs))
-            for start in range(0, len(inputs), block_rows):
-                block = to_matrix(inputs.slice(start, block_rows))
-                row_start = np.arange(len(block)) * block.shape[1]
-                at = np.repeat(roots[:, None], len(block), axis=1)
-                for _ in range(steps):
-                    at = low.take(at) + (block.take(row_start + slot.take(at)) > threshold.take(at))
-                # A running sum adds the trees in one fixed order, whatever the size of the batch.
-                result[start : start + block_rows] = share.take(at).cumsum(axis=0)[-1] / len(roots)
-            return pa.array(result)
-
-        return rows.withColumn(output, leaf_shares(INPUTS))
+        votes = {f"_grove_{no}": grove for no, grove in enumerate(self.groves)}
+        for vote, grove in votes.items():
+            rows = with_probability(rows, grove, vote)
+        mean = _mean_over_trees([(F.col(vote), grove.getNumTrees) for vote, grove in votes.items()])
+        return rows.withColumn(output, mean).drop(*votes)
 
     def importances(self) -> dict[str, list[float]]:
-        gain = self.nodes["gain"]
-        within_tree = (gain / gain.groupby(self.nodes["tree"]).transform("sum")).fillna(0.0)
-        totals = np.bincount(self.nodes["slot"], within_tree, minlength=self.width)
+        totals = np.sum([each.getNumTrees * each.featureImportances.toArray() for each in self.groves], 0)
         return {self.name: (totals / (totals.sum() or 1.0)).tolist()}
 
     def save_state(self, spark: SparkSession, path: str) -> dict:
-        numbered = pa.Table.from_pandas(self.nodes.reset_index(names="node_no"))
-        spark.createDataFrame(numbered).coalesce(1).write.parquet(f"{path}/nodes")
-        return {"name": self.name, "width": self.width}
+        for no, grove in enumerate(self.groves):
+            grove.write().session(spark).save(f"{path}/grove-{no}")
+        return {"name": self.name, "groves": len(self.groves)}
 
     @classmethod
-    def from_state(cls, spark: SparkSession, path: str, state: dict) -> "TreeScorer":
-        nodes = spark.read.parquet(f"{path}/nodes").toArrow().sort_by("node_no")
-        return cls(**state, nodes=nodes.drop_columns("node_no").to_pandas())
+    def from_state(cls, spark: SparkSession, path: str, state: dict) -> "ForestScorer":
+        return cls(state["name"], [_load(spark, f"{path}/grove-{no}") for no in range(state["groves"])])
+
 
+def _mean_over_trees(groves: Sequence[tuple[Column, int]]) -> Column:
+    if len(groves) == 1:
+        return groves[0][0]
+    return add_up([mean * trees for mean, trees in groves]) / sum(trees for _, trees in groves)
 
-def _grown_nodes(spark: SparkSession, model: RandomForestClassificationModel) -> pd.DataFrame:
-    """A fitted model's nodes. Python reaches them only through the table that the model saves."""
+
+def _without_small_splits(
+    spark: SparkSession, grown: RandomForestClassificationModel, min_splits: Sequence[int]
+) -> dict[int, RandomForestClassificationModel]:
+    """For each limit, the grove in which every node with fewer rows is a leaf.
+
+    Spark ML has no such setting. But trees grow from the top down, so it is enough to unlink those
+    nodes' children in the table that the model saves.
+    """
+    cut = {}
     with scratch_folder(spark, "trees") as folder:
-        model.write().session(spark).save(folder)
-        saved = spark.read.parquet(f"{folder}/data").selectExpr("treeID AS tree", "nodeData.*")
-        table = saved.selectExpr(
-            "tree",
-            "id",
-            "leftChild AS left",
-            "rightChild AS right",
-            "rawCount AS rows",
-            "split.featureIndex AS slot",
-            "get(split.leftCategoriesOrThreshold, 0) AS threshold",
-            "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), .5) AS share",
-            "gain * (impurityStats[0] + impurityStats[1]) AS gain",
-        ).toArrow()
-    nodes = table.to_pandas().sort_values(["tree", "id"], ignore_index=True)
-    tree_start = nodes.index - nodes["id"]
-    return nodes.assign(
-        is_leaf=nodes["left"] < 0, left=nodes["left"] + tree_start, right=nodes["right"] + tree_start
-    )
-
-
-def _cut(nodes: pd.DataFrame, n_trees: int, max_depth: int, min_split: int) -> pd.DataFrame:
-    """Keep the first trees, and make a leaf of every node that is too deep or has too few rows."""
-    children = nodes[["left", "right"]].to_numpy()
-    may_split = (~nodes["is_leaf"] & (nodes["rows"] >= min_split)).to_numpy()
-    levels = [np.flatnonzero((nodes["id"] == 0) & (nodes["tree"] < n_trees))]
-    for _ in range(max_depth):
-        levels.append(children[levels[-1][may_split[levels[-1]]]].ravel())
-
-    order = np.concatenate(levels)
-    kept = nodes.iloc[order].reset_index(drop=True)
-    depth = np.repeat(np.arange(len(levels)), list(map(len, levels)))
-    splits = may_split[order] & (depth < max_depth)
-    return kept[["tree", "share"]].assign(
-        depth=depth,
-        slot=kept["slot"].where(splits, 0).astype("int64"),
-        threshold=kept["threshold"].where(splits, np.inf),
-        low=np.where(splits, len(levels[0]) + 2 * (splits.cumsum() - 1), kept.index),
-        gain=kept["gain"].where(splits, 0.0),
-    )
+        grown.write().session(spark).save(f"{folder}/grown")
+        nodes, node = spark.read.parquet(f"{folder}/grown/data"), F.col("nodeData")
+        leaf = node.withField("leftChild", F.lit(-1)).withField("rightChild", F.lit(-1))
+        for min_split in min_splits:
+            unlinked = F.when(node["rawCount"] < min_split, leaf).otherwise(node)
+            nodes.withColumn("nodeData", unlinked).write.parquet(f"{folder}/{min_split}/data")
+            for unchanged in ("metadata", "treesMetadata"):
+                copy_folder(spark, f"{folder}/grown/{unchanged}", f"{folder}/{min_split}/{unchanged}")
+            cut[min_split] = _load(spark, f"{folder}/{min_split}")
+    return cut
+
+
+def _load(spark: SparkSession, path: str) -> RandomForestClassificationModel:
+    return RandomForestClassificationModel.read().session(spark).load(path)

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -13,6 +13,11 @@ def select_present(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(*(name for name in columns if name in rows.columns))
 
 
+def quoted(name: str) -> Column:
+    """The column of exactly this name, even if the name holds dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def unused_name(rows: DataFrame, purpose: str) -> str:
     """A name for a working column that clashes with none of the table's own."""
     taken, name = {column.lower() for column in rows.columns}, f"_{purpose}"

@@ -78,10 +78,12 @@ def target_encode(rows: DataFrame, rates: Lookup) -> DataFrame:
 def target_encode_out_of_fold(
     rows: DataFrame, keys: Sequence[str], label: str, folds: int, fold: str = "fold_no"
 ) -> DataFrame:
-    """Like ``target_encode`` for the training rows themselves, using only the other folds' labels.
+    """Like ``target_encode`` for the training rows themselves, using only the other folds' labels."""
+    return target_encode_by_fold(rows, learn_fold_rates(rows, keys, label, folds, fold), F.col(fold))
 
-    One aggregate holds each group's totals and its share in every fold; a row subtracts its own.
-    """
+
+def learn_fold_rates(rows: DataFrame, keys: Sequence[str], label: str, folds: int, fold: str) -> Lookup:
+    """Each group's rows and positive labels, in total and in every fold, from one aggregate."""
     labels_by_fold = [F.when(F.col(fold) == no, F.col(label)) for no in range(1, folds + 1)]
     groups = (
         rows.dropna(subset=list(keys))
@@ -93,10 +95,14 @@ def target_encode_out_of_fold(
             F.array(*(F.count_if(labels == 1) for labels in labels_by_fold)).alias("_fold_ones"),
         )
     )
-    other_rows = F.col("_rows") - F.element_at("_fold_rows", F.col(fold))
-    other_ones = F.col("_ones") - F.element_at("_fold_ones", F.col(fold))
-    attached = Lookup.of(groups, keys, row_weight=1 + folds // 3).attach(rows)
-    encoded = attached.withColumns(_rate_columns(other_rows, other_ones))
+    return Lookup.of(groups, keys, row_weight=1 + folds // 3)
+
+
+def target_encode_by_fold(rows: DataFrame, rates: Lookup, fold: Column) -> DataFrame:
+    """Add ``group_rows`` and ``group_rate`` without the row's own fold; a null fold leaves out nothing."""
+    other_rows = F.col("_rows") - F.coalesce(F.element_at("_fold_rows", fold), F.lit(0))
+    other_ones = F.col("_ones") - F.coalesce(F.element_at("_fold_ones", fold), F.lit(0))
+    encoded = rates.attach(rows).withColumns(_rate_columns(other_rows, other_ones))
     return encoded.drop("_rows", "_ones", "_fold_rows", "_fold_ones")
 
 

@@ -49,8 +49,13 @@ def fill_from_groups(rows: DataFrame, column: str, tiers: Mapping[str, Sequence[
     """Fill nulls with the median of the row's group, trying one tier of group keys after another.
 
     The added column ``filled_from`` holds ``given``, the name of the tier used, or ``none``. Medians
-    come from given values only, and a null key matches no group. All tiers are learned in one scan.
+    come from given values only, and a null key matches no group.
     """
+    return fill_from_medians(rows, column, tiers, learn_group_medians(rows, column, tiers))
+
+
+def learn_group_medians(rows: DataFrame, column: str, tiers: Mapping[str, Sequence[str]]) -> Lookup:
+    """The column's median in every group of every tier, from one scan."""
     keys = list(dict.fromkeys(key for tier in tiers.values() for key in tier))
     memberships = [
         F.when(
@@ -67,8 +72,17 @@ def fill_from_groups(rows: DataFrame, column: str, tiers: Mapping[str, Sequence[
         .select(column, F.inline(F.array(*memberships)))
         .where(F.col("_tier").isNotNull())
     )
-    medians = Lookup.of(quantiles(members, ["_tier", *keys], column, MEDIAN), ["_tier", *keys])
+    return Lookup.of(quantiles(members, ["_tier", *keys], column, MEDIAN), ["_tier", *keys])
 
+
+def fill_from_medians(
+    rows: DataFrame,
+    column: str,
+    tiers: Mapping[str, Sequence[str]],
+    medians: Lookup,
+    origin: str = "filled_from",
+) -> DataFrame:
+    """Fill nulls from ``learn_group_medians``, and note in ``origin`` where each value comes from."""
     source = F.when(F.col(column).isNotNull(), "given")
     fallbacks = [f"_median_{name}" for name in tiers]
     for (name, tier), fallback in zip(tiers.items(), fallbacks):
@@ -77,5 +91,5 @@ def fill_from_groups(rows: DataFrame, column: str, tiers: Mapping[str, Sequence[
         rows = Lookup(table, tier, medians.size).attach(rows)
         source = source.when(F.col(fallback).isNotNull(), name)
     return rows.withColumns(
-        {column: F.coalesce(column, *fallbacks), "filled_from": source.otherwise("none")}
+        {column: F.coalesce(column, *fallbacks), origin: source.otherwise("none")}
     ).drop(*fallbacks)

@@ -10,8 +10,9 @@ from plimsoll.operators import encode
 from plimsoll.operators.columns import align_columns, matrix_cells, tagged_union
 from plimsoll.operators.splits import stratified_folds
 from plimsoll.schema import FAMILY_KEY, ID, LABEL, RAW_NUMBERS
+from plimsoll.session import case_sensitive
 from plimsoll.sources.tables import read_table, write_table
-from plimsoll.storage import fresh_folder
+from plimsoll.storage import output_folder
 
 _FAMILY_COLUMNS = ("group_rows AS family_rows", "group_rate AS family_survival")
 
@@ -45,11 +46,21 @@ def design_matrix(passengers: DataFrame, texts: tuple[str, ...], drop_first: boo
     return encode.with_dummies(passengers.select(ID, *RAW_NUMBERS, *texts), levels)
 
 
-def dummies_drop_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells of the basic design matrix: five numbers, and dummies of sex and port."""
-    passengers = read_table(spark, data_dir, "passengers")
-    matrix = design_matrix(passengers, ("sex", "embarked"), drop_first=True)
-    return matrix_cells(matrix, ID).drop("column_no")
+def dummies_drop_first(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The cells of the basic design matrix: five numbers, and dummies of sex and port.
+
+    The matrix is also written as a wide table. Its names may differ in nothing but case, as do
+    ``sex_Male`` and ``sex_male``, so Spark has to read it in a ``case_sensitive`` session.
+    """
+    texts, folder = ("sex", "embarked"), output_folder(spark, "design-matrix", output_dir)
+    levels = encode.learn_levels(read_table(spark, data_dir, "passengers"), texts, drop_first=True)
+
+    def matrix(session: SparkSession) -> DataFrame:
+        passengers = read_table(session, data_dir, "passengers")
+        return encode.with_dummies(passengers.select(ID, *RAW_NUMBERS, *texts), levels)
+
+    write_table(matrix(case_sensitive(spark)), f"{folder}/design_matrix")
+    return matrix_cells(matrix(spark), ID).drop("column_no")
 
 
 def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +74,11 @@ def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.withColumn("was_added", pick(F.col("column_no"), added))
 
 
-def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def assemble_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The new passengers' non-zero model inputs. The list of all input names is written too."""
     recipe, encoder = SURVIVAL.preprocess(read_table(spark, data_dir, "passengers")).stages
-    write_table(encoder.name_table(spark), fresh_folder(spark, "input-names"))
+    folder = output_folder(spark, "input-names", output_dir)
+    write_table(encoder.name_table(spark), f"{folder}/input_names")
     features = recipe.transform(read_table(spark, data_dir, "new_passengers"))
     entries = encoder.entries(features, keep=[ID]).where(F.col("input_value") != 0)
     name = pick(F.col("slot_no") + 1, encoder.input_names).alias("input_name")

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from plimsoll.functions.confusion import METRICS, matthews_correlation, predicted_label
 from plimsoll.operators import curves, metrics, selection
-from plimsoll.operators.lookup import Lookup
 from plimsoll.schema import ID, LABEL, PREDICTION, PROBABILITY
 from plimsoll.sources.tables import read_table
 
@@ -70,7 +69,7 @@ def metrics_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     cohort = ["sex", "pclass"]
     known = read_table(spark, data_dir, "passengers").select(ID, LABEL, *cohort).dropna()
     log = read_table(spark, data_dir, "score_log").select(ID, *_MODEL, _SCORE)
-    labelled = Lookup.of(known, [ID]).attach(log, how="inner")
+    labelled = log.join(known, ID)
     wanted = {name: METRICS[name] for name in ("accuracy", "positive_recall")}
     judged = metrics.evaluate(labelled, [*_MODEL, *cohort], LABEL, _SCORE, wanted)
     return judged.select(*_MODEL, *cohort, "n", "positives", *wanted, "roc_auc")

@@ -1,11 +1,14 @@
 """Deriving, filling, binning and scaling features."""
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plimsoll.functions import passenger
 from plimsoll.functions.binning import open_bin_number
-from plimsoll.models.recipe import FeatureRecipe, derive_features, with_title
+from plimsoll.models.persistence import load_model, save_model
+from plimsoll.models.recipe import FeatureRecipe, ShortRecipe, derive_features, with_title
+from plimsoll.models.stages import TierImputer
 from plimsoll.operators import impute, scale
 from plimsoll.operators.bands import equal_width_bands, learn_quantile_edges
 from plimsoll.operators.columns import tagged_union
@@ -13,7 +16,10 @@ from plimsoll.operators.outliers import remove_outliers
 from plimsoll.schema import FEATURES, ID, RAW_NUMBERS
 from plimsoll.session import map_concurrently, small_frame
 from plimsoll.sources.tables import read_table
-from plimsoll.storage import fresh_folder
+from plimsoll.storage import output_folder, releasing_checkpoints
+
+AGE_TIERS = {"title_class": ["title", "pclass"], "title": ["title"]}
+FARE_TIERS = {"class_port": ["pclass", "embarked"], "class": ["pclass"]}
 
 _BOTH_TABLES = ("passengers", "new_passengers")
 
@@ -23,10 +29,11 @@ def preprocess_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return derive_features(read_table(spark, data_dir, "passengers")).select(ID, *FEATURES)
 
 
-def features_for_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def features_for_new_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The new passengers' features, from training statistics that are saved for later batches."""
     recipe = FeatureRecipe().fit(read_table(spark, data_dir, "passengers"))
-    recipe.save(fresh_folder(spark, "recipe"))
+    folder = output_folder(spark, "recipe", output_dir)
+    save_model(PipelineModel([recipe]), f"{folder}/recipe")
     return recipe.transform(read_table(spark, data_dir, "new_passengers")).select(ID, *FEATURES)
 
 
@@ -63,15 +70,23 @@ def impute_age_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_age_tiered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ages filled by title and class, or else by title alone."""
     titled = with_title(read_table(spark, data_dir, "passengers"))
-    tiers = {"title_class": ["title", "pclass"], "title": ["title"]}
-    return impute.fill_from_groups(titled, "age", tiers).select(ID, "age", "filled_from")
+    return impute.fill_from_groups(titled, "age", AGE_TIERS).select(ID, "age", "filled_from")
 
 
 def impute_fare_tiered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fares filled by class and port, or else by class alone."""
     passengers = read_table(spark, data_dir, "passengers")
-    tiers = {"class_port": ["pclass", "embarked"], "class": ["pclass"]}
-    return impute.fill_from_groups(passengers, "fare", tiers).select(ID, "fare", "filled_from")
+    return impute.fill_from_groups(passengers, "fare", FARE_TIERS).select(ID, "fare", "filled_from")
+
+
+def impute_fitted_tiers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The new passengers' ages and fares, filled from saved tiers of training medians."""
+    stages = [ShortRecipe(), TierImputer("age", AGE_TIERS), TierImputer("fare", FARE_TIERS)]
+    path = output_folder(spark, "tiers", output_dir) + "/medians"
+    with releasing_checkpoints():
+        save_model(Pipeline(stages=stages).fit(read_table(spark, data_dir, "passengers")), path)
+    filled = load_model(spark, path).transform(read_table(spark, data_dir, "new_passengers"))
+    return filled.select(ID, "age", "age_filled_from", "fare", "fare_filled_from")
 
 
 def impute_fitted_median(spark: SparkSession, data_dir: str) -> DataFrame:

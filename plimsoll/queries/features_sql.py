@@ -79,6 +79,24 @@ SELECT
 FROM passengers LEFT JOIN narrow USING (pclass, embarked) LEFT JOIN broad USING (pclass)
 """
 
+IMPUTE_FITTED_TIERS = f"""
+WITH {TITLED}
+SELECT
+    passenger_id,
+    coalesce(age, by_title_class, by_title) AS age,
+    CASE WHEN given.age IS NOT NULL THEN 'given' WHEN by_title_class IS NOT NULL THEN 'title_class'
+         WHEN by_title IS NOT NULL THEN 'title' ELSE 'none' END AS age_filled_from,
+    coalesce(fare, by_class_port, by_class) AS fare,
+    CASE WHEN given.fare IS NOT NULL THEN 'given' WHEN by_class_port IS NOT NULL THEN 'class_port'
+         WHEN by_class IS NOT NULL THEN 'class' ELSE 'none' END AS fare_filled_from
+FROM (SELECT *, {TITLE} AS title FROM new_passengers) AS given
+LEFT JOIN (SELECT title, pclass, median(age) AS by_title_class FROM titled GROUP BY ALL) USING (title, pclass)
+LEFT JOIN (SELECT title, median(age) AS by_title FROM titled GROUP BY ALL) USING (title)
+LEFT JOIN (SELECT pclass, embarked, median(fare) AS by_class_port FROM titled GROUP BY ALL)
+    USING (pclass, embarked)
+LEFT JOIN (SELECT pclass, median(fare) AS by_class FROM titled GROUP BY ALL) USING (pclass)
+"""
+
 IMPUTE_FITTED_MEDIAN = f"""
 SELECT passenger_id, {_for_each_number("coalesce({x}, (SELECT median({x}) FROM passengers))")}
 FROM new_passengers

@@ -8,22 +8,23 @@ from plimsoll.schema import PASSENGER_COLUMNS
 from plimsoll.sources.csv_files import read_passengers_csv, write_csv
 from plimsoll.sources.manifests import OK, infer_column_types
 from plimsoll.sources.tables import read_spread, read_table
-from plimsoll.storage import fresh_folder
+from plimsoll.storage import output_folder
 
 
-def ingest_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_manifests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every delivered line's status, with its typed values if it was accepted."""
-    written = ingest(read_spread(spark, data_dir, "manifest_lines"), fresh_folder(spark, "ingest"))
+    lines = read_spread(spark, data_dir, "manifest_lines")
+    written = ingest(lines, output_folder(spark, "ingest", output_dir))
     accepted = written.records.select("line_id", F.lit(OK).alias("status"), *PASSENGER_COLUMNS)
     rejected = written.quarantine.select("line_id", "status")
     return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
-def merge_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_manifests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The training table after the delivered additions and corrections."""
     passengers = read_table(spark, data_dir, "passengers")
     lines = read_spread(spark, data_dir, "manifest_lines")
-    return merge(passengers, lines, fresh_folder(spark, "merge"))
+    return merge(passengers, lines, output_folder(spark, "merge", output_dir))
 
 
 def manifest_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +32,8 @@ def manifest_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_column_types(read_spread(spark, data_dir, "manifest_lines"))
 
 
-def export_passengers_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_passengers_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the passengers as CSV files and read them back."""
-    path = fresh_folder(spark, "export")
+    path = output_folder(spark, "export", output_dir) + "/passengers"
     write_csv(read_spread(spark, data_dir, "passengers"), path)
     return read_passengers_csv(spark, path)

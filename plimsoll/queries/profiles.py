@@ -11,7 +11,7 @@ from plimsoll.operators.outliers import box_plot
 from plimsoll.plans.exploration import missing_values
 from plimsoll.schema import FAMILY_KEY, LABEL, PASSENGER_COLUMNS, PLAIN_NUMBERS
 from plimsoll.sources.tables import read_table, write_table
-from plimsoll.storage import fresh_folder
+from plimsoll.storage import output_folder
 
 DERIVED_CATEGORIES = (
     "title",
@@ -60,11 +60,12 @@ def age_density_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.density_curves(read_table(spark, data_dir, "passengers"), [LABEL], "age")
 
 
-def fare_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def fare_box_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Box plot statistics of the fare per outcome. The outlying fares are written as a table."""
     fares = read_table(spark, data_dir, "passengers").select(LABEL, "fare")
     boxes = box_plot(fares, [LABEL], "fare")
-    write_table(boxes.outliers, fresh_folder(spark, "fare-outliers"))
+    folder = output_folder(spark, "fare-outliers", output_dir)
+    write_table(boxes.outliers, f"{folder}/fare_outliers")
     return boxes.statistics
 
 

@@ -26,7 +26,8 @@ SORT_ROWS = Setting("spark.plimsoll.sortRows", 250_000)
 CELL_POINTS = Setting("spark.plimsoll.cellPoints", 2_000)
 
 # The most indicator columns, model inputs or model terms. A model holds a value for each of them.
-MAX_INPUTS = Setting("spark.plimsoll.maxInputs", 10_000)
+MAX_INPUTS = Setting("spark.plimsoll.maxInputs", 250_000)
 
 # How many independent Spark jobs, such as the fits of different folds, are submitted at a time.
+# It is also the most fits that run at once in the whole application.
 CONCURRENT_JOBS = Setting("spark.plimsoll.concurrentJobs", 8)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plimsoll.schema import ID, LABEL, PASSENGER_COLUMNS, PASSENGER_TYPES
-from plimsoll.sources.csv_files import NULL_WORDS
+from plimsoll.sources.csv_files import NULL_WORDS, NUMBER, WHOLE_NUMBER, narrowest_type
 
 OK = "ok"
 LINE_COLUMNS = ("line_id", "file_name", "line_no", "line_text")
@@ -17,8 +17,6 @@ LINE_COLUMNS = ("line_id", "file_name", "line_no", "line_text")
 # repetition keeps matching linear and off the stack, however long the line.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(PASSENGER_COLUMNS) - 1}}}\z"
-_WHOLE_NUMBER = r"\A *+[+-]?[0-9]++ *+\z"
-_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -68,16 +66,13 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     Malformed lines are left out. A missing value turns an ``integer`` column into ``float``.
     """
     fields = _with_fields(lines).select("file_name", F.posexplode_outer("fields").alias("pos", "field"))
-    is_integer = F.expr(f"{_value_sql('field', 'bigint')} IS NOT NULL")
-    is_float = F.col("field").isNull() | F.col("field").rlike(_NUMBER)
-    inferred = F.when(F.every(is_integer), "integer").when(F.every(is_float), "float")
     return (
         fields.where(F.col("pos").isNotNull())
         .groupBy("file_name", "pos")
         .agg(
             F.count("*").alias("n_rows"),
             F.count_if(F.col("field").isNull()).alias("n_missing"),
-            inferred.otherwise("text").alias("inferred_type"),
+            narrowest_type(F.col("field")).alias("inferred_type"),
         )
         .select(
             "file_name",
@@ -113,5 +108,5 @@ def _value_sql(field: str, kind: str) -> str:
         return field
     number = f"try_cast(trim({field}) AS {kind})"
     if kind == "double":
-        return f"if({field} RLIKE r'{_NUMBER}' AND abs({number}) < double('inf'), {number}, NULL)"
-    return f"if({field} RLIKE r'{_WHOLE_NUMBER}', {number}, NULL)"
+        return f"if({field} RLIKE r'{NUMBER}' AND abs({number}) < double('inf'), {number}, NULL)"
+    return f"if({field} RLIKE r'{WHOLE_NUMBER}', {number}, NULL)"

@@ -1,7 +1,8 @@
 """Each learner is checked against its defining equations or by held-out accuracy."""
 
 import math
-from dataclasses import replace
+import time
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -11,22 +12,24 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from plimsoll.models.adaboost import AdaBoost
-from plimsoll.models.base import TrainingSet, fit_learners
+from plimsoll.models.base import Learner, TrainingSet, families_of, fit_learners
 from plimsoll.models.booster import Booster
 from plimsoll.models.ensemble import Ensemble
 from plimsoll.models.importance import permutation_importances, split_importances
-from plimsoll.models.inputs import INPUTS
+from plimsoll.models.inputs import INPUTS, InputEncoder
 from plimsoll.models.linear import Logistic
 from plimsoll.models.persistence import ModelError, load_model, save_model
 from plimsoll.models.recipe import derive_features
 from plimsoll.models.task import SURVIVAL
 from plimsoll.models.terms import TermModel
 from plimsoll.models.trees import Forest, Tree
+from plimsoll.models.validation import candidate_probabilities
 from plimsoll.queries import classifiers
 from plimsoll.schema import ID, LABEL, PREDICTION, PROBABILITY, RAW_NUMBERS
-from plimsoll.session import small_frame
+from plimsoll.session import map_concurrently, small_frame
+from plimsoll.settings import CONCURRENT_JOBS, SORT_ROWS
 from plimsoll.sources.tables import read_table, table_path
-from tests.support import pairwise_auc
+from tests.support import limits, pairwise_auc
 
 LIGHT_ENSEMBLE = Ensemble(Forest(n_trees=20), Booster(rounds=8, rate=0.2))
 
@@ -52,7 +55,7 @@ def probabilities(scorer, training) -> np.ndarray:
 
 
 def tiny_training_set(spark, *rows):
-    return TrainingSet.of(small_frame(spark, rows, f"y int, {INPUTS} array<double>"), "y")
+    return TrainingSet.of(small_frame(spark, rows, f"y int, {INPUTS} array<double>"), "y", width=1)
 
 
 def test_a_leaf_holds_the_mean_label_of_its_train_rows(spark, small_dir):
@@ -76,15 +79,67 @@ def test_an_uncut_forest_scores_as_spark_ml_does(prepared):
     assert scorer.importances()["forest"] == pytest.approx(stock.featureImportances.toArray())
 
 
-def test_trees_cut_from_a_deep_one_obey_their_settings(prepared):
+def test_a_node_with_too_few_rows_is_not_split(prepared):
     training, size = prepared.training, sum(prepared.training.counts)
-    shallow, deep = Tree(max_depth=3), Tree(max_depth=None)
+    deep = Tree(max_depth=None)
     unsplit, split_once = (replace(deep, min_split=rows) for rows in (size + 1, size))
-    scorers = fit_learners([shallow, deep, unsplit, split_once], training)
-    cut, alone = (probabilities(each, training) for each in (scorers[0], shallow.fit(training)))
-    assert ((cut > 0.5) == (alone > 0.5)).all()
-    assert scorers[1].nodes["depth"].max() > 7
-    assert [len(scorer.nodes) for scorer in scorers[2:]] == [1, 3]
+    trees = [scorer.groves[0].trees[0] for scorer in fit_learners([deep, unsplit, split_once], training)]
+    assert trees[0].depth > 7
+    assert [tree.numNodes for tree in trees[1:]] == [1, 3]
+
+
+def test_a_refit_is_the_very_model_that_the_search_scored(passengers, prepared):
+    candidates = [
+        Forest(n_trees=25, max_depth=12, min_split=5, min_leaf=1),
+        Forest(n_trees=20, max_depth=12, min_split=2, min_leaf=1),
+        Ensemble(Forest(n_trees=5, max_depth=3), Booster(rounds=2)),
+        Booster(rounds=4),
+    ]
+    encoded = prepared.preprocessing.transform(passengers)
+    searched = candidate_probabilities(candidates, prepared.training, encoded, [ID]).collect()
+    assert len(families_of(candidates)) == 5
+    for no, candidate in enumerate(candidates, start=1):
+        refitted = candidate.fit(prepared.training).score(encoded, "p").select(ID, "p")
+        assert dict(refitted.collect()) == {key: p for key, own, p in searched if own == no}
+
+
+def test_nested_pools_share_one_limit_on_running_fits(spark, prepared):
+    running, most = [], []
+
+    @dataclass(frozen=True)
+    class Slow(Learner):
+        no: int
+
+        @classmethod
+        def fit_family(cls, learners, training):
+            running.append(None)
+            time.sleep(0.2)
+            most.append(len(running))
+            return [running.pop()]
+
+    with limits(spark, {CONCURRENT_JOBS: 3}):
+        learners = [Slow(no) for no in range(3)]
+        map_concurrently(spark, lambda _: fit_learners(learners, prepared.training), range(3))
+    assert len(most) == 9 and max(most) == 3
+
+
+def test_results_do_not_depend_on_the_cluster_settings(spark, small_dir, passengers):
+    def results(partitions: int) -> list:
+        with limits(spark, {CONCURRENT_JOBS: partitions, SORT_ROWS: 20_000 // partitions}):
+            model = SURVIVAL.fit(passengers.repartition(partitions), Forest(n_trees=5, min_split=2))
+            scored = model.transform(passengers).select(ID, PROBABILITY)
+            importances = classifiers.permutation_importance(spark, small_dir)
+            return [sorted(rows.collect()) for rows in (scored, importances)]
+
+    assert results(1) == results(5)
+
+
+def test_very_many_levels_are_encoded_and_stored_sparsely(spark):
+    rows = spark.range(20_000).selectExpr("id", "int(id % 2) AS y", "string(id) AS title")
+    encoder = InputEncoder(["title"], ["id"]).fit(rows)
+    training = TrainingSet.of(encoder.transform(rows.where("id = 9999")), "y", len(encoder.input_names))
+    stored = training.rows.first().features
+    assert stored.size == 20_001 and dict(zip(stored.indices, stored.values)) == {19_999: 1, 20_000: 9999}
 
 
 def test_logistic_regression_finds_the_optimum(spark, awkward_dir):

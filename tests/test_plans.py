@@ -8,7 +8,7 @@ from plimsoll.models.adaboost import Stump, StumpScorer
 from plimsoll.models.recipe import derive_features
 from plimsoll.models.task import SURVIVAL
 from plimsoll.models.terms import TermModel
-from plimsoll.queries import encoding, evaluation, features, profiles, sampling
+from plimsoll.queries import classifiers, encoding, evaluation, features, profiles, sampling
 from plimsoll.schema import ID, PROBABILITY
 from plimsoll.sources.manifests import accepted_records, parse_lines
 from plimsoll.sources.tables import read_table, table_path
@@ -79,3 +79,8 @@ def test_per_row_code_is_short_enough_to_be_compiled(spark, small_dir, passenger
             assert 0 < max(map(int, sizes)) < LONGEST_COMPILED_METHOD
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+@pytest.mark.parametrize("query", [classifiers.decision_tree, classifiers.random_forest])
+def test_trees_score_in_the_jvm(spark, small_dir, explain, query):
+    assert not re.search("Python|Arrow", explain(query(spark, small_dir)))

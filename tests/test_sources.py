@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from plimsoll.plans.ingestion import ingest, merge
 from plimsoll.schema import DELIVERED_HEADER, ID, MANIFEST_LINE_SCHEMA, PASSENGER_COLUMNS
 from plimsoll.session import small_frame
-from plimsoll.sources.csv_files import NULL_WORDS, read_passengers_csv, write_csv
+from plimsoll.sources.csv_files import load_passengers_csv, read_passengers_csv, write_csv
 from plimsoll.sources.keyed_table import KeyedTable
 from plimsoll.sources.manifests import parse_lines
 from plimsoll.sources.tables import read_table
@@ -50,8 +50,22 @@ def test_delivered_csv_with_windows_line_ends_and_null_words(spark, tmp_path):
     record = '2,0,3,"Arden, Mrs. ""E""",female,NA,1,"",7,8,NA,S'
     path.write_bytes(f"{HEADER}\r\n{record}\r\n".encode("utf-8-sig"))
     row = read_passengers_csv(spark, str(path)).first()
-    assert tuple(row) == (2, 0, 3, 'Arden, Mrs. "E"', "female", None, 1, None, "7", 8, "NA", "S")
-    assert read_passengers_csv(spark, str(path), null_words=NULL_WORDS).first().cabin is None
+    assert tuple(row) == (2, 0, 3, 'Arden, Mrs. "E"', "female", None, 1, None, "7", 8, None, "S")
+    strict = read_passengers_csv(spark, str(path), null_words=())
+    write_csv(strict, str(tmp_path / "export"))
+    assert read_passengers_csv(spark, str(tmp_path / "export")).first().cabin == "NA"
+
+
+@pytest.mark.parametrize("name", ["Al", "A\nl"])
+def test_one_large_file_is_shared_among_tasks(spark, tmp_path, name):
+    path = tmp_path / "train.csv"
+    # Made-up records.
+    records = (f'{no},0,3,"{name}, ""{"x" * 200}""",male,1,0,0,7,8,,S' for no in range(50_000))
+    path.write_text("\n".join([HEADER, *records]))
+    assert (read_passengers_csv(spark, str(path)).rdd.getNumPartitions() > 1) == ("\n" not in name)
+    loaded = load_passengers_csv(spark, str(path))
+    assert loaded.rdd.getNumPartitions() > 1
+    assert loaded.groupBy("full_name").count().collect() == [(f'{name}, "{"x" * 200}"', 50_000)]
 
 
 def test_unreadable_csv_is_an_error(spark, tmp_path):
@@ -122,4 +136,4 @@ def test_keyed_table_survives_repeated_and_interrupted_writes(spark, tmp_path):
     table.upsert(rows(c=4), 3)
     assert (tmp_path / "snapshot-0000000002").is_dir()
     assert sorted(map(tuple, table.read().collect())) == [("a", None), ("b", 2), ("c", 4)]
-    assert dict(table.read(before=2, only=rows(a=0)).collect()) == {"a": 1}
+    assert dict(table.read(before=2).collect()) == {"a": 1, "b": 2, "c": 2}
