@@ -15,7 +15,7 @@ from plimsoll.llm.queries import PACKING_VOCABULARY
 from plimsoll.llm.secret_scan import redact_secrets
 from plimsoll.llm.tokens import tokenizer_file
 from plimsoll.sources.tables import read_spread, write_table
-from plimsoll.storage import fresh_folder, scratch_folder
+from plimsoll.storage import output_folder, releasing_checkpoints, scratch_folder
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +56,8 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``.
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents``, and write the result to ``output_dir/pieces``.
 
     Each result is written to the shared folder and read back for the next stage, so a lost executor
     costs a part of one stage. These tables are removed once the last stage has stored its own.
@@ -66,5 +66,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_spread(spark, sf_dir, "documents")
     with scratch_folder(spark, "corpus") as folder:
         for name, stage in cleaning:
-            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
-        return write_table(pack(spark, docs, sf_dir), fresh_folder(spark, "sequences"))
+            with releasing_checkpoints():
+                docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        with releasing_checkpoints():
+            pieces = pack(spark, docs, sf_dir)
+            return write_table(pieces, output_folder(spark, "sequences", output_dir) + "/pieces")
