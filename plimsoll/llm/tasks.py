@@ -26,6 +26,11 @@ from plimsoll.storage import fresh_folder, qualified, write_bytes
 # The columns of a result, in the order of its schema.
 Columns = Sequence[pa.Array | np.ndarray | list]
 
+# Both the JVM and the worker hold a batch twice while they pass it, so Spark's default of 64 MB costs
+# small executors dearly. This size applies unless the session names its own.
+BATCH_BYTES = 16 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # The bytes of text that a task works on at a time. Its arrays are a few dozen times as large.
 SLICE_BYTES = 4 << 20
 
@@ -122,7 +127,10 @@ def file_system_of(path: str) -> tuple[fs.FileSystem, str]:
 
 
 def _prepare(rows: DataFrame, schema: str) -> tuple[StructType, pa.Schema]:
-    ship_package(rows.sparkSession)
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     spark_schema = StructType.fromDDL(schema)
     return spark_schema, to_arrow_schema(spark_schema)
 
