@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from plimsoll.functions.arrays import to_matrix
 from plimsoll.llm.components import linked_groups, smallest_reachable
 from plimsoll.llm.tasks import Columns, map_groups
+from plimsoll.operators.lookup import Lookup
 from plimsoll.storage import checkpoint
 
 # Rounding must never keep a vector from a cell, so the distance bounds are widened by this much.
@@ -73,14 +74,11 @@ def embedding_groups(
     )
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = linked_groups(points, found.selectExpr("node AS a", "root AS b"))
-    verdicts = (
-        points.join(degrees.join(groups, "node"), "node", "left")
-        .selectExpr(
-            "label",
-            "vector",
-            "coalesce(links, 0) + copies - 1 AS n_links",
-            "coalesce(component_id, id) AS component_id",
-        )
+    verdicts = points.join(degrees.join(groups, "node"), "node", "left").selectExpr(
+        "label",
+        "vector",
+        "coalesce(links, 0) + copies - 1 AS n_links",
+        "coalesce(component_id, id) AS component_id",
     )
     compared = rows.where(usable).join(verdicts, ["label", "vector"]).drop("label", "vector")
     alone = rows.where(~usable).selectExpr("id", "0L AS n_links", "id AS component_id")
@@ -98,7 +96,7 @@ def _place_in_cells(points: DataFrame, radius: float, cell_size: int, max_pivots
     spaces = points.groupBy("label", "width").agg(
         F.min("node").alias("space"), F.ceil(F.count("*") / cell_size).alias("chunks")
     )
-    points = points.join(checkpoint(spaces), ["label", "width"]).withColumn("draw", F.xxhash64("vector"))
+    points = Lookup.of(spaces, ["label", "width"]).attach(points).withColumn("draw", F.xxhash64("vector"))
 
     one_in = F.ceil(F.col("chunks") / max_pivots) * cell_size
     pivots = (
@@ -147,7 +145,7 @@ def _tiles(placed: DataFrame, block_size: int) -> DataFrame:
         F.ceil(F.count_if("home") / block_size).alias("homes"),
         F.ceil(F.count_if(~F.col("home")) / block_size).alias("visitors"),
     )
-    blocked = placed.join(checkpoint(sizes.where("homes > 0")), "cell").selectExpr(
+    blocked = Lookup.of(sizes.where("homes > 0"), ["cell"]).attach(placed, "inner").selectExpr(
         "*",
         "if(home, 0, homes) + pmod(xxhash64(node), if(home, homes, visitors)) AS block",
         "explode(sequence(0L, if(home, homes + visitors, homes) - 1)) AS other",
