@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plimsoll.operators.lookup import Lookup
 from plimsoll.storage import checkpoint
 
 
@@ -32,7 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     labels = rounds.pop() if rounds else edges
     for parents in reversed(rounds):
-        merged = parents.join(labels.toDF("parent", "component"), "parent", "left")
+        merged = Lookup.of(labels.toDF("parent", "component"), ["parent"]).attach(parents)
         labels = merged.select("node", F.coalesce("component", "parent"))
     return labels.toDF("node", "component")
 
@@ -47,8 +48,7 @@ def linked_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     totals = members.groupBy("component").agg(
         F.min("id").alias("component_id"), F.sum("copies").alias("group_size")
     )
-    # Adaptive execution splits a skewed join only if the other side is not fresh from an aggregate.
-    return members.join(checkpoint(totals), "component").select("node", "component_id", "group_size")
+    return Lookup.of(totals, ["component"]).attach(members).select("node", "component_id", "group_size")
 
 
 def smallest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

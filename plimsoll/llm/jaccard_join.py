@@ -19,7 +19,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plimsoll.llm.components import linked_groups, smallest_reachable
@@ -75,16 +75,17 @@ class JaccardJoin:
 
         # Equal sets become one node, however many documents have them.
         sets = checkpoint(
-            filled.groupBy("digest", "size")
+            filled.groupBy("digest")
             .agg(
                 F.min("id").alias("id"),
                 F.count("*").alias("copies"),
-                F.first(F.struct("id", "text_hash")).alias("example"),
-                F.first("prefix").alias("prefix"),
+                F.min(F.struct("node", "id", "text_hash")).alias("example"),
             )
-            .withColumn("node", F.monotonically_increasing_id())
+            .withColumn("node", F.col("example.node"))
         )
-        prefixes = checkpoint(self._adapt_prefixes(self._shared_postings(sets)))
+        copied = Lookup.of(sets.where("copies > 1").selectExpr("digest", "node AS example"), ["digest"])
+        distinct = copied.attach(filled).where("example IS NULL OR example = node")
+        prefixes = checkpoint(self._adapt_prefixes(_shared_postings(distinct)))
         seats = checkpoint(self._meetings(prefixes))
         links = self._verify(seats, _texts_of(seats, sets, rows))
 
@@ -143,37 +144,31 @@ class JaccardJoin:
         return (shingles >> np.uint64(64 - self.counter_bits)).view(np.int64)
 
     def _signatures(self, rows: DataFrame, frequencies: np.ndarray) -> DataFrame:
-        """Per row, its set's ``digest`` and ``size``, and the longest ``prefix`` a partner may ask for."""
+        """Per row: its set's ``digest`` and ``size``, and the longest ``prefix`` a partner may ask for.
+
+        The first ``rare`` shingles of the prefix have counters that chance collisions alone explain.
+        """
         shared = rows.sparkSession.sparkContext.broadcast(frequencies)
+        usual = float(np.median(frequencies))
+        rare_limit = usual + 8 * math.sqrt(usual) + self.crowd
 
-        def prefix(shingles: np.ndarray) -> np.ndarray:
+        def prefix(shingles: np.ndarray) -> tuple[np.ndarray, int]:
             largest_partner = math.ceil(len(shingles) / self.threshold)
             length = self._slack(len(shingles)) + self._most_matches(largest_partner)
+            counters = shared.value[self._counter_of(shingles)]
             # The shingles arrive sorted by hash, so a stable sort breaks ties alike in all sets.
-            order = shared.value[self._counter_of(shingles)].argsort(kind="stable")
-            return shingles[order[:length]].view(np.int64)
+            first = counters.argsort(kind="stable")[:length]
+            return shingles[first].view(np.int64), np.count_nonzero(counters[first] <= rare_limit)
 
         def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for part in text_slices(batches):
                 sets = hashed_shingles(part["text"], self.width)
-                digests, prefixes = list(map(xxhash.xxh3_128_digest, sets)), list(map(prefix, sets))
+                digests, (prefixes, rare) = list(map(xxhash.xxh3_128_digest, sets)), zip(*map(prefix, sets))
                 listed = to_lists(np.concatenate(prefixes), offsets_of(list(map(len, prefixes))))
-                yield part["id"], part["text_hash"], digests, list(map(len, sets)), listed
-
-        return map_partitions(
-            rows, sign, "id long, text_hash long, digest binary, size long, prefix array<long>"
-        )
-
-    def _shared_postings(self, sets: DataFrame) -> DataFrame:
-        """The postings of shingles that several prefixes hold, with their list's length and leader.
+                yield part["id"], part["text_hash"], digests, list(map(len, sets)), listed, rare
 
-        The ``leader`` has the fewest rarer shingles, which makes it the likeliest original.
-        """
-        postings = sets.selectExpr("node", "size", "posexplode(prefix) AS (position, shingle)")
-        lengths = postings.groupBy("shingle").agg(F.count("*").alias("length")).where("length > 1")
-        shared = checkpoint(postings.join(checkpoint(lengths), "shingle"))
-        leaders = shared.groupBy("shingle").agg(F.min(F.struct("position", "node"))["node"].alias("leader"))
-        return shared.join(checkpoint(leaders), "shingle")
+        schema = "id long, text_hash long, digest binary, size long, prefix array<long>, rare int"
+        return map_partitions(rows, sign, schema).withColumn("node", F.monotonically_increasing_id())
 
     def _adapt_prefixes(self, postings: DataFrame) -> DataFrame:
         """Add each set's m as ``matches``, and as ``need`` how many must be on short lists."""
@@ -244,7 +239,8 @@ class JaccardJoin:
         copies that are all similar to their original thus takes linear time.
         """
         blocks = F.ceil(F.greatest(F.count("*") / self.block_size, F.sum("size") / _BLOCK_SHINGLES))
-        counted = seats.join(checkpoint(seats.groupBy("leader").agg(blocks.alias("blocks"))), "leader")
+        large = seats.groupBy("leader").agg(blocks.alias("blocks")).where("blocks > 1")
+        counted = Lookup.of(large, ["leader"]).attach(seats).fillna({"blocks": 1})
         seated = checkpoint(
             counted.join(texts, "node").withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
         )
@@ -262,11 +258,11 @@ class JaccardJoin:
         visitors = checkpoint(divided.where("node != leader").join(settled, ["leader", "node"], "anti"))
         if visitors.isEmpty():
             return within.selectExpr("node AS a", "root AS b")
-        parties = checkpoint(visitors.groupBy("leader").agg(blocks.alias("parties")))
-        guests = visitors.join(parties, "leader").withColumns(
+        parties = Lookup.of(visitors.groupBy("leader").agg(blocks.alias("parties")), ["leader"])
+        guests = parties.attach(visitors).withColumns(
             {"party": F.expr("pmod(xxhash64(node, 1), parties)"), "block": every_block}
         )
-        hosts = divided.join(parties, "leader").withColumn(
+        hosts = parties.attach(divided, "inner").withColumn(
             "party", F.expr("explode(sequence(0L, parties - 1))")
         )
         across = link(hosts.unionByName(guests), "leader", "block", "party")
@@ -285,8 +281,25 @@ class JaccardJoin:
         return np.full(linked.sum(), leader), nodes[linked], roots[linked]
 
 
+def _shared_postings(sets: DataFrame) -> DataFrame:
+    """The postings of shingles that several prefixes hold, with their list's ``length`` and ``leader``.
+
+    Most postings are of rare shingles and alone in their list. They are shuffled just once, to be
+    dropped; the lists that may be long go straight to an aggregate. The leader has the fewest rarer
+    shingles, which makes it the likeliest original.
+    """
+    postings = sets.selectExpr("node", "size", "rare", "posexplode(prefix) AS (position, shingle)")
+    rare, common = (postings.where(f"position {test} rare").drop("rare") for test in ("<", ">="))
+    repeated = rare.withColumn("length", F.count("*").over(Window.partitionBy("shingle"))).where("length > 1")
+    shared = checkpoint(common.unionByName(repeated.drop("length")))
+    lists = shared.groupBy("shingle").agg(
+        F.count("*").alias("length"), F.min(F.struct("position", "node"))["node"].alias("leader")
+    )
+    return shared.join(checkpoint(lists.where("length > 1")), "shingle")
+
+
 def _texts_of(seats: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFrame:
     """One ``text`` for each ``node`` that has a seat."""
-    wanted = sets.join(seats, "node", "semi").select("node", "example.*")
+    wanted = sets.join(seats, "node", "semi").select("example.*")
     found = Lookup.of(wanted, ["id", "text_hash"]).attach(rows, "inner")
     return found.select("node", "text").dropDuplicates(["node"])
