@@ -82,6 +82,21 @@ def releasing_checkpoints() -> Iterator[None]:
             _remove(stored.sparkSession, files.get())
 
 
+@contextmanager
+def discarding_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files when it ends, in a block that checkpoints every step.
+
+    Otherwise the files of all steps pile up until the next garbage collection.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint ``rows`` and count them.
 
