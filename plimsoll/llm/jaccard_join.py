@@ -29,7 +29,7 @@ from plimsoll.llm.survivors import keep_one_per_group, text_hash
 from plimsoll.llm.tasks import Columns, map_groups, map_partitions, text_slices, with_computed
 from plimsoll.llm.totals import add_up_partitions
 from plimsoll.operators.lookup import Lookup
-from plimsoll.storage import checkpoint
+from plimsoll.storage import checkpoint, discarding_shuffles
 
 # Verifying a candidate costs about as much as reading one posting per so many of its shingles.
 _SHINGLES_PER_POSTING = 4
@@ -70,26 +70,15 @@ class JaccardJoin:
         where there is no other. Other columns are ignored, and an empty table gives an empty table.
         """
         rows = docs.select(F.col(key).cast("long").alias("id"), text_hash(text), F.col(text).alias("text"))
-        signed = checkpoint(self._signatures(rows, self._frequencies(rows)))
-        filled = signed.where("size > 0")
-
-        # Equal sets become one node, however many documents have them.
-        sets = checkpoint(
-            filled.groupBy("digest")
-            .agg(
-                F.min("id").alias("id"),
-                F.count("*").alias("copies"),
-                F.min(F.struct("node", "id", "text_hash")).alias("example"),
-            )
-            .withColumn("node", F.col("example.node"))
-        )
-        copied = Lookup.of(sets.where("copies > 1").selectExpr("digest", "node AS example"), ["digest"])
-        distinct = copied.attach(filled).where("example IS NULL OR example = node")
-        prefixes = checkpoint(self._adapt_prefixes(_shared_postings(distinct)))
-        seats = checkpoint(self._meetings(prefixes))
-        links = self._verify(seats, _texts_of(seats, sets, rows))
-
-        verdicts = sets.join(linked_groups(sets, links), "node", "left").selectExpr(
+        with discarding_shuffles(docs.sparkSession):
+            signed = checkpoint(self._signatures(rows, self._frequencies(rows)))
+            filled = signed.where("size > 0")
+            sets = checkpoint(_equal_sets(filled))
+            prefixes = checkpoint(self._adapt_prefixes(_shared_postings(_examples(filled, sets))))
+            seats = checkpoint(self._meetings(prefixes))
+            linked = linked_groups(sets, self._verify(seats, _texts_of(seats, sets, rows)))
+
+        verdicts = sets.join(linked, "node", "left").selectExpr(
             "digest",
             "coalesce(component_id, id) AS component_id",
             "coalesce(group_size, copies) AS group_size",
@@ -281,6 +270,22 @@ class JaccardJoin:
         return np.full(linked.sum(), leader), nodes[linked], roots[linked]
 
 
+def _equal_sets(signed: DataFrame) -> DataFrame:
+    """One ``node`` per distinct set, however many documents have it."""
+    grouped = signed.groupBy("digest").agg(
+        F.min("id").alias("id"),
+        F.count("*").alias("copies"),
+        F.min(F.struct("node", "id", "text_hash")).alias("example"),
+    )
+    return grouped.withColumn("node", F.col("example.node"))
+
+
+def _examples(signed: DataFrame, sets: DataFrame) -> DataFrame:
+    """The signature of one row per set."""
+    copied = Lookup.of(sets.where("copies > 1").selectExpr("digest", "node AS example"), ["digest"])
+    return copied.attach(signed).where("example IS NULL OR example = node")
+
+
 def _shared_postings(sets: DataFrame) -> DataFrame:
     """The postings of shingles that several prefixes hold, with their list's ``length`` and ``leader``.
 
