@@ -39,7 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def linked_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """For each linked ``node``, its component's smallest id and number of rows.
+    """For each linked ``node``, its ``component`` and that component's smallest id and number of rows.
 
     A node stands for ``copies`` rows whose smallest id is ``id``. The results are named
     ``component_id`` and ``group_size``.
@@ -48,7 +48,7 @@ def linked_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     totals = members.groupBy("component").agg(
         F.min("id").alias("component_id"), F.sum("copies").alias("group_size")
     )
-    return Lookup.of(totals, ["component"]).attach(members).select("node", "component_id", "group_size")
+    return Lookup.of(totals, ["component"]).attach(members).drop("id", "copies")
 
 
 def smallest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -69,6 +69,14 @@ class JaccardJoin:
         with each other, rows that share only their id do not, and a null id is the smallest only
         where there is no other. Other columns are ignored, and an empty table gives an empty table.
         """
+        return self._components(docs, key, text).drop("component")
+
+    def drop_near_copies(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+        """Keep exactly one row, with all its columns, of every component of ``groups``."""
+        return keep_one_per_group(docs, self._components(docs, key, text), "component", key, text)
+
+    def _components(self, docs: DataFrame, key: str, text: str) -> DataFrame:
+        """The result of ``groups``, and a ``component`` that is unique even where ids are not."""
         rows = docs.select(F.col(key).cast("long").alias("id"), text_hash(text), F.col(text).alias("text"))
         with discarding_shuffles(docs.sparkSession):
             signed = checkpoint(self._signatures(rows, self._frequencies(rows)))
@@ -80,10 +88,13 @@ class JaccardJoin:
 
         verdicts = sets.join(linked, "node", "left").selectExpr(
             "digest",
+            "coalesce(component, node) AS component",
             "coalesce(component_id, id) AS component_id",
             "coalesce(group_size, copies) AS group_size",
         )
-        empty = signed.where("size = 0").selectExpr("*", "id AS component_id", "1L AS group_size")
+        empty = signed.where("size = 0").selectExpr(
+            "*", "node AS component", "id AS component_id", "1L AS group_size"
+        )
         return (
             filled.join(verdicts, "digest")
             .unionByName(empty)
@@ -94,15 +105,10 @@ class JaccardJoin:
                 "group_size",
                 F.expr("id <=> component_id AS kept"),
                 "text_hash",
+                "component",
             )
         )
 
-    def drop_near_copies(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-        """Keep exactly one row, with all its columns, of every component of ``groups``."""
-        # A kept row's id and text name its component, even where two components have the same id.
-        verdicts = self.groups(docs, key, text).withColumn("winner", F.struct("component_id", "text_hash"))
-        return keep_one_per_group(docs, verdicts, "winner", key, text)
-
     @property
     def _ratio(self) -> tuple[int, int]:
         """The threshold as a fraction, so that every comparison is one of whole numbers."""

@@ -57,13 +57,13 @@ class Adam:
         self._means = {name: np.zeros_like(values) for name, values in weights.items()}
         self._squares = {name: np.zeros_like(values) for name, values in weights.items()}
 
-    def step(self, gradients: Mapping[str, np.ndarray], rows: Mapping[str, np.ndarray] = {}) -> None:
+    def step(self, gradients: Mapping[str, np.ndarray], rows: Mapping[str, np.ndarray] | None = None) -> None:
         """Move against the gradients. An array named in ``rows`` has a gradient for those rows only."""
         rate = self._rate * (1 - self._taken / self._steps)
         self._taken += 1
         rate *= (1 - 0.999**self._taken) ** 0.5 / (1 - 0.9**self._taken)
         for name, gradient in gradients.items():
-            at = rows.get(name, ...)
+            at = (rows or {}).get(name, ...)
             mean = self._means[name][at] = 0.9 * self._means[name][at] + 0.1 * gradient
             square = self._squares[name][at] = 0.999 * self._squares[name][at] + 0.001 * gradient**2
             self._weights[name][at] -= rate * mean / (np.sqrt(square) + 1e-8)

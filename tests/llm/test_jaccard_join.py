@@ -99,5 +99,12 @@ def test_one_row_of_each_component_stays(spark, as_if_large):
     assert by_id(kept, "doc_id", "text") == [rows[no] for no in (0, 2, 4, 5, 7, 8, 10, 11)]
 
 
+def test_near_copies_under_one_id_leave_one_row_per_component(spark):
+    originals = [prose(random.Random(seed), 100) for seed in (1, 2)]
+    docs = documents(spark, [text + tail for text in originals for tail in ("", " more")], [7] * 4)
+    kept = by_id(JaccardJoin().drop_near_copies(docs), "text")
+    assert sorted(text.removesuffix(" more") for text in kept) == sorted(originals)
+
+
 def test_an_empty_table_gives_an_empty_table(spark):
     assert JaccardJoin().groups(documents(spark, [])).collect() == []
