@@ -12,7 +12,7 @@ from plimsoll.models.base import families_of
 from plimsoll.models.booster import Booster
 from plimsoll.models.ensemble import Ensemble
 from plimsoll.models.persistence import load_model
-from plimsoll.models.search import ADABOOST_SPACE, ENSEMBLE_SPACE, FOREST_SPACE, TREE_SPACE
+from plimsoll.models.search import ADABOOST_SPACE, ENSEMBLE_SPACE, FOREST_SPACE, TREE_SPACE, SearchSpace
 from plimsoll.models.task import survival_task
 from plimsoll.models.trees import Forest, Tree
 from plimsoll.models.validation import Folding
@@ -131,6 +131,13 @@ def test_a_grid_search_saves_its_winner(spark, small_dir, passengers, tmp_path,
     assert accuracy == pytest.approx(board["mean_accuracy"].max(), abs=0.05) and accuracy > 0.7
 
 
+def test_the_comparison_chooses_the_better_of_two_grids(spark, small_dir):
+    grids = {name: SearchSpace(Tree, {"max_depth": (depth,)}) for name, depth in (("root", 0), ("tree", 3))}
+    board = jobs.compare_algorithms(spark, small_dir, grids).toPandas().set_index("algorithm")
+    assert board["chosen"].to_dict() == {"root": False, "tree": True}
+    assert set(board["n_test"]) == {400} and board["accuracy"]["tree"] > 0.7
+
+
 def test_ensemble_search_validation_and_curve(spark, small_dir, passengers, tmp_path, short_boosting):
     board = tuning.random_search_ensemble(spark, small_dir, LIGHT_BUDGET, str(tmp_path)).toPandas()
     assert board["n_splits"].tolist() == [2, 2] and board["test_recall"][board["is_best"]].item() > 0.6
