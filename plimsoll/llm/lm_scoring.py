@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,7 @@ from plimsoll.storage import checkpoint
 # No word is empty, so the empty string can stand for the end of a text.
 _END = ""
 
-# Counting needs little memory per word, and larger slices leave fewer rows to shuffle.
-_COUNTING_SLICE_BYTES = 16 << 20
+_SLICES_PER_COUNT = 6
 
 # Updates are sent in multiples of this, which lets them compress well.
 _UPDATE_UNIT = 2.0**-10
@@ -177,8 +177,9 @@ def text_tokens(texts: pa.Array) -> Words:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for part in text_slices(batches, _COUNTING_SLICE_BYTES):
-        words = text_tokens(part["text"])
+    # Several slices are counted together, which leaves fewer rows to shuffle.
+    for parts in batched(text_slices(batches), _SLICES_PER_COUNT):
+        words = text_tokens(pa.concat_arrays([part["text"] for part in parts]))
         counts = np.bincount(words.codes, minlength=len(words.distinct))
         yield words.distinct.filter(counts > 0), counts[counts > 0]
 

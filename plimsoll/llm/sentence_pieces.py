@@ -30,7 +30,6 @@ _UNKNOWN_PENALTY = 10.0
 _UNKNOWN_SURFACE = " ⁇ ".encode()
 
 _SPACE = ord(" ")
-_SLICE_BYTES = 2 << 20
 
 
 @dataclass
@@ -198,7 +197,7 @@ def with_piece_ids(docs: DataFrame, model: PieceModel, text: str = "text") -> Da
         return to_lists(ids, offsets), sums(shared.value.scores[ids], offsets), sums(is_byte, offsets)
 
     schema = "ids array<int>, log_score double, n_byte_pieces long"
-    return with_computed(docs, text, encode, schema, _SLICE_BYTES)
+    return with_computed(docs, text, encode, schema)
 
 
 def with_decoded(rows: DataFrame, model: PieceModel, ids: str = "ids") -> DataFrame:
@@ -208,5 +207,5 @@ def with_decoded(rows: DataFrame, model: PieceModel, ids: str = "ids") -> DataFr
     `` ⁇ ``, and bytes that form no character give U+FFFD.
     """
     shared = rows.sparkSession.sparkContext.broadcast(model)
-    raw = with_computed(rows, ids, lambda lists: [shared.value.decode(lists)], "decoded binary", _SLICE_BYTES)
+    raw = with_computed(rows, ids, lambda lists: [shared.value.decode(lists)], "decoded binary")
     return raw.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))

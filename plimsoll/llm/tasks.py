@@ -28,11 +28,11 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 
 # Both the JVM and the worker hold a batch twice while they pass it, so Spark's default of 64 MB costs
 # small executors dearly. This size applies unless the session names its own.
-BATCH_BYTES = 16 << 20
+_BATCH_BYTES = 2 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The bytes of text that a task works on at a time. Its arrays are a few dozen times as large.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 # What a row costs besides its text, so that a slice of very short texts is bounded too.
 _ROW_BYTES = 16
@@ -67,6 +67,7 @@ def map_partitions(
     def run(batches):
         for columns in work(batches):
             yield _as_batch(columns, arrow_schema)
+            _return_free_memory()
 
     return rows.mapInArrow(run, spark_schema)
 
@@ -85,11 +86,7 @@ def map_groups(
 
 
 def with_computed(
-    rows: DataFrame,
-    source: str | Column,
-    compute: Callable[[pa.Array], Columns],
-    schema: str,
-    slice_bytes: int = SLICE_BYTES,
+    rows: DataFrame, source: str | Column, compute: Callable[[pa.Array], Columns], schema: str
 ) -> DataFrame:
     """Add the columns of ``schema``, computed from a column of texts or lists.
 
@@ -100,8 +97,9 @@ def with_computed(
     @F.arrow_udf(spark_schema)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
-            for start, end in _cuts(values, slice_bytes):
+            for start, end in _cuts(values):
                 yield _as_batch(compute(values[start:end]), arrow_schema).to_struct_array()
+        _return_free_memory()
 
     # Declared so only to stop Catalyst from running it again for a filter on its results.
     once, packed = computed.asNondeterministic(), unused_name(rows, "computed")
@@ -109,12 +107,10 @@ def with_computed(
     return rows.withColumn(packed, once(source)).withColumns(fields).drop(packed)
 
 
-def text_slices(
-    batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the column ``text`` holds about ``slice_bytes``, or one longer text."""
+def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the column ``text`` holds about ``SLICE_BYTES``, or one longer text."""
     for batch in batches:
-        for start, end in _cuts(batch["text"], slice_bytes):
+        for start, end in _cuts(batch["text"]):
             yield batch.slice(start, end - start)
 
 
@@ -130,11 +126,17 @@ def _prepare(rows: DataFrame, schema: str) -> tuple[StructType, pa.Schema]:
     spark = rows.sparkSession
     ship_package(spark)
     if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     spark_schema = StructType.fromDDL(schema)
     return spark_schema, to_arrow_schema(spark_schema)
 
 
+def _return_free_memory() -> None:
+    """A worker outlives its tasks, and would otherwise stay as large as the hungriest of them made it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
@@ -143,10 +145,10 @@ def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(arrays, schema=schema)
 
 
-def _cuts(values: pa.Array, slice_bytes: int) -> Iterator[tuple[int, int]]:
+def _cuts(values: pa.Array) -> Iterator[tuple[int, int]]:
     if pa.types.is_list(values.type):
         sizes = pc.list_value_length(values).fill_null(0).to_numpy() * np.int64(4)
     else:
         sizes = pc.binary_length(values).fill_null(0).to_numpy()
-    slice_no = offsets_of(sizes + _ROW_BYTES)[:-1] // slice_bytes
+    slice_no = offsets_of(sizes + _ROW_BYTES)[:-1] // SLICE_BYTES
     return pairwise([*np.flatnonzero(np.diff(slice_no, prepend=-1)).tolist(), len(values)])
