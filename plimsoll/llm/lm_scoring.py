@@ -52,16 +52,17 @@ class Vocabulary:
         return self.n_tokens + self.n_distinct + 1
 
     def prior(self, classes: int) -> np.ndarray:
-        """The base probabilities of the outcomes. The last outcome is "any other token"."""
+        """The base probabilities of the outcomes. The last class has one member: any other token."""
         masses = np.zeros(classes * classes, np.int64)
-        own = self.counts[: len(masses) - 1] + 1
-        masses[: len(own)], masses[-1] = own, self.denominator - own.sum()
+        own = self.counts[: len(masses) - classes] + 1
+        masses[: len(own)], masses[-classes] = own, self.denominator - own.sum()
         return (masses / self.denominator).reshape(classes, classes)
 
-    def tokens(self, words: Words, outcomes: int) -> tuple[Tokens, np.ndarray]:
+    def tokens(self, words: Words, classes: int) -> tuple[Tokens, np.ndarray]:
         """The words as the model sees them, and each one's rank; -1 if it is not frequent."""
         ranks = pc.index_in(words.distinct, self.words).fill_null(-1).to_numpy()[words.codes]
-        outcome = np.where(ranks < 0, outcomes - 1, np.minimum(ranks, outcomes - 1))
+        other = classes * (classes - 1)
+        outcome = np.where(ranks < 0, other, np.minimum(ranks, other))
         lengths = np.diff(words.offsets)
         positions = ranges(np.zeros_like(lengths), lengths)
         return Tokens(hashes(words.distinct)[words.codes], outcome, positions), ranks
@@ -140,9 +141,9 @@ class TextModelLearner:
 
         model = MaxEnt.untrained(vocabulary.prior(self.classes), self.table_bits, self.features)
         predicted = replace(vocabulary, words=pa.concat_arrays([vocabulary.words[: model.prior.size]]))
-        # A task sends a table of changes however little it read, so it should read several times as much.
-        tasks = vocabulary.n_tokens // (self.rounds * 2 * model.weights.size)
-        dealt = rows.coalesce(max(tasks, context.defaultParallelism))
+        # A task sends a table of changes however little it read, so it gets about a token per weight.
+        cores, tokens_per_task = context.defaultParallelism, self.rounds * model.weights.size
+        dealt = rows.coalesce(cores * (1 + vocabulary.n_tokens // (cores * tokens_per_task)))
         for round_no in range(self.rounds):
             shared = context.broadcast((predicted, model))
             changes = add_up_partitions(
@@ -189,7 +190,7 @@ def _learn(shared: Broadcast, rate: float, batches: Iterator[pa.RecordBatch]) ->
     vocabulary, start = shared.value
     model = replace(start, weights=start.weights.copy(), uses=start.uses.astype(np.float64))
     for part in text_slices(batches):
-        tokens, _ = vocabulary.tokens(text_tokens(part["text"]), model.prior.size)
+        tokens, _ = vocabulary.tokens(text_tokens(part["text"]), len(model.prior))
         model.learn(tokens, rate)
     uses = (model.uses - start.uses).astype(np.float32)
     moves = np.rint((model.weights - start.weights) / _UPDATE_UNIT) * uses[:, None]
@@ -202,7 +203,7 @@ def _score_frequent(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Ite
     log_counts = np.append(np.log10(vocabulary.counts + 1), 0.0)
     for part in text_slices(batches):
         words = text_tokens(part["text"])
-        tokens, ranks = vocabulary.tokens(words, model.prior.size)
+        tokens, ranks = vocabulary.tokens(words, len(model.prior))
         lift = model.log_probabilities(tokens) / math.log(10) - np.log10(model.prior.ravel()[tokens.outcomes])
         rare = np.flatnonzero(ranks < 0)
         yield (

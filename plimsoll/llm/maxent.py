@@ -18,7 +18,7 @@ from plimsoll.llm.words import chain_hashes
 # The distances back to the words of each feature: a bigram, a trigram and two skip contexts.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
-_TOKENS_PER_BATCH = 2048
+_TOKENS_PER_BATCH = 4096
 
 # A row's step shrinks with the root of how often it was used, as if that had been this often at first.
 _PRIOR_USES = 64
@@ -65,11 +65,11 @@ class MaxEnt:
             errors = self._softmax(rows, biases)
             errors[np.arange(len(targets)), targets] -= 1
             touched, counts, gradients = _sum_by_row(rows, errors)
-            self.uses[touched] += counts
+            uses = self.uses[touched] = self.uses[touched] + counts
             # A row that a whole batch uses, as in a text of one repeated word, must not overshoot.
-            steps = np.minimum(rate / np.sqrt(_PRIOR_USES + self.uses[touched]), 1 / counts, dtype=np.float32)
-            gradients *= steps[:, None]
-            self.weights[touched] = self.weights.take(touched, axis=0) - gradients
+            steps = np.minimum(rate / np.sqrt(_PRIOR_USES + uses), 1 / counts, dtype=np.float32)
+            gradients *= -steps[:, None]
+            _add_to_rows(self.weights, touched, gradients)
 
     @cached_property
     def _biases(self) -> np.ndarray:
@@ -78,21 +78,23 @@ class MaxEnt:
         shares = np.vstack([self.prior / np.where(classes > 0, classes, 1)[:, None], classes])
         return np.log(shares, out=np.full(shares.shape, -np.inf), where=shares > 0).astype(np.float32)
 
-    def _decisions(self, tokens: Tokens) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """Per batch, first for the class and then for the member: the rows, biases and right answers."""
+    def _decisions(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per batch, for the class and then for the member: the tokens, rows, biases and right answers."""
         shift = np.uint64(65 - len(self.weights).bit_length())
+        has_choice = np.count_nonzero(self.prior, axis=1) > 1
         for start in range(0, len(tokens.hashes), _TOKENS_PER_BATCH):
-            batch = slice(start, start + _TOKENS_PER_BATCH)
-            contexts = self._contexts(tokens, batch)
-            classes, members = np.divmod(tokens.outcomes[batch], len(self.prior))
+            batch = np.arange(start, min(start + _TOKENS_PER_BATCH, len(tokens.hashes)))
+            contexts, classes = self._contexts(tokens, batch), tokens.outcomes[batch] // len(self.prior)
             yield batch, (contexts >> shift).view(np.int64), self._biases[-1], classes
-            within = chain_hashes(contexts, classes.astype(np.uint64))
-            yield batch, (within >> shift).view(np.int64), self._biases.take(classes, axis=0), members
 
-    def _contexts(self, tokens: Tokens, batch: slice) -> np.ndarray:
+            if len(undecided := np.flatnonzero(has_choice[classes])):
+                classes, members = np.divmod(tokens.outcomes[batch[undecided]], len(self.prior))
+                rows = chain_hashes(contexts.take(undecided, axis=1), classes.astype(np.uint64)) >> shift
+                yield batch[undecided], rows.view(np.int64), self._biases.take(classes, axis=0), members
+
+    def _contexts(self, tokens: Tokens, at: np.ndarray) -> np.ndarray:
         """A hash per feature and token. Places before the start of a text count as the word 0."""
-        positions = tokens.positions[batch]
-        at = np.arange(batch.start, batch.start + len(positions))
+        positions = tokens.positions[at]
         contexts = np.empty((len(self.features), len(at)), np.uint64)
         for no, distances in enumerate(self.features):
             contexts[no] = no + 1
@@ -121,6 +123,13 @@ def _sum_by_row(rows: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, np.nd
     while len(pending):
         is_due = rank[pending] & stride > 0
         due = pending[is_due]
-        totals[due - stride] = totals.take(due - stride, axis=0) + totals.take(due, axis=0)
+        _add_to_rows(totals, due - stride, totals.take(due, axis=0))
         pending, stride = pending[~is_due], 2 * stride
     return rows[firsts], counts, totals.take(firsts, axis=0)
+
+
+def _add_to_rows(matrix: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
+    """Add to distinct rows, using up ``amounts``. Seen as one opaque item, a row is copied in one go."""
+    amounts += matrix.take(rows, axis=0)
+    whole_row = f"V{matrix.strides[0]}"
+    matrix.view(whole_row).put(rows, amounts.view(whole_row))

@@ -54,10 +54,10 @@ def test_context_makes_fluent_text_likelier_than_its_words_alone_are(spark, mode
 
 
 def test_the_probabilities_of_all_outcomes_add_up_to_one(model):
-    tokens, _ = model.vocabulary.tokens(text_tokens(pa.array(["n1 n2 n3", "rare1"])), 16)
+    tokens, _ = model.vocabulary.tokens(text_tokens(pa.array(["n1 n2 n3", "rare1"])), classes=4)
     total = sum(
         np.exp(model.maxent.log_probabilities(replace(tokens, outcomes=np.full(6, outcome))))
-        for outcome in range(16)
+        for outcome in np.flatnonzero(model.maxent.prior)
     )
     assert total == pytest.approx(np.ones(6), rel=1e-5)
 
