@@ -1,10 +1,10 @@
 """Turning texts into token ids with a ``tokenizers`` file, cut into pieces that fit a sequence."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +19,9 @@ from plimsoll.llm.words import WordMemo, split_words
 
 _WORDS_PER_CALL = 256
 
+# A word that is one token in common vocabularies, and rare in prose.
+_SEPARATOR = " ^ "
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -68,8 +71,8 @@ class _Encoder:
         """The ids and offsets of the texts."""
         if self._memo:
             return self._memo.ids(split_words(texts))
-        each = [self._encoding(text or "").ids for text in texts.to_pylist()]
-        return np.fromiter(chain.from_iterable(each), np.int32), offsets_of(list(map(len, each)))
+        ids, lengths = self._encode_each(texts.fill_null("").to_pylist())
+        return ids, offsets_of(lengths)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -82,18 +85,30 @@ class _Encoder:
     def _memo(self) -> WordMemo | None:
         """A tokenizer that discards white space encodes each word without regard to the others."""
         probe = " One  word,\tit's\n\n2 ...\x0b3\x0cmore\r\nwords "
-        by_word = [token for word in probe.split() for token in self._encoding(word).ids]
-        return WordMemo(self._encode_words) if self._encoding(probe).ids == by_word else None
+        by_word, _ = self._encode_each(probe.split())
+        return WordMemo(self._encode_words) if self._ids(probe) == by_word.tolist() else None
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encode_each(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all the texts, and how many each has."""
+        each = list(map(self._ids, texts))
+        return np.fromiter(chain.from_iterable(each), np.int32), np.fromiter(map(len, each), np.int64)
+
+    def _encode_joined(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same from one call, in which a separator follows every word.
 
-    def _encoding(self, content: str | list[str]):
-        is_split = isinstance(content, list)
-        return self._tokenizer.encode(content, is_pretokenized=is_split, add_special_tokens=False)
+        That takes half as long as having the tokenizer trace its ids back to the words. Where a word
+        yields the separator's id too, the boundaries are in doubt and each word is encoded alone.
+        """
+        ids = np.array(self._ids(_SEPARATOR.join([*words, ""])), np.int32)
+        separator = self._ids(_SEPARATOR)
+        if len(separator) == 1 and len(ends := np.flatnonzero(ids == separator[0])) == len(words):
+            return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        return self._encode_each(words)
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        strings, ids = words.to_numpy(zero_copy_only=False).tolist(), []
-        lengths = np.zeros(len(strings), np.int64)
-        for start in range(0, len(strings), _WORDS_PER_CALL):
-            encoding = self._encoding(strings[start : start + _WORDS_PER_CALL])
-            ids += encoding.ids
-            np.add.at(lengths, start + np.array(encoding.word_ids, np.int64), 1)
-        return np.array(ids, np.int32), offsets_of(lengths)
+        calls = list(batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)) or [()]
+        ids, lengths = map(np.concatenate, zip(*map(self._encode_joined, calls)))
+        return ids, offsets_of(lengths)

@@ -66,6 +66,15 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, vocabulary):
     assert sorted(pieces.collect()) == expected
 
 
+def test_words_that_hold_the_separator_or_yield_no_id_keep_their_boundaries(spark):
+    texts = [prose(random.Random(3), 2_000), "x^2", "^", "a ^ b ^^ c^", "\u00a0", "\u2003 d \u0301"]
+    path = tokenizer_file(PACKING_VOCABULARY)
+    encodings = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    pieces = token_pieces(documents(spark, texts).coalesce(1), path, capacity=100_000)
+    found = [np.frombuffer(row.ids, "<u4").tolist() for row in sorted(pieces.collect())]
+    assert found == [encoding.ids + [0] for encoding in encodings]
+
+
 def test_every_piece_gets_a_slot_of_its_own(spark):
     chance = random.Random(2)
     texts = [prose(chance, chance.randrange(30)) for _ in range(150)] + ["a common text"] * 90 + ODD_TEXTS
