@@ -25,6 +25,9 @@ EXACT = 1.0
 # Leaving out the rim of the search radius saves many visits and misses very few neighbours.
 APPROXIMATE = 0.6
 
+# A task takes about as many visitors at a time as this many full cells have points.
+_CELLS_PER_PARTY = 4
+
 _QUERIES_PER_BLOCK = 256
 _FOUND = "neighbour_id array<bigint>, distance array<double>"
 
@@ -93,11 +96,24 @@ def _candidates(cells: Cells, count: int, reach: float) -> DataFrame:
     furthest = F.coalesce(F.get("distance", count - 1), F.lit(math.inf))
     probes = at_home.select("id", "point", "home", (furthest * reach).alias("radius"))
     visitors = cells.within_reach(probes.where("radius > 0")).where("cell != home")
-    visited = visitors.groupBy("cell").cogroup(cells.points.groupBy("cell"))
+    visitors, hosts = _in_parties(visitors, cells.points)
+    visited = visitors.groupBy("cell", "party").cogroup(hosts.groupBy("cell", "party"))
     away = visited.applyInArrow(search_visited, f"id bigint, {_FOUND}")
     return at_home.select(*away.columns).unionByName(away)
 
 
+def _in_parties(visitors: DataFrame, hosts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal the visitors of a much-visited cell into parties, each with its own copy of the cell."""
+    size = _CELLS_PER_PARTY * CELL_POINTS.get(visitors.sparkSession)
+    needed = visitors.groupBy("cell").agg(F.ceil(F.count("*") / size).alias("parties"))
+    crowded, parties = Lookup.of(needed.where("parties > 1"), ["cell"]), "coalesce(parties, 1L)"
+    shared = ["cell", "id", "point"]
+    return (
+        crowded.attach(visitors).selectExpr(*shared, f"pmod(xxhash64(id), {parties}) AS party"),
+        crowded.attach(hosts).selectExpr(*shared, f"explode(sequence(0L, {parties} - 1)) AS party"),
+    )
+
+
 def _nearest(queries: pa.Table, cell: pa.Table, count: int) -> pa.Table:
     """For each query, the ``count`` nearest points of one cell; ties go to the lower id."""
     ids = np.zeros((queries.num_rows, count), dtype=np.int64)

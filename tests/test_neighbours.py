@@ -126,3 +126,13 @@ def test_oversampling_repeats_itself_under_another_layout(spark, as_if_large):
         for order in (rows, rows[::-1])
     )
     assert first == second
+
+
+def test_cells_that_nearly_all_points_visit_still_give_exact_neighbours(spark, as_if_large):
+    # In so many dimensions hardly any cell is out of reach, so each has several parties of visitors.
+    points = np.random.default_rng(5).normal(size=(500, 16))
+    distances = np.linalg.norm(points[:, None] - points, axis=2)
+    rows = spark.createDataFrame(list(enumerate(points.tolist())), "id long, point array<double>")
+    found = nearest_neighbours(rows, "id", "point", count=3).select("id", "neighbour_rank", "neighbour_id")
+    expected = distances.argsort()[:, 1:4].ravel().tolist()
+    assert [row.neighbour_id for row in sorted(found.collect())] == expected
