@@ -63,10 +63,10 @@ class DoubleArray:
         starts = np.flatnonzero(room > 0)
         nodes, length = np.full(len(starts), _ROOT, np.int32), 0
         while len(starts):
-            following = self.base[nodes] + content[starts + length]
-            alive, length = self.check[following] == nodes, length + 1
-            numbers = self.value[following]
-            found = alive & (numbers != _NONE)
+            following = self.base.take(nodes) + content[length:].take(starts)
+            alive, length = self.check.take(following) == nodes, length + 1
+            numbers = self.value.take(following)
+            found = np.flatnonzero(alive & (numbers != _NONE))
             yield starts[found], numbers[found]
-            alive &= room[starts] > length
-            starts, nodes = starts[alive], following[alive]
+            going_on = np.flatnonzero(alive & (room[starts] > length))
+            starts, nodes = starts[going_on], following[going_on]

@@ -142,7 +142,9 @@ class PieceModel:
     def _lattice(self, content: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """The start, end and id of every piece in the words, and -1 for characters that are no piece."""
         room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(content))
-        edges = np.union1d(np.flatnonzero(content & 0xC0 != 0x80), offsets)
+        is_edge = np.append(content & 0xC0 != 0x80, True)
+        is_edge[offsets] = True
+        edges = np.flatnonzero(is_edge)
         uncovered = np.zeros(len(content), np.int32)
         uncovered[edges[:-1]] = np.diff(edges)
 
@@ -164,15 +166,16 @@ def _best_path(starts: np.ndarray, ends: np.ndarray, scores: np.ndarray, size: i
     spanning = np.cumsum(np.bincount(starts + 1, minlength=size + 1) - np.bincount(ends, minlength=size + 1))
     joints = np.flatnonzero(spanning == 0)
     depths = starts - np.repeat(joints[:-1], np.diff(joints))[starts]
-    by_depth = depths.argsort()
+    # Narrow keys are sorted by radix, and a stable order lets every step read its arrays front to back.
+    by_depth = depths.astype(np.min_scalar_type(depths.max(initial=0))).argsort(kind="stable")
 
     best, arrival = np.full(size + 1, -np.inf), np.zeros(size + 1, np.int64)
     for depth, (first, last) in enumerate(pairwise(offsets_of(np.bincount(depths)).tolist())):
         edges = by_depth[first:last]
-        reached = scores[edges] + (best[starts[edges]] if depth else 0)
-        better = reached > best[ends[edges]]
-        edges = edges[better]
-        best[ends[edges]], arrival[ends[edges]] = reached[better], edges
+        reached, targets = scores[edges] + (best.take(starts[edges]) if depth else 0), ends[edges]
+        better = np.flatnonzero(reached > best.take(targets))
+        best.put(targets[better], reached[better])
+        arrival.put(targets[better], edges[better])
 
     on_path, points = np.zeros(len(starts), bool), joints[1:]
     while len(points):
