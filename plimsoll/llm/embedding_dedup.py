@@ -1,13 +1,15 @@
 """Near-duplicate embeddings by an exact range join on cosine similarity.
 
 On unit vectors, a cosine of at least t is a distance of at most r = sqrt(2 - 2t). Every vector is at
-home in the cell of its nearest pivot. By the triangle inequality it can have a partner in another
-cell only if that cell's pivot is at most 2r further away than its own, and only then is it copied
-there. Cells are joined independently, in tiles of bounded size, and a tile reports link counts and
-a spanning forest rather than pairs.
+home in the cell of its nearest pivot. Take two partners from different cells, and for each the amount
+by which the other's pivot is further away than its own. By the triangle inequality these amounts add up
+to 2r at most, so one of them is r at most, and a vector visits only the cells within that margin.
+Cells are joined independently, in tiles of bounded size, and a tile reports link counts and a spanning
+forest rather than pairs.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -17,13 +19,26 @@ from pyspark.sql import functions as F
 
 from plimsoll.functions.arrays import to_matrix
 from plimsoll.llm.components import linked_groups, smallest_reachable
+from plimsoll.llm.ragged import from_lists, offsets_of, owners, to_lists
 from plimsoll.llm.tasks import Columns, map_groups
 from plimsoll.operators.lookup import Lookup
-from plimsoll.storage import checkpoint
+from plimsoll.storage import checkpoint, discarding_shuffles
 
 # Rounding must never keep a vector from a cell, so the distance bounds are widened by this much.
 _SLACK = 1e-6
 
+# A cosine of unit vectors that is this close to the threshold is worked out again from the given ones.
+_DOUBT = 1e-10
+
+# A tile has about as many hosts, and as many guests, as so many average cells have vectors.
+_CELLS_PER_BLOCK = 4
+_CELLS_PER_PARTY = 8
+
+_GUESTS_AT_ONCE = 128
+
+# Two independent 64-bit hashes stand for a label and a vector when verdicts go back to repeated rows.
+_SITE = ("site_a", "site_b")
+
 
 def embedding_groups(
     vectors: DataFrame,
@@ -56,31 +71,39 @@ def embedding_groups(
     finite = F.forall("vector", lambda x: F.abs(x.cast("double")) < math.inf)
     usable = (F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0)).eqNullSafe(True)
 
-    # Equal vectors become one weighted point, however many there are.
-    points = checkpoint(
-        rows.where(usable)
-        .groupBy("label", "vector")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    placed = checkpoint(_place_in_cells(points, math.sqrt(2 - 2 * threshold), cell_size, max_pivots))
-    found = checkpoint(
-        map_groups(
-            _tiles(placed, cell_size),
-            ["cell", "low", "high"],
-            partial(_join_tile, threshold),
-            "node long, links long, root long",
+    with discarding_shuffles(vectors.sparkSession):
+        # Equal vectors become one weighted point, however many there are.
+        points = checkpoint(
+            rows.where(usable)
+            .groupBy("label", "vector")
+            .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+            .withColumn("node", F.monotonically_increasing_id())
         )
-    )
+        placed = checkpoint(_place_in_cells(points, math.sqrt(2 - 2 * threshold), cell_size, max_pivots))
+        found = checkpoint(
+            map_groups(
+                _tiles(placed, cell_size),
+                ["cell", "block", "party"],
+                partial(_join_tile, threshold),
+                "node long, links long, root long",
+            )
+        )
+        groups = linked_groups(points, found.selectExpr("node AS a", "root AS b"))
+
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    groups = linked_groups(points, found.selectExpr("node AS a", "root AS b"))
-    verdicts = points.join(degrees.join(groups, "node"), "node", "left").selectExpr(
-        "label",
-        "vector",
-        "coalesce(links, 0) + copies - 1 AS n_links",
-        "coalesce(component_id, id) AS component_id",
+    site = [F.xxhash64(F.lit(name), "label", "vector").alias(name) for name in _SITE]
+    verdicts = (
+        points.select("node", "id", "copies", *site)
+        .join(degrees.join(groups, "node"), "node", "left")
+        .withColumn("n_links", F.expr("coalesce(links, 0) + copies - 1"))
+        .withColumn("component_id", F.coalesce("component_id", "id"))
+    )
+    repeated = Lookup.of(verdicts.where("copies > 1").select(*_SITE, "n_links", "component_id"), _SITE)
+    compared = (
+        verdicts.where("copies = 1")
+        .select("id", "n_links", "component_id")
+        .unionByName(repeated.attach(rows.where(usable).select("id", *site), "inner").drop(*_SITE))
     )
-    compared = rows.where(usable).join(verdicts, ["label", "vector"]).drop("label", "vector")
     alone = rows.where(~usable).selectExpr("id", "0L AS n_links", "id AS component_id")
     return compared.unionByName(alone).select(
         F.col("id").alias(key), "n_links", "component_id", F.expr("id <=> component_id AS kept")
@@ -88,7 +111,7 @@ def embedding_groups(
 
 
 def _place_in_cells(points: DataFrame, radius: float, cell_size: int, max_pivots: int) -> DataFrame:
-    """A row per point and ``cell`` that it belongs to, as its ``home`` or as a visitor.
+    """Give every point its ``own`` cell and the list of other cells that it ``visits``.
 
     A label's pivots are copied to each chunk of its points, so any number of labels is fine.
     """
@@ -107,55 +130,62 @@ def _place_in_cells(points: DataFrame, radius: float, cell_size: int, max_pivots
     shared = ["space", "node", "copies", "vector"]
     chunked = points.selectExpr(*shared, "false AS is_pivot", "pmod(xxhash64(draw), chunks) AS chunk")
     copied = pivots.selectExpr(*shared, "true AS is_pivot", "explode(sequence(0L, chunks - 1)) AS chunk")
-    assigned = map_groups(
+    return map_groups(
         chunked.unionByName(copied),
         ["space", "chunk"],
         partial(_choose_cells, radius),
         f"node long, copies long, vector {points.schema['vector'].dataType.simpleString()}, "
-        "own long, cells array<long>",
+        "own long, visits array<long>",
     )
-    listed = assigned.selectExpr("node", "copies", "vector", "own", "explode(cells) AS cell")
-    return listed.selectExpr("cell", "cell = own AS home", "node", "copies", "vector")
 
 
 def _choose_cells(radius: float, chunk: pa.RecordBatch) -> Columns:
-    """Each point's own cell and all the cells that it goes to. A cell is named after its pivot."""
+    """Each point's own cell and the cells that it visits. A cell is named after its pivot."""
     is_pivot = chunk["is_pivot"].to_numpy(zero_copy_only=False)
     points, pivots = chunk.filter(~is_pivot), chunk.filter(is_pivot).sort_by("node")
     described = points["node"], points["copies"], points["vector"]
     if not len(pivots) or not len(points):
-        return *described, points["space"], [[space] for space in points["space"].to_pylist()]
+        return *described, points["space"], [[]] * len(points)
 
     centres, names = _unit_vectors(pivots["vector"]), pivots["node"].to_numpy()
     cosines = _unit_vectors(points["vector"]) @ centres.T
     own, distances = cosines.argmax(axis=1), _distances(cosines)
-    within_reach = distances <= distances.min(axis=1, keepdims=True) + 2 * radius + _SLACK
-    # In Euclidean space the bound is sharper: the wall between the two cells must be within reach too.
+    visits = distances <= distances.min(axis=1, keepdims=True) + radius + _SLACK
+    # In Euclidean space the bound is sharper: one partner is within half the radius of the cells' wall.
     lead = cosines.max(axis=1, keepdims=True) - cosines
-    within_reach &= lead <= radius * _distances(centres[own] @ centres.T) + _SLACK
-    # Of two cells, only one visits the other, so that a pair meets once. Parity evens out the load.
-    other, home = np.arange(len(names)), own[:, None]
-    goes = within_reach & ((other > home) == ((other + home) % 2 == 0)) | (other == home)
-    return *described, names[own], [names[chosen] for chosen in goes]
-
-
-def _tiles(placed: DataFrame, block_size: int) -> DataFrame:
-    """Cut each cell into blocks, and pair every home block with itself and with each later block."""
-    sizes = placed.groupBy("cell").agg(
-        F.ceil(F.count_if("home") / block_size).alias("homes"),
-        F.ceil(F.count_if(~F.col("home")) / block_size).alias("visitors"),
+    visits &= lead <= radius / 2 * _distances(centres[own] @ centres.T) + _SLACK
+    visits[np.arange(len(own)), own] = False
+    return *described, names[own], to_lists(names[np.nonzero(visits)[1]], offsets_of(visits.sum(axis=1)))
+
+
+def _tiles(placed: DataFrame, cell_size: int) -> DataFrame:
+    """Pair every ``block`` of a cell's own points, the hosts, with every ``party`` of all its points.
+
+    Most cells are a single tile. A point that is both host and guest in a tile is sent to it once.
+    """
+    seated = placed.withColumn("cell", F.explode(F.array_prepend("visits", F.col("own"))))
+    sizes = seated.groupBy("cell").agg(
+        F.ceil(F.expr("count_if(cell = own)") / (_CELLS_PER_BLOCK * cell_size)).alias("blocks"),
+        F.ceil(F.count("*") / (_CELLS_PER_PARTY * cell_size)).alias("parties"),
     )
-    blocked = Lookup.of(sizes.where("homes > 0"), ["cell"]).attach(placed, "inner").selectExpr(
-        "*",
-        "if(home, 0, homes) + pmod(xxhash64(node), if(home, homes, visitors)) AS block",
-        "explode(sequence(0L, if(home, homes + visitors, homes) - 1)) AS other",
+    dealt = (
+        Lookup.of(sizes.where("blocks > 1 OR parties > 1"), ["cell"])
+        .attach(seated)
+        .withColumns({name: F.greatest(name, F.lit(1)) for name in ("blocks", "parties")})
+        .withColumn("own_block", F.expr("if(cell = own, pmod(xxhash64(node), blocks), NULL)"))
+        .withColumn("own_party", F.expr("pmod(xxhash64(node, 1), parties)"))
     )
-    return blocked.selectExpr(
+    as_guest = "transform(sequence(0L, blocks - 1), no -> named_struct('block', no, 'party', own_party))"
+    as_host = "transform(sequence(0L, parties - 1), no -> named_struct('block', own_block, 'party', no))"
+    listed = dealt.selectExpr("*", f"inline(if(cell = own, array_union({as_guest}, {as_host}), {as_guest}))")
+    return listed.selectExpr(
         "cell",
-        "least(block, other) AS low",
-        "greatest(block, other) AS high",
-        "block <= other AS in_low",
-        "block >= other AS in_high",
+        "block",
+        "party",
+        "block <=> own_block AS is_host",
+        "party = own_party AS is_guest",
+        "own",
+        "if(block = own_block, filter(visits, other -> other < cell), NULL) AS earlier_visits",
         "node",
         "copies",
         "vector",
@@ -163,20 +193,54 @@ def _tiles(placed: DataFrame, block_size: int) -> DataFrame:
 
 
 def _join_tile(threshold: float, tile: pa.RecordBatch) -> Columns:
-    """For each point with links in the tile, the rows it links to and the first point it reaches."""
+    """For each point with links in the tile, the rows it links to and the first point it reaches.
+
+    A pair may meet twice and must count once. Of one cell, it counts where the host is the earlier
+    point. Of two cells that each visit the other, it counts in the earlier cell.
+    """
     tile = tile.sort_by("node")
-    nodes, copies, vectors = tile["node"].to_numpy(), tile["copies"].to_numpy(), _scaled(tile["vector"])
-    low, high = (np.flatnonzero(tile[side].to_numpy(zero_copy_only=False)) for side in ("in_low", "in_high"))
-    squares = np.einsum("ij,ij->i", vectors, vectors)
-    linked = vectors[low] @ vectors[high].T / np.sqrt(np.outer(squares[low], squares[high])) >= threshold
-    left, right = np.nonzero(np.triu(linked, 1) if tile["low"][0] == tile["high"][0] else linked)
-    left, right = low[left], high[right]
-
-    links = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
-    roots, has_links = smallest_reachable(len(nodes), left, right), links > 0
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    cells, cell_no = np.unique(tile["own"].to_numpy(), return_inverse=True)
+    visited, offsets = from_lists(tile["earlier_visits"])
+    present = np.isin(visited, cells)
+    has_visited = np.zeros((len(nodes), len(cells)), bool)
+    has_visited[owners(offsets)[present], cells.searchsorted(visited[present])] = True
+
+    links, roots = np.zeros(len(nodes)), np.arange(len(nodes))
+    for host, guest in _close_pairs(threshold, tile):
+        counted = np.where(cell_no[host] == cell_no[guest], host < guest, ~has_visited[host, cell_no[guest]])
+        host, guest = host[counted], guest[counted]
+        links += np.bincount(host, copies[guest], len(nodes)) + np.bincount(guest, copies[host], len(nodes))
+        roots = smallest_reachable(len(nodes), roots[host], roots[guest])[roots]
+    has_links = links > 0
     return nodes[has_links], links[has_links].astype(np.int64), nodes[roots[has_links]]
 
 
+def _close_pairs(threshold: float, tile: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of the hosts and guests whose cosine reaches the threshold, for a few guests at a time."""
+    hosts, guests = (np.flatnonzero(tile[x].to_numpy(zero_copy_only=False)) for x in ("is_host", "is_guest"))
+    if not len(hosts):
+        return
+    vectors = tile["vector"]
+    host_units = _unit_vectors(vectors.take(hosts))
+    for start in range(0, len(guests), _GUESTS_AT_ONCE):
+        party = guests[start : start + _GUESTS_AT_ONCE]
+        cosines = (_unit_vectors(vectors.take(party)) @ host_units.T).ravel()
+        close = np.flatnonzero(cosines >= threshold - _DOUBT)
+        host, guest = hosts[close % len(hosts)], party[close // len(hosts)]
+        linked = cosines[close] > threshold + _DOUBT
+        doubtful = np.flatnonzero(~linked)
+        for first in range(0, len(doubtful), len(hosts)):
+            at = doubtful[first : first + len(hosts)]
+            linked[at] = _cosines(vectors.take(host[at]), vectors.take(guest[at])) >= threshold
+        yield host[linked], guest[linked]
+
+
+def _cosines(left: pa.Array, right: pa.Array) -> np.ndarray:
+    a, b = _scaled(left), _scaled(right)
+    return (a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))
+
+
 def _scaled(vectors: pa.Array) -> np.ndarray:
     """Doubles, scaled exactly by a power of two so that their squares neither overflow nor vanish."""
     matrix = to_matrix(vectors).astype(np.float64)

@@ -3,9 +3,10 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from plimsoll.llm.embedding_dedup import embedding_groups
+from plimsoll.llm.embedding_dedup import _choose_cells, embedding_groups
 from tests.llm.corpus import by_id, components, with_clashes
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
@@ -28,6 +29,30 @@ def test_links_and_components_equal_those_of_all_pairs(spark, dimensions, max_pi
     assert by_id(groups, "n_links", "component_id") == list(expected)
 
 
+def test_few_visits_bring_all_partners_together():
+    random = np.random.default_rng(1)
+    vectors = random.normal(size=(2_100, 64))
+    vectors[1_100:] = vectors[100:1_100] + random.normal(0, 0.19, (1_000, 64))
+    numbers = np.arange(len(vectors))
+    columns = {"node": numbers, "copies": numbers, "vector": vectors.tolist(), "is_pivot": numbers < 100}
+    *_, own, visits = _choose_cells(0.2, pa.record_batch(columns))
+    reached = [{cell, *others} for cell, others in zip(own, visits.to_pylist())]
+
+    units = vectors[100:] / np.linalg.norm(vectors[100:], axis=1, keepdims=True)
+    partners = np.argwhere(np.triu(units @ units.T >= 0.98, 1))
+    assert sum(own[a] != own[b] for a, b in partners) > 100
+    assert all(own[a] in reached[b] or own[b] in reached[a] for a, b in partners)
+    assert len(visits.flatten()) < 12 * len(own)
+
+
+def test_repeated_vectors_get_their_verdict_without_a_broadcast(spark, as_if_large):
+    angles = [no // 2 * 0.15 for no in range(12)] + [2.0] * 30 + [3.0]
+    rows = [(no, [math.cos(angle), math.sin(angle)], 1) for no, angle in enumerate(angles)]
+    groups = embedding_groups(spark.createDataFrame(rows, SCHEMA), cell_size=1)
+    chain = [(3, 0)] * 2 + [(5, 0)] * 8 + [(3, 0)] * 2
+    assert by_id(groups, "n_links", "component_id") == [*chain, *[(29, 12)] * 30, (0, 42)]
+
+
 def test_odd_rows_get_their_stated_results(spark):
     rows = [
         (None, [1.0, 0.0], 1),
