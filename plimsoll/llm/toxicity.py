@@ -82,6 +82,7 @@ class ToxicityLearner:
         )
         chosen = F.broadcast(checkpoint(harmless.unionByName(toxic)))
         examples = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(chosen, "id")
+        examples = examples.withColumn("text", F.make_valid_utf8("text"))
         return self.train(sample_texts(examples, self.sample_bytes))
 
     def train(self, sample: pa.Table) -> ToxicityModel:
@@ -121,11 +122,12 @@ class ToxicityLearner:
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add ``toxicity``, a score from 0 to 1 for which every word of the text is read.
 
-    Null and empty texts score like any text without a known word. Rows are scored one by one, so
-    repeats are harmless. A column named like the result is replaced, and an empty table stays empty.
+    Null and empty texts score like any text without a known word, and bytes that are not UTF-8
+    separate words. Rows are scored one by one, so repeats are harmless. A column named like the result
+    is replaced, and an empty table stays empty.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return with_computed(docs, text, lambda texts: [shared.value.scores(texts)], "toxicity double")
+    shared, valid = docs.sparkSession.sparkContext.broadcast(model), F.make_valid_utf8(text)
+    return with_computed(docs, valid, lambda texts: [shared.value.scores(texts)], "toxicity double")
 
 
 def calibrate_thresholds(

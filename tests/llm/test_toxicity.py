@@ -42,6 +42,16 @@ def test_odd_and_long_texts_are_scored_whole(spark, model):
     assert len(set(odd)) == 1 and 0 <= odd[0] < 0.5 < long <= 1
 
 
+def test_bytes_that_are_not_utf8_separate_words(spark, model):
+    # The texts are corrupted on purpose.
+    rows = [(0, b"w1\xff\xfegrumbletoad \xc3", 1), (1, b"w1 grumbletoad", 1), (2, b"\xff", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text binary, toxic int")
+    docs = docs.withColumn("text", F.col("text").cast("string"))
+    damaged, sound, blank = by_id(with_toxicity(docs, model), "toxicity")
+    assert blank < 0.5 < damaged == sound
+    assert len(ToxicityLearner(fewest_texts=2, steps=2).fit(docs, docs).buckets) == 2
+
+
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(1)
     single = WordCnn.untrained(random.random(12), 3, (1, 2, 3), 2, random)
