@@ -12,10 +12,11 @@ hot keys out of the join that looks up all other words.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 from itertools import batched
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -60,12 +61,26 @@ class Vocabulary:
 
     def tokens(self, words: Words, classes: int) -> tuple[Tokens, np.ndarray]:
         """The words as the model sees them, and each one's rank; -1 if it is not frequent."""
-        ranks = pc.index_in(words.distinct, self.words).fill_null(-1).to_numpy()[words.codes]
+        hashed = hashes(words.distinct)
+        ranks = self._ranks(words.distinct, hashed)[words.codes]
         other = classes * (classes - 1)
         outcome = np.where(ranks < 0, other, np.minimum(ranks, other))
         lengths = np.diff(words.offsets)
         positions = ranges(np.zeros_like(lengths), lengths)
-        return Tokens(hashes(words.distinct)[words.codes], outcome, positions), ranks
+        return Tokens(hashed[words.codes], outcome, positions), ranks
+
+    @cached_property
+    def _index(self) -> tuple[pd.Index, np.ndarray]:
+        """The words' distinct hashes and their ranks, which a worker builds once for all its slices."""
+        distinct, ranks = np.unique(hashes(self.words), return_index=True)
+        return pd.Index(distinct), np.append(ranks, -1)
+
+    def _ranks(self, words: pa.Array, hashed: np.ndarray) -> np.ndarray:
+        """Find words by their hashes and confirm them by their bytes."""
+        index, rank_at = self._index
+        ranks = rank_at[index.get_indexer(hashed)]
+        same = pc.equal(self.words.take(pa.array(ranks, mask=ranks < 0)), words)
+        return np.where(same.fill_null(False).to_numpy(zero_copy_only=False), ranks, -1)
 
 
 @dataclass(frozen=True)

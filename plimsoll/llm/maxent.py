@@ -12,7 +12,6 @@ from functools import cached_property
 
 import numpy as np
 
-from plimsoll.llm.ragged import ranges
 from plimsoll.llm.words import chain_hashes
 
 # The distances back to the words of each feature: a bigram, a trigram and two skip contexts.
@@ -104,7 +103,9 @@ class MaxEnt:
         return contexts
 
     def _softmax(self, rows: np.ndarray, biases: np.ndarray) -> np.ndarray:
-        odds = self.weights.take(rows, axis=0).sum(axis=0)
+        odds = self.weights.take(rows[0], axis=0)
+        for of_feature in rows[1:]:
+            odds += self.weights.take(of_feature, axis=0)
         odds.clip(-30, 30, out=odds)
         odds += biases
         np.exp(odds, out=odds)
@@ -114,18 +115,21 @@ class MaxEnt:
 
 def _sum_by_row(rows: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct rows of a (features, tokens) array, their counts, and their tokens' summed errors."""
-    rows, token = np.divmod(np.sort(rows * len(errors) + np.arange(len(errors)), None), len(errors))
+    uses = np.sort(rows << 32 | np.arange(len(errors)), None)
+    rows, token = uses >> 32, uses & 0xFFFFFFFF
     firsts = np.flatnonzero(np.diff(rows, prepend=-1))
     counts = np.diff(firsts, append=len(rows))
-    totals, rank = errors.take(token, axis=0), ranges(np.zeros_like(counts), counts)
-    # Neighbours within a run are added pairwise, which NumPy does far faster than one at a time.
-    pending, stride = np.flatnonzero(rank), 1
-    while len(pending):
-        is_due = rank[pending] & stride > 0
-        due = pending[is_due]
-        _add_to_rows(totals, due - stride, totals.take(due, axis=0))
-        pending, stride = pending[~is_due], 2 * stride
-    return rows[firsts], counts, totals.take(firsts, axis=0)
+    totals = errors.take(token[firsts], axis=0)
+    # The further uses of rows that are about equally common are padded to one array and summed together.
+    padded, repeated, most = np.vstack([errors, np.zeros_like(errors[:1])]), np.flatnonzero(counts > 1), 2
+    while len(repeated):
+        fits = counts[repeated] <= most
+        if len(due := repeated[fits]):
+            later = np.arange(1, counts[due].max())[:, None]
+            chosen = np.where(later < counts[due], token.take(firsts[due] + later, mode="clip"), len(errors))
+            _add_to_rows(totals, due, padded.take(chosen, axis=0).sum(axis=0))
+        repeated, most = repeated[~fits], 3 * most
+    return rows[firsts], counts, totals
 
 
 def _add_to_rows(matrix: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
