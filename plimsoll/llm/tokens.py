@@ -9,19 +9,23 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from plimsoll.llm.ragged import offsets_of, owners, ranges, to_binary
+from plimsoll.llm.ragged import from_binary, offsets_of, owners, ranges, to_binary, to_lists
 from plimsoll.llm.tasks import Columns, map_partitions, text_slices
-from plimsoll.llm.words import WordMemo, split_words
+from plimsoll.llm.words import WordMemo, Words, split_words
 
 _WORDS_PER_CALL = 256
 
 # A word that is one token in common vocabularies, and rare in prose.
 _SEPARATOR = " ^ "
 
+# The punctuation that commonly follows a word.
+_STOPS = ".,:;!?"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -69,10 +73,13 @@ class _Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids and offsets of the texts."""
-        if self._memo:
-            return self._memo.ids(split_words(texts))
-        ids, lengths = self._encode_each(texts.fill_null("").to_pylist())
-        return ids, offsets_of(lengths)
+        if not self._memo:
+            ids, lengths = self._encode_each(texts.fill_null("").to_pylist())
+            return ids, offsets_of(lengths)
+        words = split_words(texts)
+        if self._folds_and_detaches:
+            return words.expand(*self._memo.ids(_stems_and_stops(words.distinct)))
+        return self._memo.ids(words)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -88,6 +95,14 @@ class _Encoder:
         by_word, _ = self._encode_each(probe.split())
         return WordMemo(self._encode_words) if self._ids(probe) == by_word.tolist() else None
 
+    @cached_property
+    def _folds_and_detaches(self) -> bool:
+        """Whether the tokenizer ignores case and encodes a word apart from the punctuation after it."""
+        added = (token.content.strip(_STOPS) for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join(f"WoRd{stop} Élan{stop}{stop}" for stop in _STOPS)
+        parted = " ".join(f"word {stop} Élan {stop}{stop}" for stop in _STOPS)
+        return all(stem and not stem.isalpha() for stem in added) and self._ids(probe) == self._ids(parted)
+
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
@@ -112,3 +127,20 @@ class _Encoder:
         calls = list(batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)) or [()]
         ids, lengths = map(np.concatenate, zip(*map(self._encode_joined, calls)))
         return ids, offsets_of(lengths)
+
+
+def _stems_and_stops(words: pa.Array) -> Words:
+    """Each word's parts, so that ``Word,`` and ``word`` share one entry of the memo.
+
+    Only a word of letters and final stops is touched. Its stops are cut off only after A to Z, since
+    normalising another letter may leave a combining mark that joins them.
+    """
+    stems = pc.ascii_rtrim(words, _STOPS)
+    is_plain = pc.utf8_is_alpha(stems)
+    content, offsets = from_binary(pc.if_else(is_plain, pc.ascii_lower(words), words))
+    stem_ends = offsets[:-1] + pc.binary_length(stems).to_numpy()
+    plain = np.flatnonzero(is_plain.to_numpy(zero_copy_only=False))
+    parted = plain[content[stem_ends[plain] - 1] < 128]
+    cuts = np.repeat(offsets, 2)[1:]
+    cuts[2 * parted + 1] = stem_ends[parted]
+    return Words.of(to_lists(to_binary(content, cuts).cast(pa.string()), 2 * np.arange(len(offsets))))

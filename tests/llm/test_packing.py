@@ -2,16 +2,18 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from plimsoll.llm.packing import assemble_sequences, pack_documents, pack_pieces, plan_slots
 from plimsoll.llm.queries import PACKING_VOCABULARY
-from plimsoll.llm.tokens import token_pieces, tokenizer_file
+from plimsoll.llm.tokens import _Encoder, token_pieces, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
 
@@ -66,6 +68,25 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, vocabulary):
     assert sorted(pieces.collect()) == expected
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    path = tokenizer_file(PACKING_VOCABULARY)
+    return _Encoder(Path(path).read_bytes()), Tokenizer.from_file(path)
+
+
+FRAGMENTS = [*"aBJsS'.,!?- 7éÉΣİ\u030c\u0958\u00a0^", "Word", "<|endoftext|>", "<|ENDOFTEXT|>"]
+
+
+@settings(deadline=None, max_examples=500)
+@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=4))
+def test_variants_of_a_word_share_the_memo_without_changing_any_id(encoders, texts):
+    encoder, tokenizer = encoders
+    ids, offsets = encoder.encode(pa.array(texts))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoder._folds_and_detaches
+    assert [each.tolist() for each in np.split(ids, offsets[1:-1])] == expected
+
+
 def test_words_that_hold_the_separator_or_yield_no_id_keep_their_boundaries(spark):
     texts = [prose(random.Random(3), 2_000), "x^2", "^", "a ^ b ^^ c^", "\u00a0", "\u2003 d \u0301"]
     path = tokenizer_file(PACKING_VOCABULARY)
