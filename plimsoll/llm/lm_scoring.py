@@ -2,11 +2,11 @@
 
 A text's tokens are its words, with A to Z in lower case, and one end token. The base model gives a
 token with count c the probability (c + 1) / (N + V + 1), where N is the number of training tokens and V
-that of distinct ones. The maximum-entropy model predicts from the context which of the commonest
-tokens comes next, or that another one does; the others share that chance as in the base model.
+that of distinct ones. The maximum-entropy model predicts the next token itself from the context: every
+training token is an outcome of its own, and one more outcome stands for those that training never met.
 
-The counts are exact and stay in a table. Only those of frequent words are broadcast, which keeps the
-hot keys out of the join that looks up all other words.
+The counts are exact and stay in a table, where each word has a rank. Only the frequent words are
+broadcast. A join looks up the ranks of all others, once per block of texts, so it has no hot keys.
 """
 
 import math
@@ -19,16 +19,18 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plimsoll.llm.class_tree import ClassTree
 from plimsoll.llm.maxent import FEATURES, MaxEnt, Tokens
-from plimsoll.llm.ragged import offsets_of, ranges, sums, to_lists
+from plimsoll.llm.ragged import offsets_of, sums, to_lists
 from plimsoll.llm.tasks import Columns, map_partitions, text_slices
 from plimsoll.llm.totals import add_up_partitions
 from plimsoll.llm.words import Words, folded_words, hashes
-from plimsoll.storage import checkpoint
+from plimsoll.storage import checkpoint, discarding_shuffles, releasing_checkpoints
 
 # No word is empty, so the empty string can stand for the end of a text.
 _END = ""
@@ -38,36 +40,45 @@ _SLICES_PER_COUNT = 6
 # Updates are sent in multiples of this, which lets them compress well.
 _UPDATE_UNIT = 2.0**-10
 
+# Spark's increasing ids count a partition's rows in this many low bits, below the partition's number.
+_ROW_BITS = 33
+
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The frequent ``words`` by falling ``counts``, and the totals of all training tokens."""
+    """The frequent ``words`` by rank, and how many of all words (``repeats``) have each of ``counts``.
+
+    Ranks start at 0 and follow the falling counts. Unknown words share the rank after the last word's,
+    for which the counts end in one 0.
+    """
 
     words: pa.Array
     counts: np.ndarray
-    n_tokens: int
-    n_distinct: int
+    repeats: np.ndarray
+
+    @property
+    def n_tokens(self) -> int:
+        return int(self.counts @ self.repeats)
+
+    @property
+    def n_distinct(self) -> int:
+        return int(self.repeats.sum()) - 1
 
     @property
     def denominator(self) -> int:
         return self.n_tokens + self.n_distinct + 1
 
-    def prior(self, classes: int) -> np.ndarray:
-        """The base probabilities of the outcomes. The last class has one member: any other token."""
-        masses = np.zeros(classes * classes, np.int64)
-        own = self.counts[: len(masses) - classes] + 1
-        masses[: len(own)], masses[-classes] = own, self.denominator - own.sum()
-        return (masses / self.denominator).reshape(classes, classes)
-
-    def tokens(self, words: Words, classes: int) -> tuple[Tokens, np.ndarray]:
-        """The words as the model sees them, and each one's rank; -1 if it is not frequent."""
-        hashed = hashes(words.distinct)
-        ranks = self._ranks(words.distinct, hashed)[words.codes]
-        other = classes * (classes - 1)
-        outcome = np.where(ranks < 0, other, np.minimum(ranks, other))
-        lengths = np.diff(words.offsets)
-        positions = ranges(np.zeros_like(lengths), lengths)
-        return Tokens(hashed[words.codes], outcome, positions), ranks
+    def base_scores(self, ranks: np.ndarray) -> np.ndarray:
+        """The log10 probability of each rank in the base model."""
+        scores = np.log10((self.counts + 1) / self.denominator)
+        return scores[np.cumsum(self.repeats).searchsorted(ranks, "right")]
+
+    def ranks(self, words: pa.Array) -> np.ndarray:
+        """Find words by their hashes and confirm them by their bytes; -1 for those not found here."""
+        index, rank_at = self._index
+        ranks = rank_at[index.get_indexer(hashes(words))]
+        same = pc.equal(self.words.take(pa.array(ranks, mask=ranks < 0)), words)
+        return np.where(same.fill_null(False).to_numpy(zero_copy_only=False), ranks, -1)
 
     @cached_property
     def _index(self) -> tuple[pd.Index, np.ndarray]:
@@ -75,17 +86,10 @@ class Vocabulary:
         distinct, ranks = np.unique(hashes(self.words), return_index=True)
         return pd.Index(distinct), np.append(ranks, -1)
 
-    def _ranks(self, words: pa.Array, hashed: np.ndarray) -> np.ndarray:
-        """Find words by their hashes and confirm them by their bytes."""
-        index, rank_at = self._index
-        ranks = rank_at[index.get_indexer(hashed)]
-        same = pc.equal(self.words.take(pa.array(ranks, mask=ranks < 0)), words)
-        return np.where(same.fill_null(False).to_numpy(zero_copy_only=False), ranks, -1)
-
 
 @dataclass(frozen=True)
 class TextModel:
-    """The ``count`` of every training ``word``, the frequent part of that table, and the weights."""
+    """The ``count`` and ``rank`` of every training ``word``, a summary of that table, and the weights."""
 
     counts: DataFrame
     vocabulary: Vocabulary
@@ -98,33 +102,17 @@ class TextModel:
         met) and ``train_tokens``. A null or empty text is just the end token. Null and repeated ids
         are harmless, other columns are ignored, and an empty table gives an empty table.
         """
-        shared = docs.sparkSession.sparkContext.broadcast((self.vocabulary, self.maxent))
         rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-        schema = "id long, n_tokens long, log_counts double, lift double, rare array<string>"
-        partly = map_partitions(rows, partial(_score_frequent, shared), schema)
-        partly = checkpoint(partly.withColumn("row", F.monotonically_increasing_id()))
-
-        # Decimals add up to the same sum in any order.
-        log_count = F.log10(F.col("count") + 1).cast("decimal(18, 15)")
-        looked_up = (
-            partly.select("row", F.explode("rare").alias("word"))
-            .join(self.counts, "word")
-            .groupBy("row")
-            .agg(F.count("*").alias("rare_known"), F.sum(log_count).cast("double").alias("rare_logs"))
-        )
-        log_counts = F.col("log_counts") + F.coalesce("rare_logs", F.lit(0.0))
-        base = log_counts - F.col("n_tokens") * math.log10(self.vocabulary.denominator)
-        return (
-            partly.withColumn("n_frequent", F.col("n_tokens") - F.size("rare"))
-            .join(looked_up, "row", "left")
-            .select(
-                F.col("id").alias(key),
-                "n_tokens",
-                F.expr("n_frequent + coalesce(rare_known, 0) AS n_known"),
-                F.lit(self.vocabulary.n_tokens).cast("long").alias("train_tokens"),
-                base.alias("base_score"),
-                (base + F.col("lift")).alias("score"),
-            )
+        blocks = _ranked_blocks(rows, self.counts, self.vocabulary)
+        shared = docs.sparkSession.sparkContext.broadcast((self.vocabulary, self.maxent))
+        schema = "id long, n_tokens long, n_known long, base_score double, score double"
+        return map_partitions(blocks, partial(_score, shared), schema).select(
+            F.col("id").alias(key),
+            "n_tokens",
+            "n_known",
+            F.lit(self.vocabulary.n_tokens).cast("long").alias("train_tokens"),
+            "base_score",
+            "score",
         )
 
 
@@ -132,11 +120,11 @@ class TextModel:
 class TextModelLearner:
     """The model's shape and its training, which passes once over every token of every text.
 
-    There are ``classes`` squared outcomes and ``2 ** table_bits`` rows of ``classes`` weights. The texts
-    are dealt into ``rounds``. In a round every task starts from the shared weights and takes gradient
-    steps on its texts; the tasks' changes are then averaged, row by row, by how often each used the
-    row. So the weights, unlike the counts, vary a little with the partitioning. The counts of at most
-    ``frequent_words`` are broadcast.
+    Each decision on the way to a word is among at most ``classes`` members, and there are
+    ``2 ** table_bits`` rows of that many weights. The texts are dealt into ``rounds``. In a round every
+    task starts from the shared weights and takes gradient steps on its texts; the tasks' changes are
+    then averaged, row by row, by how often each used the row. So the weights, unlike the counts, vary a
+    little with the partitioning. At most ``frequent_words`` are broadcast, which only saves lookups.
     """
 
     classes: int = 32
@@ -148,40 +136,49 @@ class TextModelLearner:
 
     def fit(self, docs: DataFrame, text: str = "text") -> TextModel:
         """Learn from all rows; repeated ones count each time. Without rows every token is unknown."""
-        context = docs.sparkSession.sparkContext
         rows = docs.select(F.col(text).alias("text"))
-        partial_counts = map_partitions(rows, _count_words, "word string, count long")
-        counts = checkpoint(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-        vocabulary = self._vocabulary(counts)
+        with discarding_shuffles(docs.sparkSession):
+            partial_counts = map_partitions(rows, _count_words, "word string, count long")
+            counts = checkpoint(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
+            counts, vocabulary = self._rank(counts)
+            with releasing_checkpoints():
+                by_round = rows.select(F.pmod(F.xxhash64("text"), F.lit(self.rounds)).alias("id"), "text")
+                model = self._train(checkpoint(_ranked_blocks(by_round, counts, vocabulary)), vocabulary)
+        return TextModel(counts, vocabulary, model)
 
-        model = MaxEnt.untrained(vocabulary.prior(self.classes), self.table_bits, self.features)
-        predicted = replace(vocabulary, words=pa.concat_arrays([vocabulary.words[: model.prior.size]]))
+    def _train(self, blocks: DataFrame, vocabulary: Vocabulary) -> MaxEnt:
+        """Learn from blocks in which a text's id is the number of its round."""
+        context = blocks.sparkSession.sparkContext
+        tree = ClassTree(vocabulary.counts + 1, vocabulary.repeats, self.classes)
+        model = MaxEnt.untrained(tree, self.table_bits, self.features)
         # A task sends a table of changes however little it read, so it gets about a token per weight.
         cores, tokens_per_task = context.defaultParallelism, self.rounds * model.weights.size
-        dealt = rows.coalesce(cores * (1 + vocabulary.n_tokens // (cores * tokens_per_task)))
+        dealt = blocks.coalesce(cores * (1 + vocabulary.n_tokens // (cores * tokens_per_task)))
         for round_no in range(self.rounds):
-            shared = context.broadcast((predicted, model))
+            shared = context.broadcast((vocabulary, model))
             changes = add_up_partitions(
-                dealt.where(F.pmod(F.xxhash64("text"), F.lit(self.rounds)) == round_no),
-                partial(_learn, shared, self.rate),
-                model.weights.size + model.uses.size,
+                dealt, partial(_learn, shared, self.rate, round_no), model.weights.size + model.uses.size
             )
             shared.destroy()
             uses, moves = changes[: model.uses.size], changes[model.uses.size :].reshape(model.weights.shape)
             weights = model.weights + moves * _UPDATE_UNIT / np.maximum(uses, 1)[:, None]
             model = replace(model, weights=weights, uses=model.uses + uses)
-        return TextModel(counts, vocabulary, model)
+        return model
 
-    def _vocabulary(self, counts: DataFrame) -> Vocabulary:
-        """Collect the words above the lowest count that leaves at most ``frequent_words`` of them."""
+    def _rank(self, counts: DataFrame) -> tuple[DataFrame, Vocabulary]:
+        """Add each word's ``rank``, and collect the frequent words and how often each count occurs."""
+        ordered = counts.orderBy(F.desc("count"), "word").withColumn("row", F.monotonically_increasing_id())
+        ordered = checkpoint(ordered).withColumn("part", F.shiftright("row", _ROW_BITS).cast("int"))
         # N tokens have fewer than sqrt(2N) different counts.
-        histogram = counts.groupBy("count").agg(F.count("*").alias("words")).toArrow()
-        count, words = (x.to_numpy() for x in histogram.sort_by([("count", "descending")]).columns)
-        too_common = count[np.cumsum(words) > self.frequent_words].max(initial=0)
-        frequent = counts.where(F.col("count") > int(too_common)).toArrow()
-        frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
-        totals = int(count @ words), int(words.sum())
-        return Vocabulary(frequent["word"].combine_chunks(), frequent["count"].to_numpy(), *totals)
+        histogram = ordered.groupBy("part", "count").agg(F.count("*").alias("words")).toArrow()
+        part, count, words = (column.to_numpy() for column in histogram.columns)
+        before = F.lit(offsets_of(np.bincount(part, words).astype(np.int64)))[F.col("part")]
+        ranked = ordered.select("word", "count", (before + F.col("row") % (1 << _ROW_BITS)).alias("rank"))
+
+        frequent = ranked.where(F.col("rank") < self.frequent_words).toArrow().sort_by("rank")
+        repeats = pd.Series(np.append(words, 1)).groupby(np.append(count, 0)).sum().iloc[::-1]
+        summary = frequent["word"].combine_chunks(), repeats.index.to_numpy(), repeats.to_numpy()
+        return ranked, Vocabulary(*summary)
 
 
 def text_tokens(texts: pa.Array) -> Words:
@@ -200,31 +197,82 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield words.distinct.filter(counts > 0), counts[counts > 0]
 
 
-def _learn(shared: Broadcast, rate: float, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+def _ranked_blocks(rows: DataFrame, counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """A row per slice of texts, from which ``_decode`` tells the rank of every token.
+
+    A frequent word's code is its rank, and the block's other words are numbered on from there. ``found``
+    has the place among those and the rank of each that training met, both in one number.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    schema = "ids array<long>, lengths array<long>, codes binary, rare array<string>"
+    blocks = map_partitions(rows, partial(_encode, shared), schema)
+    blocks = checkpoint(blocks.withColumn("block", F.monotonically_increasing_id()))
+    pair = F.col("pos").cast("long") * vocabulary.n_distinct + F.col("rank")
+    # Blocks are small for the work they hold, so they keep the texts' number of tasks.
+    tasks = max(1, blocks.rdd.getNumPartitions())
+    found = (
+        blocks.select("block", F.posexplode("rare").alias("pos", "word"))
+        .join(counts, "word")
+        .select("block", pair.alias("pair"))
+        .repartition(tasks, "block")
+        .groupBy("block")
+        .agg(F.collect_list("pair").alias("found"))
+    )
+    packed = blocks.select("block", "ids", "lengths", "codes", F.size("rare").alias("n_rare"))
+    return packed.repartition(tasks, "block").join(found.hint("merge"), "block", "left")
+
+
+def _encode(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    vocabulary = shared.value
+    for part in text_slices(batches):
+        words = text_tokens(part["text"])
+        codes = vocabulary.ranks(words.distinct)
+        rare = np.flatnonzero(codes < 0)
+        codes[rare] = len(vocabulary.words) + np.arange(len(rare))
+        # The codes compress better with their first bytes together, then their second ones, and so on.
+        planes = codes.astype("<u4")[words.codes].view(np.uint8).reshape(-1, 4).T
+        lists = part["id"], np.diff(words.offsets), words.distinct.take(rare)
+        ids, lengths, rare_words = (to_lists(values, np.array([0, len(values)])) for values in lists)
+        yield ids, lengths, [zstandard.compress(planes.tobytes(), 1)], rare_words
+
+
+def _decode(
+    vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Per block: the ids and lengths of its texts, and the ranks of their tokens."""
+    frequent, unknown = np.arange(len(vocabulary.words)), vocabulary.n_distinct
+    for batch in batches:
+        for block in batch.to_struct_array():
+            rare = np.full(block["n_rare"].as_py(), unknown)
+            if block["found"].is_valid:
+                places, ranks = np.divmod(block["found"].values.to_numpy(), vocabulary.n_distinct)
+                rare[places] = ranks
+            planes = np.frombuffer(zstandard.decompress(block["codes"].as_py()), np.uint8).reshape(4, -1)
+            codes = np.stack(planes, axis=1).view("<u4").ravel()
+            yield block["ids"].values, block["lengths"].values.to_numpy(), np.append(frequent, rare)[codes]
+
+
+def _learn(shared: Broadcast, rate: float, round_no: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     """How often the task used each row, and then each weight's change times that number."""
     vocabulary, start = shared.value
     model = replace(start, weights=start.weights.copy(), uses=start.uses.astype(np.float64))
-    for part in text_slices(batches):
-        tokens, _ = vocabulary.tokens(text_tokens(part["text"]), len(model.prior))
-        model.learn(tokens, rate)
+    for ids, lengths, ranks in _decode(vocabulary, batches):
+        due = ids.to_numpy() == round_no
+        model.learn(Tokens.of(ranks[np.repeat(due, lengths)], lengths[due]), rate)
     uses = (model.uses - start.uses).astype(np.float32)
     moves = np.rint((model.weights - start.weights) / _UPDATE_UNIT) * uses[:, None]
     return np.concatenate([uses, moves.ravel()])
 
 
-def _score_frequent(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Per text: the frequent tokens' share of the base score, the model's gain, and the other tokens."""
+def _score(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Per text: its id, how many tokens it has and how many are known, and both scores."""
     vocabulary, model = shared.value
-    log_counts = np.append(np.log10(vocabulary.counts + 1), 0.0)
-    for part in text_slices(batches):
-        words = text_tokens(part["text"])
-        tokens, ranks = vocabulary.tokens(words, len(model.prior))
-        lift = model.log_probabilities(tokens) / math.log(10) - np.log10(model.prior.ravel()[tokens.outcomes])
-        rare = np.flatnonzero(ranks < 0)
+    for ids, lengths, ranks in _decode(vocabulary, batches):
+        offsets = offsets_of(lengths)
         yield (
-            part["id"],
-            np.diff(words.offsets),
-            sums(log_counts[ranks], words.offsets),
-            sums(lift, words.offsets),
-            to_lists(words.distinct.take(words.codes[rare]), rare.searchsorted(words.offsets)),
+            ids,
+            lengths,
+            sums(ranks < vocabulary.n_distinct, offsets),
+            sums(vocabulary.base_scores(ranks), offsets),
+            sums(model.log_probabilities(Tokens.of(ranks, lengths)), offsets) / math.log(10),
         )

@@ -1,17 +1,19 @@
 """A hashed maximum-entropy model of the next outcome, with a class-factored softmax.
 
-An outcome is a class and a member of it (Goodman, "Classes for Fast Maximum Entropy Training", 2001).
-Each feature of the context is hashed to one row of weights for the classes and, together with the
-class, to one row for its members (Mikolov et al., "Strategies for Training Large Scale Neural Network
-Language Models", 2011). A token therefore touches two rows per feature, however large the table is.
+An outcome is a class, a member of it (Goodman, "Classes for Fast Maximum Entropy Training", 2001), and
+so on down a tree of classes. Each feature of the context is hashed, together with a class, to one row
+of weights for its members (Mikolov et al., "Strategies for Training Large Scale Neural Network Language
+Models", 2011). A token therefore touches one row per feature and level, however large the table is.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
+import pandas as pd
 
+from plimsoll.llm.class_tree import ClassTree
+from plimsoll.llm.ragged import ranges
 from plimsoll.llm.words import chain_hashes
 
 # The distances back to the words of each feature: a bigram, a trigram and two skip contexts.
@@ -25,34 +27,39 @@ _PRIOR_USES = 64
 
 @dataclass(frozen=True)
 class Tokens:
-    """Texts as one run of tokens: each one's hash, its outcome, and how many precede it in its text."""
+    """Texts as one run of tokens: each one's number from 1, its outcome, and its position in its text."""
 
-    hashes: np.ndarray
+    words: np.ndarray
     outcomes: np.ndarray
     positions: np.ndarray
 
+    @classmethod
+    def of(cls, outcomes: np.ndarray, lengths: np.ndarray) -> "Tokens":
+        """Texts of the given lengths, in which a token is known by its outcome."""
+        return cls((outcomes + 1).astype(np.uint64), outcomes, ranges(np.zeros_like(lengths), lengths))
+
 
 @dataclass(frozen=True)
 class MaxEnt:
     """``weights`` has a power of two of rows, and ``uses`` counts the updates of each.
 
-    ``prior`` holds the unigram probabilities as a square of classes by members. They are the model's
-    fixed biases, so with zero weights it is the unigram model.
+    ``tree`` holds each member's share of its class by unigram counts. They are the model's fixed
+    biases, so with zero weights it is the unigram model.
     """
 
-    prior: np.ndarray
+    tree: ClassTree
     weights: np.ndarray
     uses: np.ndarray
     features: Sequence[Sequence[int]] = FEATURES
 
     @classmethod
-    def untrained(cls, prior: np.ndarray, table_bits: int, features: Sequence[Sequence[int]]) -> "MaxEnt":
+    def untrained(cls, tree: ClassTree, table_bits: int, features: Sequence[Sequence[int]]) -> "MaxEnt":
         rows = 1 << table_bits
-        return cls(prior, np.zeros((rows, len(prior)), np.float32), np.zeros(rows, np.float32), features)
+        return cls(tree, np.zeros((rows, tree.width), np.float32), np.zeros(rows, np.float32), features)
 
     def log_probabilities(self, tokens: Tokens) -> np.ndarray:
         """The natural logarithm of the probability of each token's outcome, given the tokens before it."""
-        result = np.zeros(len(tokens.hashes))
+        result = np.zeros(len(tokens.words))
         for batch, rows, biases, targets in self._decisions(tokens):
             chances = self._softmax(rows, biases)[np.arange(len(targets)), targets]
             result[batch] += np.log(np.maximum(chances, np.finfo(chances.dtype).tiny), dtype=np.float64)
@@ -70,26 +77,22 @@ class MaxEnt:
             gradients *= -steps[:, None]
             _add_to_rows(self.weights, touched, gradients)
 
-    @cached_property
-    def _biases(self) -> np.ndarray:
-        """The log prior of the members in a row per class, and of the classes in a last row."""
-        classes = self.prior.sum(axis=1)
-        shares = np.vstack([self.prior / np.where(classes > 0, classes, 1)[:, None], classes])
-        return np.log(shares, out=np.full(shares.shape, -np.inf), where=shares > 0).astype(np.float32)
-
     def _decisions(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per batch, for the class and then for the member: the tokens, rows, biases and right answers."""
+        """Per batch and level of the tree: the tokens still undecided, rows, biases and right answers."""
         shift = np.uint64(65 - len(self.weights).bit_length())
-        has_choice = np.count_nonzero(self.prior, axis=1) > 1
-        for start in range(0, len(tokens.hashes), _TOKENS_PER_BATCH):
-            batch = np.arange(start, min(start + _TOKENS_PER_BATCH, len(tokens.hashes)))
-            contexts, classes = self._contexts(tokens, batch), tokens.outcomes[batch] // len(self.prior)
-            yield batch, (contexts >> shift).view(np.int64), self._biases[-1], classes
-
-            if len(undecided := np.flatnonzero(has_choice[classes])):
-                classes, members = np.divmod(tokens.outcomes[batch[undecided]], len(self.prior))
-                rows = chain_hashes(contexts.take(undecided, axis=1), classes.astype(np.uint64)) >> shift
-                yield batch[undecided], rows.view(np.int64), self._biases.take(classes, axis=0), members
+        codes, distinct = pd.factorize(tokens.outcomes)
+        levels = list(self.tree.levels(distinct))
+        for start in range(0, len(codes), _TOKENS_PER_BATCH):
+            batch = np.arange(start, min(start + _TOKENS_PER_BATCH, len(codes)))
+            contexts = self._contexts(tokens, batch)
+            for level in levels:
+                steps = level.take(codes[batch], axis=0)
+                if not len(undecided := np.flatnonzero(steps[:, 0] >= 0)):
+                    break
+                batch, contexts = batch[undecided], contexts.take(undecided, axis=1)
+                classes, shapes, members = steps.take(undecided, axis=0).T
+                rows = chain_hashes(contexts, classes.astype(np.uint64)) >> shift
+                yield batch, rows.view(np.int64), self.tree.biases.take(shapes, axis=0), members
 
     def _contexts(self, tokens: Tokens, at: np.ndarray) -> np.ndarray:
         """A hash per feature and token. Places before the start of a text count as the word 0."""
@@ -98,7 +101,7 @@ class MaxEnt:
         for no, distances in enumerate(self.features):
             contexts[no] = no + 1
             for distance in distances:
-                earlier = tokens.hashes.take(at - distance, mode="clip") * (positions >= distance)
+                earlier = tokens.words.take(at - distance, mode="clip") * (positions >= distance)
                 contexts[no] = chain_hashes(contexts[no], earlier)
         return contexts
 

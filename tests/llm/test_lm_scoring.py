@@ -6,11 +6,11 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
-from plimsoll.llm.lm_scoring import TextModelLearner, text_tokens
-from plimsoll.llm.maxent import _sum_by_row
+from plimsoll.llm.class_tree import ClassTree
+from plimsoll.llm.lm_scoring import TextModelLearner
+from plimsoll.llm.maxent import FEATURES, MaxEnt, Tokens, _sum_by_row
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, with_clashes, words_of
 
 SMALL = TextModelLearner(classes=4, table_bits=12, frequent_words=18)
@@ -54,14 +54,42 @@ def test_context_makes_fluent_text_likelier_than_its_words_alone_are(spark, mode
 
 
 def test_the_probabilities_of_all_outcomes_add_up_to_one(model):
-    tokens, _ = model.vocabulary.tokens(text_tokens(pa.array(["n1 n2 n3", "rare1"])), classes=4)
+    tokens = Tokens.of(np.array([1, 2, 3, 12, 25, 12]), np.array([4, 2]))
     total = sum(
         np.exp(model.maxent.log_probabilities(replace(tokens, outcomes=np.full(6, outcome))))
-        for outcome in np.flatnonzero(model.maxent.prior)
+        for outcome in range(model.counts.count() + 1)
     )
     assert total == pytest.approx(np.ones(6), rel=1e-5)
 
 
+@pytest.mark.parametrize("frequent_words", [TextModelLearner.frequent_words, 100])
+def test_context_tells_uncommon_words_apart(spark, frequent_words):
+    # Made-up words: 1,200 fillers outrank the pairs, in which each cue has an answer of its own.
+    chance, fillers = random.Random(3), [f"filler{no}" for no in range(1_200)]
+    texts = [" ".join(chance.sample(fillers, len(fillers))) for _ in range(160)]
+    texts += [" ".join(f"cue{no} answer{no}" for no in chance.sample(range(20), 20)) for _ in range(150)]
+    learned = TextModelLearner(frequent_words=frequent_words).fit(documents(spark, texts))
+    asked = [f"cue{no} answer{(no + shift) % 20}" for shift in (0, 1) for no in range(20)]
+    base, score = np.array(by_id(learned.score(documents(spark, asked)), "base_score", "score")).T
+    assert base[:20] == pytest.approx(base[20:])
+    assert (score[:20] - score[20:]).min() > math.log10(2)
+
+
+def test_every_training_word_has_a_rank_of_its_own(model):
+    ranked = sorted(model.counts.collect(), key=lambda row: (-row["count"], row["word"].encode()))
+    assert [row["rank"] for row in ranked] == list(range(model.vocabulary.n_distinct))
+
+
+@pytest.mark.parametrize("width", [2, 5, 32])
+def test_without_weights_every_outcome_has_its_unigram_share(width):
+    masses, repeats = np.array([900_000, 5_000, 70, 3, 2, 1]), np.array([1, 40, 1_500, 9_000, 60_001, 1])
+    tree = ClassTree(masses, repeats, width)
+    tokens = Tokens.of(np.arange(tree.size), np.array([tree.size]))
+    chances = np.exp(MaxEnt.untrained(tree, 8, FEATURES).log_probabilities(tokens))
+    assert np.allclose(chances, np.repeat(masses, repeats) / (masses @ repeats), rtol=1e-5, atol=0)
+    assert tree.biases.size < tree.size / 20
+
+
 def test_errors_are_summed_per_row():
     random = np.random.default_rng(1)
     rows, errors, expected = random.zipf(1.5, (4, 700)) % 50, random.normal(size=(700, 3)), np.zeros((50, 3))
