@@ -2,13 +2,15 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
+from plimsoll.functions.packed import pack
 from plimsoll.models.inputs import INPUTS
 from plimsoll.models.task import SURVIVAL
 from plimsoll.operators.balance import ClassCounts, oversample
 from plimsoll.operators.cells import Cells
-from plimsoll.operators.neighbours import nearest_neighbours
+from plimsoll.operators.neighbours import _nearest, nearest_neighbours
 from plimsoll.queries import sampling
 from plimsoll.schema import ID, LABEL, PLAIN_NUMBERS
 from plimsoll.session import small_frame
@@ -136,3 +138,15 @@ def test_cells_that_nearly_all_points_visit_still_give_exact_neighbours(spark, a
     found = nearest_neighbours(rows, "id", "point", count=3).select("id", "neighbour_rank", "neighbour_id")
     expected = distances.argsort()[:, 1:4].ravel().tolist()
     assert [row.neighbour_id for row in sorted(found.collect())] == expected
+
+
+def test_wide_points_travel_packed(spark):
+    cells = Cells.of(point_frame(spark, np.eye(200)), 200, limit=200)
+    assert cells.points.selectExpr("max(octet_length(point))").first()[0] <= 64
+
+
+def test_a_visit_brings_back_only_what_is_within_the_limit():
+    cell = pa.table({"id": [1, 2, 3], "point": pack(np.array([[1.0], [2.0], [3.0]]))})
+    visitors = pa.table({"id": [8, 9], "point": pack(np.array([[0.0], [-5.0]]))})
+    found = _nearest(visitors, cell, 3, limits=np.array([2.0, 2.0]))
+    assert found.to_pydict() == {"id": [8, 8], "neighbour_id": [1, 2], "distance": [1.0, 2.0]}
