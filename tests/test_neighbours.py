@@ -8,6 +8,7 @@ import pytest
 from plimsoll.functions.packed import pack
 from plimsoll.models.inputs import INPUTS
 from plimsoll.models.task import SURVIVAL
+from plimsoll.operators import balance
 from plimsoll.operators.balance import ClassCounts, oversample
 from plimsoll.operators.cells import Cells
 from plimsoll.operators.neighbours import _nearest, nearest_neighbours
@@ -150,3 +151,13 @@ def test_a_visit_brings_back_only_what_is_within_the_limit():
     visitors = pa.table({"id": [8, 9], "point": pack(np.array([[0.0], [-5.0]]))})
     found = _nearest(visitors, cell, 3, limits=np.array([2.0, 2.0]))
     assert found.to_pydict() == {"id": [8, 8], "neighbour_id": [1, 2], "distance": [1.0, 2.0]}
+
+
+def test_oversampling_stores_and_joins_packed_inputs(spark, monkeypatch):
+    stored, checkpoint = [], balance.checkpoint
+    monkeypatch.setattr(balance, "checkpoint", lambda rows: stored.extend(rows.dtypes) or checkpoint(rows))
+    rows = [(no, int(no < 2), [1.0, 0.0, 4.0 * no]) for no in range(5)]
+    balanced = oversample(small_frame(spark, rows, "id bigint, y int, x array<double>"), "id", "y", "x")
+    (made,) = balanced.where("synthetic_no = 1").collect()
+    assert [kind for _, kind in stored] == ["bigint", "binary"]
+    assert made.x == [1, 0, 4 * (made.base_id + made.step_size * (made.neighbour_id - made.base_id))]
