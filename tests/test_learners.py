@@ -200,6 +200,22 @@ def test_replaying_adaboost_gives_its_errors_and_alphas(prepared, matrix):
         assert ((lead > 0) == y).mean() > 1 - y.mean()
 
 
+def test_an_adaboost_round_is_one_stage_without_a_shuffle(spark, prepared):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def stages(rounds: int) -> int:
+        group = f"boosting for {rounds} rounds"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            AdaBoost(rounds).fit(prepared.training)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return sum(len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group))
+
+    assert stages(6) - stages(2) == 4
+
+
 def test_adaboost_stops_at_a_perfect_or_a_useless_split(spark):
     (perfect,) = AdaBoost().fit(tiny_training_set(spark, (0, [1.0]), (1, [2.0]))).stumps
     assert perfect == (0, 1.0, 0, 1, 0.0, 1.0)
