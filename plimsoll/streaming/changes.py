@@ -1,5 +1,8 @@
 """Turning versioned messages into a log of changes, so that totals can follow corrections."""
 
+import json
+import zlib
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,46 +10,69 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from plimsoll.operators.columns import tagged_union
 
+# A missing version number ranks below all others.
+_EARLIEST = -(2**63)
+
 
-def record_changes(*feeds: DataFrame) -> DataFrame:
+def record_changes(*feeds: DataFrame, shards: int = 4_096) -> DataFrame:
     """Follow each key's latest message in every feed, and emit its record whenever that changes.
 
     A feed's columns are the key, two whole numbers that order its versions, and any values. A record
     has the values of all feeds, with nulls for a feed that has not mentioned the key. A change gives
     the old record with ``sign`` -1 and the new one with +1. The old one comes from the key's state,
-    one message per feed, so the cost of a batch does not grow with the history.
+    one message per feed, so earlier messages are never read again.
+
+    Spark calls Python once per state row, which costs far more than following a key. So the keys are
+    hashed into ``shards`` compressed state rows, and a batch rewrites only those that it changes. Their
+    number must stay the same for the life of a checkpoint; allow one per 10,000 keys or so.
     """
-    count, schemas, messages = len(feeds), [], {}
+    count, schemas, messages = len(feeds), {}, {}
     for no, feed in enumerate(feeds):
         key, major, minor, *values = feed.columns
-        schemas.append(feed.select(*values).schema)
+        schemas[f"_{no}"] = feed.select(*values).schema
+        version = (F.coalesce(F.col(name).cast("bigint"), F.lit(_EARLIEST)) for name in (major, minor))
         # As JSON, values pass through pandas without nulls turning whole numbers into floats.
-        messages[no] = feed.select(key, major, minor, F.to_json(F.struct(*values))).toDF(
+        messages[no] = feed.select(key, *version, F.to_json(F.struct(*values))).toDF(
             "key", "major", "minor", "values"
         )
+    names = list(schemas)
 
     def follow(_, batches, state):
-        versions, old = state.get if state.exists else ([[]] * count, [None] * count)
-        versions, new = list(map(list, versions)), list(old)
+        latest = json.loads(zlib.decompress(state.get[0])) if state.exists else [{} for _ in range(count)]
+
+        def record(key: str) -> tuple:
+            return tuple(feed[key][2] if key in feed else None for feed in latest)
+
+        before = {}
         for batch in batches:
-            for no, _, major, minor, values in batch.to_numpy():
-                if [major, minor] > versions[no]:
-                    versions[no], new[no] = [int(major), int(minor)], values
-        changes = [(-1, list(old))] * state.exists + [(1, new)]
-        state.update((versions, new))
-        if new != list(old):
-            yield pd.DataFrame(changes, columns=["sign", "record"])
+            columns = (batch[name].tolist() for name in ("feed_no", "key", "major", "minor", "values"))
+            for no, key, major, minor, values in zip(*columns):
+                known = latest[no].get(key)
+                if known is None or (major, minor) > (known[0], known[1]):
+                    if key not in before:
+                        before[key] = record(key)
+                    latest[no][key] = major, minor, values
+        if before:
+            state.update((zlib.compress(json.dumps(latest).encode(), 1),))
+
+        changes = []
+        for key, old in before.items():
+            if (new := record(key)) != old:
+                changes += [(-1, *old)] * any(old) + [(1, *new)]
+        if changes:
+            yield pd.DataFrame(changes, columns=["sign", *names])
 
     changes = (
         tagged_union(messages, "feed_no")
-        .groupBy("key")
+        .withColumns({"shard": F.pmod(F.xxhash64("key"), F.lit(shards)), "key": F.to_json(F.array("key"))})
+        .groupBy("shard")
         .applyInPandasWithState(
             follow,
-            outputStructType="sign int, record array<string>",
-            stateStructType="versions array<array<bigint>>, record array<string>",
+            outputStructType=", ".join(["sign int", *(f"{name} string" for name in names)]),
+            stateStructType="latest binary",
             outputMode="append",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
     )
-    parsed = {f"_{no}": F.from_json(F.col("record")[no], schema) for no, schema in enumerate(schemas)}
+    parsed = {name: F.from_json(name, schema) for name, schema in schemas.items()}
     return changes.withColumns(parsed).select("sign", *(f"{name}.*" for name in parsed))

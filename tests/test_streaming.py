@@ -112,3 +112,14 @@ def test_a_late_correction_costs_two_rows_however_long_the_history(spark, tmp_pa
         writer = changes.writeStream.foreachBatch(lambda rows, _: batches.append(rows.collect()))
         sinks.start(writer, str(tmp_path / "checkpoint"), every=None).awaitTermination()
     assert len(batches[0]) == 200 and batches[1] == [(-1, 2**60 + 7), (1, None)]
+
+
+def test_many_keys_share_few_state_rows(spark, tmp_path):
+    schema, inbox, batches = "id long, major long, minor long, value long", str(tmp_path / "inbox"), []
+    spark.range(5_000).selectExpr("id", "1L AS major", "0L AS minor", "id AS value").write.parquet(inbox)
+    changes = record_changes(stream_table(spark, inbox, schema), shards=16)
+    writer = changes.writeStream.foreachBatch(lambda rows, _: batches.append(rows.collect()))
+    query = sinks.start(writer, str(tmp_path / "checkpoint"), every=None)
+    query.awaitTermination()
+    assert sorted(batches[0]) == [(1, no) for no in range(5_000)]
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 16
