@@ -123,3 +123,18 @@ def test_many_keys_share_few_state_rows(spark, tmp_path):
     query.awaitTermination()
     assert sorted(batches[0]) == [(1, no) for no in range(5_000)]
     assert query.lastProgress.stateOperators[0].numRowsTotal == 16
+
+
+def test_live_accuracy_needs_fewer_state_rows_than_passengers(spark, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    rows = spark.range(6_000).selectExpr(
+        *(f"id AS {name}" for name in ("passenger_id", "message_id", "report_id")),
+        *(f"timestamp_seconds(id) AS {name}" for name in ("sent_at", "reported_at")),
+        "int(id % 2) AS survived_predicted",
+        "int(id % 3 = 0) AS survived",
+    )
+    rows.write.parquet(inbox)
+    scored, outcomes = (stream_table(spark, inbox, rows.schema.toDDL()) for _ in range(2))
+    live = bookings.live_accuracy(scored, outcomes, str(tmp_path / "output"))
+    assert live.result().drop("sent_day").collect() == [(6_000, 2_000, 2_000, 1_000, 1_000, 0.5)]
+    assert live.queries[0].lastProgress.stateOperators[0].numRowsTotal <= 4_096
