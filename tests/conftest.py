@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from plimsoll.models.base import TrainingSet
+from plimsoll.models.inputs import INPUTS
 from plimsoll.settings import BROADCAST_ROWS, CELL_POINTS, SORT_ROWS
 from plimsoll.sources.tables import read_table
 from tests.awkward import write_awkward_tables
@@ -59,6 +61,16 @@ def passengers(spark, small_dir):
     return read_table(spark, small_dir, "passengers")
 
 
+@pytest.fixture(scope="session")
+def few_valued(spark):
+    """Made-up training rows whose inputs have so few values that every threshold is a candidate."""
+    draws = (f"double(pmod(xxhash64(id, {no}), {size}))" for no, size in enumerate((2, 30, 1, 20, 5, 25, 2)))
+    rows = spark.range(6_000, numPartitions=3).selectExpr("id", f"array({', '.join(draws)}) AS x")
+    chance = "0.3 * x[0] + 0.01 * x[1] + 0.004 * x[3] * x[4]"
+    labelled = rows.selectExpr(f"int(pmod(hash(id), 1000) / 1000 < {chance}) AS y", f"x AS {INPUTS}")
+    return TrainingSet.of(labelled, "y", 7)
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Lower the size limits, so that a few rows take the paths meant for very large tables."""

@@ -80,3 +80,8 @@ def all_distances(points: np.ndarray) -> np.ndarray:
     distances = np.array([np.linalg.norm(points - point, axis=1) for point in points])
     np.fill_diagonal(distances, np.inf)
     return distances
+
+
+def fitted_probabilities(scorer, training) -> np.ndarray:
+    """A model's probabilities for the rows of a training set, in their order."""
+    return scorer.score(training.as_arrays(), "p").select("p").toArrow()["p"].to_numpy()
