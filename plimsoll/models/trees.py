@@ -2,7 +2,7 @@
 
 Spark ML holds the trees of a fit in one process, so a forest is grown in groves of a few trees. A
 search can then score and release one grove after another, and forests that differ only in their
-number of trees share their first groves.
+number of trees share their first groves. On many rows, shallow groves are grown from the rows' bins.
 """
 
 from collections.abc import Hashable, Mapping, Sequence
@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from plimsoll.functions.arithmetic import add_up
 from plimsoll.models.base import Learner, Scorer, TrainingSet, with_probability
+from plimsoll.models.binned_forest import grow_forest
+from plimsoll.models.growth import SHALLOW
 from plimsoll.storage import copy_folder, scratch_folder
 
 # The deepest tree that Spark ML grows; it stands for "no limit".
 DEEPEST = 30
 
-# Up to this depth a tree has at most 2,047 nodes, however many rows there are.
-_SHALLOW = 10
 _SHALLOW_GROVE_TREES = 100
 _DEEP_GROVE_TREES = 20
 
@@ -43,7 +43,7 @@ class Forest(Learner):
 
     def parts(self) -> list["Forest"]:
         """The groves, each a small forest with a seed of its own."""
-        size = _SHALLOW_GROVE_TREES if self._depth <= _SHALLOW else _DEEP_GROVE_TREES
+        size = _SHALLOW_GROVE_TREES if self._depth <= SHALLOW else _DEEP_GROVE_TREES
         # A node needs the rows of two leaves to be split in any case.
         grove = replace(self, min_split=max(self.min_split, 2 * self.min_leaf))
         return [
@@ -63,23 +63,28 @@ class Forest(Learner):
     @classmethod
     def fit_family(cls, learners: Sequence["Forest"], training: TrainingSet) -> list["ForestScorer"]:
         first = learners[0]
+        # A single tree makes too few passes to repay binning.
+        binned = training.is_large and cls.randomised and 0 < first._depth <= SHALLOW
+        grown = grow_forest(first, training) if binned else first._grow_unbinned(training)
+        stricter = [each.min_split for each in learners if each.min_split > 2 * each.min_leaf]
+        cut = _without_small_splits(training.rows.sparkSession, grown, stricter) if stricter else {}
+        return [ForestScorer(cls.name, [cut.get(each.min_split, grown)]) for each in learners]
+
+    def _grow_unbinned(self, training: TrainingSet) -> RandomForestClassificationModel:
         grower = RandomForestClassifier(
-            numTrees=first.n_trees,
-            maxDepth=first._depth,
-            minInstancesPerNode=first.min_leaf,
-            impurity=first.criterion,
-            bootstrap=cls.randomised,
-            featureSubsetStrategy="sqrt" if cls.randomised else "all",
-            cacheNodeIds=cls.randomised,
+            numTrees=self.n_trees,
+            maxDepth=self._depth,
+            minInstancesPerNode=self.min_leaf,
+            impurity=self.criterion,
+            bootstrap=self.randomised,
+            featureSubsetStrategy="sqrt" if self.randomised else "all",
+            cacheNodeIds=self.randomised,
             checkpointInterval=20,
             weightCol="weight",
-            seed=first.seed,
+            seed=self.seed,
         )
-        weight = training.counts.balanced_weight("label") if first.balanced else F.lit(1.0)
-        grown = grower.fit(training.weighted(weight))
-        stricter = [each.min_split for each in learners if each.min_split > 2 * each.min_leaf]
-        cut = _without_small_splits(training.rows.sparkSession, grown, stricter) if stricter else {}
-        return [ForestScorer(cls.name, [cut.get(each.min_split, grown)]) for each in learners]
+        weight = training.counts.balanced_weight("label") if self.balanced else F.lit(1.0)
+        return grower.fit(training.weighted(weight))
 
     @property
     def _depth(self) -> int:
