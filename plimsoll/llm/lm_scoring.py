@@ -11,6 +11,7 @@ broadcast. A join looks up the ranks of all others, once per block of texts, so
 
 import math
 from collections.abc import Iterator, Sequence
+from contextvars import copy_context
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from itertools import batched
@@ -19,17 +20,18 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plimsoll.llm.class_tree import ClassTree
 from plimsoll.llm.maxent import FEATURES, MaxEnt, Tokens
-from plimsoll.llm.ragged import offsets_of, sums, to_lists
+from plimsoll.llm.ragged import from_binary, offsets_of, sums, to_binary, to_lists
 from plimsoll.llm.tasks import Columns, map_partitions, text_slices
 from plimsoll.llm.totals import add_up_partitions
-from plimsoll.llm.words import Words, folded_words, hashes
+from plimsoll.llm.words import Words, as_bytes, folded_words, hashes
 from plimsoll.storage import checkpoint, discarding_shuffles, releasing_checkpoints
 
 # No word is empty, so the empty string can stand for the end of a text.
@@ -37,6 +39,10 @@ _END = ""
 
 _SLICES_PER_COUNT = 6
 
+_SEED = 42
+
+_TEXTS = "ids array<long>, draws array<long>, lengths array<long>, codes binary"
+
 # Updates are sent in multiples of this, which lets them compress well.
 _UPDATE_UNIT = 2.0**-10
 
@@ -89,11 +95,15 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class TextModel:
-    """The ``count`` and ``rank`` of every training ``word``, a summary of that table, and the weights."""
+    """The ``count`` and ``rank`` of every training ``word``, a summary of that table, and the weights.
+
+    ``training`` holds the ranks of the training texts' tokens, if the model was fitted with their key.
+    """
 
     counts: DataFrame
     vocabulary: Vocabulary
     maxent: MaxEnt
+    training: DataFrame | None = None
 
     def score(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """The log10 probability of each whole text, as ``base_score`` and as the model's ``score``.
@@ -102,11 +112,22 @@ class TextModel:
         met) and ``train_tokens``. A null or empty text is just the end token. Null and repeated ids
         are harmless, other columns are ignored, and an empty table gives an empty table.
         """
-        rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-        blocks = _ranked_blocks(rows, self.counts, self.vocabulary)
-        shared = docs.sparkSession.sparkContext.broadcast((self.vocabulary, self.maxent))
+        blocks = _split_blocks(docs, F.col(key), text)
+        return self._scores(_ranked_blocks(blocks, self.counts, self.vocabulary), key)
+
+    def score_training(self, key: str = "doc_id") -> DataFrame:
+        """What ``score`` gives for the training rows, without splitting and looking up their words again."""
+        if self.training is None:
+            raise ValueError("only a model that was fitted with a key keeps its training texts")
+        return self._scores(self.training, key)
+
+    @cached_property
+    def _shared(self) -> Broadcast:
+        return self.counts.sparkSession.sparkContext.broadcast((self.vocabulary, self.maxent))
+
+    def _scores(self, blocks: DataFrame, key: str) -> DataFrame:
         schema = "id long, n_tokens long, n_known long, base_score double, score double"
-        return map_partitions(blocks, partial(_score, shared), schema).select(
+        return map_partitions(blocks, partial(_score, self._shared), schema).select(
             F.col("id").alias(key),
             "n_tokens",
             "n_known",
@@ -134,20 +155,24 @@ class TextModelLearner:
     rate: float = 0.5
     frequent_words: int = 200_000
 
-    def fit(self, docs: DataFrame, text: str = "text") -> TextModel:
-        """Learn from all rows; repeated ones count each time. Without rows every token is unknown."""
-        rows = docs.select(F.col(text).alias("text"))
-        with discarding_shuffles(docs.sparkSession):
-            partial_counts = map_partitions(rows, _count_words, "word string, count long")
+    def fit(self, docs: DataFrame, text: str = "text", key: str | None = None) -> TextModel:
+        """Learn from all rows; repeated ones count each time. Without rows every token is unknown.
+
+        Name the rows' ``key`` if they are to be scored too, by ``score_training``.
+        """
+        # The checkpoints that the model keeps are made in the caller's context, and released with it.
+        caller = copy_context()
+        with discarding_shuffles(docs.sparkSession), releasing_checkpoints():
+            blocks = checkpoint(_split_blocks(docs, F.col(key) if key else F.lit(0), text))
+            partial_counts = map_partitions(blocks.drop("codes"), _count_words, "word string, count long")
             counts = checkpoint(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-            counts, vocabulary = self._rank(counts)
-            with releasing_checkpoints():
-                by_round = rows.select(F.pmod(F.xxhash64("text"), F.lit(self.rounds)).alias("id"), "text")
-                model = self._train(checkpoint(_ranked_blocks(by_round, counts, vocabulary)), vocabulary)
-        return TextModel(counts, vocabulary, model)
+            counts, vocabulary = caller.run(self._rank, counts)
+            blocks = _ranked_blocks(blocks, counts, vocabulary)
+            blocks = caller.run(checkpoint, blocks) if key else checkpoint(blocks)
+            model = self._train(blocks, vocabulary)
+        return TextModel(counts, vocabulary, model, blocks if key else None)
 
     def _train(self, blocks: DataFrame, vocabulary: Vocabulary) -> MaxEnt:
-        """Learn from blocks in which a text's id is the number of its round."""
         context = blocks.sparkSession.sparkContext
         tree = ClassTree(vocabulary.counts + 1, vocabulary.repeats, self.classes)
         model = MaxEnt.untrained(tree, self.table_bits, self.features)
@@ -156,9 +181,8 @@ class TextModelLearner:
         dealt = blocks.coalesce(cores * (1 + vocabulary.n_tokens // (cores * tokens_per_task)))
         for round_no in range(self.rounds):
             shared = context.broadcast((vocabulary, model))
-            changes = add_up_partitions(
-                dealt, partial(_learn, shared, self.rate, round_no), model.weights.size + model.uses.size
-            )
+            learn = partial(_learn, shared, self.rate, round_no, self.rounds)
+            changes = add_up_partitions(dealt, learn, model.weights.size + model.uses.size)
             shared.destroy()
             uses, moves = changes[: model.uses.size], changes[model.uses.size :].reshape(model.weights.shape)
             weights = model.weights + moves * _UPDATE_UNIT / np.maximum(uses, 1)[:, None]
@@ -189,23 +213,65 @@ def text_tokens(texts: pa.Array) -> Words:
     return Words(distinct, codes, offsets_of(np.diff(words.offsets) + 1))
 
 
+def _split_blocks(docs: DataFrame, key: Column, text: str) -> DataFrame:
+    """A row per slice of texts: its distinct words, their counts, and each token's place among them.
+
+    ``draws`` has a hash of each text, which deals it into a round of training.
+    """
+    rows = docs.select(key.cast("long").alias("id"), F.col(text).alias("text"))
+    return map_partitions(rows, _split, f"{_TEXTS}, letters binary, sizes binary, counts binary")
+
+
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for part in text_slices(batches):
+        words = text_tokens(part["text"])
+        letters, offsets = from_binary(words.distinct)
+        by_text = part["id"], _draws(part["text"]), np.diff(words.offsets)
+        yield (
+            *(to_lists(values, np.array([0, len(values)])) for values in by_text),
+            [_pack(words.codes)],
+            [zstandard.compress(letters.tobytes(), 1)],
+            [_pack(np.diff(offsets))],
+            [_pack(np.bincount(words.codes, minlength=len(words.distinct)))],
+        )
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    # Numbers compress better with their first bytes together, then their second ones, and so on.
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.copy().tobytes(), 1)
+
+
+def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(4, -1)
+    return np.stack(planes, axis=1).view("<u4").ravel()
+
+
+def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    for batch in batches:
+        yield from batch.to_struct_array()
+
+
+def _distinct_words(block: pa.StructScalar) -> pa.Array:
+    letters = np.frombuffer(zstandard.decompress(block["letters"].as_py()), np.uint8)
+    return to_binary(letters, offsets_of(_unpack(block["sizes"]))).view(pa.string())
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     # Several slices are counted together, which leaves fewer rows to shuffle.
-    for parts in batched(text_slices(batches), _SLICES_PER_COUNT):
-        words = text_tokens(pa.concat_arrays([part["text"] for part in parts]))
-        counts = np.bincount(words.codes, minlength=len(words.distinct))
-        yield words.distinct.filter(counts > 0), counts[counts > 0]
+    for blocks in batched(_each_block(batches), _SLICES_PER_COUNT):
+        words = pa.concat_arrays([_distinct_words(block) for block in blocks]).dictionary_encode()
+        counts = np.bincount(words.indices, np.concatenate([_unpack(block["counts"]) for block in blocks]))
+        yield words.dictionary.filter(counts > 0), counts[counts > 0].astype(np.int64)
 
 
-def _ranked_blocks(rows: DataFrame, counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """A row per slice of texts, from which ``_decode`` tells the rank of every token.
+def _ranked_blocks(blocks: DataFrame, counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The blocks in a form from which ``_decode`` tells the rank of every token.
 
-    A frequent word's code is its rank, and the block's other words are numbered on from there. ``found``
+    ``known`` has 1 more than the rank of each frequent word, and 0 for the block's other words. ``found``
     has the place among those and the rank of each that training met, both in one number.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
-    schema = "ids array<long>, lengths array<long>, codes binary, rare array<string>"
-    blocks = map_partitions(rows, partial(_encode, shared), schema)
+    shared = blocks.sparkSession.sparkContext.broadcast(vocabulary)
+    blocks = map_partitions(blocks, partial(_encode, shared), f"{_TEXTS}, known binary, rare array<string>")
     blocks = checkpoint(blocks.withColumn("block", F.monotonically_increasing_id()))
     pair = F.col("pos").cast("long") * vocabulary.n_distinct + F.col("rank")
     # Blocks are small for the work they hold, so they keep the texts' number of tasks.
@@ -218,46 +284,49 @@ def _ranked_blocks(rows: DataFrame, counts: DataFrame, vocabulary: Vocabulary) -
         .groupBy("block")
         .agg(F.collect_list("pair").alias("found"))
     )
-    packed = blocks.select("block", "ids", "lengths", "codes", F.size("rare").alias("n_rare"))
+    packed = blocks.withColumn("n_rare", F.size("rare")).drop("rare")
     return packed.repartition(tasks, "block").join(found.hint("merge"), "block", "left")
 
 
 def _encode(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     vocabulary = shared.value
-    for part in text_slices(batches):
-        words = text_tokens(part["text"])
-        codes = vocabulary.ranks(words.distinct)
-        rare = np.flatnonzero(codes < 0)
-        codes[rare] = len(vocabulary.words) + np.arange(len(rare))
-        # The codes compress better with their first bytes together, then their second ones, and so on.
-        planes = codes.astype("<u4")[words.codes].view(np.uint8).reshape(-1, 4).T
-        lists = part["id"], np.diff(words.offsets), words.distinct.take(rare)
-        ids, lengths, rare_words = (to_lists(values, np.array([0, len(values)])) for values in lists)
-        yield ids, lengths, [zstandard.compress(planes.tobytes(), 1)], rare_words
+    for batch in batches:
+        for no, block in enumerate(batch.to_struct_array()):
+            words = _distinct_words(block)
+            ranks = vocabulary.ranks(words)
+            rare = words.filter(ranks < 0)
+            texts = batch[no : no + 1].select(["ids", "draws", "lengths", "codes"])
+            yield *texts.columns, [_pack(ranks + 1)], to_lists(rare, np.array([0, len(rare)]))
 
 
-def _decode(
-    vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """Per block: the ids and lengths of its texts, and the ranks of their tokens."""
-    frequent, unknown = np.arange(len(vocabulary.words)), vocabulary.n_distinct
-    for batch in batches:
-        for block in batch.to_struct_array():
-            rare = np.full(block["n_rare"].as_py(), unknown)
-            if block["found"].is_valid:
-                places, ranks = np.divmod(block["found"].values.to_numpy(), vocabulary.n_distinct)
-                rare[places] = ranks
-            planes = np.frombuffer(zstandard.decompress(block["codes"].as_py()), np.uint8).reshape(4, -1)
-            codes = np.stack(planes, axis=1).view("<u4").ravel()
-            yield block["ids"].values, block["lengths"].values.to_numpy(), np.append(frequent, rare)[codes]
+def _draws(texts: pa.Array) -> np.ndarray:
+    """Spark's ``xxhash64`` of each text."""
+    digests = (_SEED if text is None else xxhash.xxh64_intdigest(text, _SEED) for text in as_bytes(texts))
+    return np.fromiter(digests, np.uint64, len(texts)).view(np.int64)
 
 
-def _learn(shared: Broadcast, rate: float, round_no: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+def _decode(
+    vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch], tags: str
+) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Per block: the column ``tags``, the lengths of its texts, and the ranks of their tokens."""
+    for block in _each_block(batches):
+        rare = np.full(block["n_rare"].as_py(), vocabulary.n_distinct)
+        if block["found"].is_valid:
+            places, ranks = np.divmod(block["found"].values.to_numpy(), vocabulary.n_distinct)
+            rare[places] = ranks
+        ranks = _unpack(block["known"]).astype(np.int64) - 1
+        ranks[ranks < 0] = rare
+        yield block[tags].values, block["lengths"].values.to_numpy(), ranks.take(_unpack(block["codes"]))
+
+
+def _learn(
+    shared: Broadcast, rate: float, round_no: int, rounds: int, batches: Iterator[pa.RecordBatch]
+) -> np.ndarray:
     """How often the task used each row, and then each weight's change times that number."""
     vocabulary, start = shared.value
     model = replace(start, weights=start.weights.copy(), uses=start.uses.astype(np.float64))
-    for ids, lengths, ranks in _decode(vocabulary, batches):
-        due = ids.to_numpy() == round_no
+    for draws, lengths, ranks in _decode(vocabulary, batches, "draws"):
+        due = draws.to_numpy() % rounds == round_no
         model.learn(Tokens.of(ranks[np.repeat(due, lengths)], lengths[due]), rate)
     uses = (model.uses - start.uses).astype(np.float32)
     moves = np.rint((model.weights - start.weights) / _UPDATE_UNIT) * uses[:, None]
@@ -267,7 +336,7 @@ def _learn(shared: Broadcast, rate: float, round_no: int, batches: Iterator[pa.R
 def _score(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Per text: its id, how many tokens it has and how many are known, and both scores."""
     vocabulary, model = shared.value
-    for ids, lengths, ranks in _decode(vocabulary, batches):
+    for ids, lengths, ranks in _decode(vocabulary, batches, "ids"):
         offsets = offsets_of(lengths)
         yield (
             ids,

@@ -21,6 +21,12 @@ FEATURES = ((1,), (1, 2), (2,), (3,))
 
 _TOKENS_PER_BATCH = 4096
 
+# So many rows are still in the processor's cache when they are written back.
+_ROWS_PER_UPDATE = 1024
+
+# The most that a context adds to a member's log odds, or takes from them.
+_LIMIT = 30
+
 # A row's step shrinks with the root of how often it was used, as if that had been this often at first.
 _PRIOR_USES = 64
 
@@ -60,71 +66,91 @@ class MaxEnt:
     def log_probabilities(self, tokens: Tokens) -> np.ndarray:
         """The natural logarithm of the probability of each token's outcome, given the tokens before it."""
         result = np.zeros(len(tokens.words))
-        for batch, rows, biases, targets in self._decisions(tokens):
-            chances = self._softmax(rows, biases)[np.arange(len(targets)), targets]
-            result[batch] += np.log(np.maximum(chances, np.finfo(chances.dtype).tiny), dtype=np.float64)
+        for batch, rows, shapes, answers in self._decisions(tokens):
+            odds = self._odds(rows, shapes)
+            chances = np.maximum(odds.take(answers) / _row_sums(odds), np.finfo(odds.dtype).tiny)
+            result[batch] += np.log(chances, dtype=np.float64)
         return result
 
     def learn(self, tokens: Tokens, rate: float) -> None:
         """Take a sparse gradient step on the log loss of every batch of tokens, in place."""
-        for _, rows, biases, targets in self._decisions(tokens):
-            errors = self._softmax(rows, biases)
-            errors[np.arange(len(targets)), targets] -= 1
+        for _, rows, shapes, answers in self._decisions(tokens):
+            errors = self._odds(rows, shapes)
+            errors /= _row_sums(errors)[:, None]
+            errors.ravel()[answers] -= 1
             touched, counts, gradients = _sum_by_row(rows, errors)
-            uses = self.uses[touched] = self.uses[touched] + counts
+            uses = self.uses[touched] = self.uses.take(touched) + counts
             # A row that a whole batch uses, as in a text of one repeated word, must not overshoot.
             steps = np.minimum(rate / np.sqrt(_PRIOR_USES + uses), 1 / counts, dtype=np.float32)
-            gradients *= -steps[:, None]
-            _add_to_rows(self.weights, touched, gradients)
+            for start in range(0, len(touched), _ROWS_PER_UPDATE):
+                due = slice(start, start + _ROWS_PER_UPDATE)
+                moves = np.repeat(-steps[due], self.tree.width).reshape(-1, self.tree.width)
+                moves *= gradients[due]
+                _add_to_rows(self.weights, touched[due], moves)
 
     def _decisions(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per batch and level of the tree: the tokens still undecided, rows, biases and right answers."""
+        """Per batch and level of the tree: the tokens still undecided, their rows of weights and of biases,
+        and where the right answers are in a flattened matrix of tokens and members.
+        """
         shift = np.uint64(65 - len(self.weights).bit_length())
-        codes, distinct = pd.factorize(tokens.outcomes)
-        levels = list(self.tree.levels(distinct))
+        codes, distinct = pd.factorize(tokens.outcomes, sort=True)
+        levels = [np.ascontiguousarray(level.T) for level in self.tree.levels(distinct)]
+        firsts = np.arange(_TOKENS_PER_BATCH) * self.tree.width
         for start in range(0, len(codes), _TOKENS_PER_BATCH):
             batch = np.arange(start, min(start + _TOKENS_PER_BATCH, len(codes)))
             contexts = self._contexts(tokens, batch)
-            for level in levels:
-                steps = level.take(codes[batch], axis=0)
-                if not len(undecided := np.flatnonzero(steps[:, 0] >= 0)):
+            for classes, shapes, members in levels:
+                own = codes.take(batch)
+                if not len(undecided := np.flatnonzero(classes.take(own) >= 0)):
                     break
-                batch, contexts = batch[undecided], contexts.take(undecided, axis=1)
-                classes, shapes, members = steps.take(undecided, axis=0).T
-                rows = chain_hashes(contexts, classes.astype(np.uint64)) >> shift
-                yield batch, rows.view(np.int64), self.tree.biases.take(shapes, axis=0), members
+                if len(undecided) < len(batch):
+                    batch, own, contexts = (each.take(undecided, axis=-1) for each in (batch, own, contexts))
+                rows = chain_hashes(contexts, classes.take(own).view(np.uint64))
+                rows >>= shift
+                yield batch, rows.view(np.int64), shapes.take(own), firsts[: len(own)] + members.take(own)
 
     def _contexts(self, tokens: Tokens, at: np.ndarray) -> np.ndarray:
         """A hash per feature and token. Places before the start of a text count as the word 0."""
         positions = tokens.positions[at]
+        earlier = {
+            distance: tokens.words.take(at - distance, mode="clip") * (positions >= distance)
+            for distance in set().union(*self.features)
+        }
         contexts = np.empty((len(self.features), len(at)), np.uint64)
         for no, distances in enumerate(self.features):
             contexts[no] = no + 1
             for distance in distances:
-                earlier = tokens.words.take(at - distance, mode="clip") * (positions >= distance)
-                contexts[no] = chain_hashes(contexts[no], earlier)
+                contexts[no] = chain_hashes(contexts[no], earlier[distance])
         return contexts
 
-    def _softmax(self, rows: np.ndarray, biases: np.ndarray) -> np.ndarray:
+    def _odds(self, rows: np.ndarray, shapes: np.ndarray) -> np.ndarray:
         odds = self.weights.take(rows[0], axis=0)
         for of_feature in rows[1:]:
             odds += self.weights.take(of_feature, axis=0)
-        odds.clip(-30, 30, out=odds)
-        odds += biases
-        np.exp(odds, out=odds)
-        odds /= (odds @ np.ones(odds.shape[1], odds.dtype))[:, None]
-        return odds
+        odds.clip(-_LIMIT, _LIMIT, out=odds)
+        odds += self.tree.biases.take(shapes, axis=0)
+        return np.exp(odds, out=odds)
+
+
+def _row_sums(matrix: np.ndarray) -> np.ndarray:
+    return matrix @ np.ones(matrix.shape[1], matrix.dtype)
 
 
 def _sum_by_row(rows: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct rows of a (features, tokens) array, their counts, and their tokens' summed errors."""
-    uses = np.sort(rows << 32 | np.arange(len(errors)), None)
-    rows, token = uses >> 32, uses & 0xFFFFFFFF
-    firsts = np.flatnonzero(np.diff(rows, prepend=-1))
-    counts = np.diff(firsts, append=len(rows))
-    totals = errors.take(token[firsts], axis=0)
+    bits = (len(errors) - 1).bit_length()
+    kind = np.int32 if rows.max() < 1 << (31 - bits) else np.int64
+    uses = (rows.astype(kind) << bits | np.arange(len(errors), dtype=kind)).ravel()
+    uses.sort()
+    rows, token = uses >> bits, (uses & (1 << bits) - 1).astype(np.intp)
+    edges = np.concatenate([[True], rows[1:] != rows[:-1], [True]]).nonzero()[0]
+    firsts, counts = edges[:-1], edges[1:] - edges[:-1]
+    totals = errors.take(token.take(firsts), axis=0)
+
+    if len(twice := np.flatnonzero(counts == 2)):
+        _add_to_rows(totals, twice, errors.take(token.take(firsts.take(twice) + 1), axis=0))
     # The further uses of rows that are about equally common are padded to one array and summed together.
-    padded, repeated, most = np.vstack([errors, np.zeros_like(errors[:1])]), np.flatnonzero(counts > 1), 2
+    padded, repeated, most = np.vstack([errors, np.zeros_like(errors[:1])]), np.flatnonzero(counts > 2), 6
     while len(repeated):
         fits = counts[repeated] <= most
         if len(due := repeated[fits]):
@@ -132,7 +158,7 @@ def _sum_by_row(rows: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, np.nd
             chosen = np.where(later < counts[due], token.take(firsts[due] + later, mode="clip"), len(errors))
             _add_to_rows(totals, due, padded.take(chosen, axis=0).sum(axis=0))
         repeated, most = repeated[~fits], 3 * most
-    return rows[firsts], counts, totals
+    return rows.take(firsts).astype(np.intp), counts, totals
 
 
 def _add_to_rows(matrix: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:

@@ -140,5 +140,6 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its log10 probability under models learned from six sevenths of the documents."""
     docs, is_held_out = read_spread(spark, data_dir, "documents"), held_out(folds=7, fold=2)
-    scores = TextModelLearner().fit(docs.where(~is_held_out)).score(docs)
+    model = TextModelLearner().fit(docs.where(~is_held_out), key="doc_id")
+    scores = model.score_training().unionByName(model.score(docs.where(is_held_out)))
     return scores.select("doc_id", is_held_out, *scores.columns[1:])

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from plimsoll.llm.class_tree import ClassTree
-from plimsoll.llm.lm_scoring import TextModelLearner
+from plimsoll.llm.lm_scoring import TextModelLearner, _draws
 from plimsoll.llm.maxent import FEATURES, MaxEnt, Tokens, _sum_by_row
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, with_clashes, words_of
 
@@ -102,3 +102,31 @@ def test_without_training_every_token_is_unknown(spark):
     untaught = SMALL.fit(documents(spark, []))
     assert untaught.score(documents(spark, ["two words"])).collect() == [(0, 3, 0, 0, 0.0, 0.0)]
     assert untaught.score(documents(spark, [])).collect() == []
+
+
+def test_training_texts_are_scored_from_the_ranks_that_the_fit_looked_up(spark, training, model):
+    docs, columns = documents(spark, training), ("n_tokens", "n_known", "base_score", "score")
+    keyed = SMALL.fit(docs, key="doc_id")
+    scores = keyed.score_training()
+    assert "Join" not in scores._jdf.queryExecution().executedPlan().toString()
+    assert np.array(by_id(scores, *columns)) == pytest.approx(np.array(by_id(keyed.score(docs), *columns)))
+    with pytest.raises(ValueError, match="fitted with a key"):
+        model.score_training()
+
+
+def test_texts_are_dealt_into_rounds_by_the_hash_that_spark_has(spark):
+    rows = documents(spark, [None, "", "é", "word " * 30]).selectExpr("text", "xxhash64(text)").toArrow()
+    assert _draws(rows[0].combine_chunks()).tolist() == rows[1].to_pylist()
+
+
+@pytest.mark.parametrize("largest", [1, 15, 60])
+def test_scores_are_the_softmax_of_the_clipped_weights(largest):
+    random, tree = np.random.default_rng(2), ClassTree(np.array([9, 4, 1]), np.array([1, 2, 1]), 4)
+    maxent = MaxEnt.untrained(tree, 4, FEATURES)
+    maxent.weights[:] = row = largest * np.array([1, -0.1, 0.6, 0])
+    tokens = Tokens.of(random.integers(0, 4, 50), np.array([50]))
+    odds = np.array([9, 4, 4, 1]) * np.exp((len(FEATURES) * row).clip(-30, 30))
+    before = maxent.log_probabilities(tokens)
+    assert before == pytest.approx(np.log(odds / odds.sum())[tokens.outcomes], abs=1e-5)
+    maxent.learn(tokens, 0.1)
+    assert maxent.log_probabilities(tokens).sum() > before.sum()
