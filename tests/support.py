@@ -85,3 +85,11 @@ def all_distances(points: np.ndarray) -> np.ndarray:
 def fitted_probabilities(scorer, training) -> np.ndarray:
     """A model's probabilities for the rows of a training set, in their order."""
     return scorer.score(training.as_arrays(), "p").select("p").toArrow()["p"].to_numpy()
+
+
+def probe_probabilities(spark, scorer, size: int = 1_001) -> np.ndarray:
+    """A model's probabilities for made-up rows of seven inputs, some on thresholds and some not finite."""
+    values = [*np.arange(-1, 30, 0.5), *[0, 1] * 20, np.nan, np.inf, -np.inf]
+    inputs = np.random.default_rng(3).choice(values, (size, 7)).tolist()
+    rows = spark.createDataFrame(pa.table({"inputs": inputs})).coalesce(1)
+    return scorer.score(rows, "p").select("p").toArrow()["p"].to_numpy()

@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
 from plimsoll.models import binned, binned_forest
+from plimsoll.models.growth import GrowingTree
 from plimsoll.models.trees import Forest, ForestScorer, Tree
 from plimsoll.settings import UNBINNED_ROWS
 from tests.support import fitted_probabilities, limits
@@ -49,3 +50,19 @@ def test_every_tree_keeps_one_bootstrap_sample_and_the_limits_on_rows(spark, few
 
     loaded = ForestScorer.load(str(tmp_path / "forest"))
     assert np.array_equal(*(fitted_probabilities(each, few_valued) for each in (scorer, loaded)))
+
+
+@pytest.mark.parametrize("few_cells", [0, 10**6])
+def test_counting_by_bundle_gives_the_cells_of_the_other_ways(monkeypatch, few_cells):
+    monkeypatch.setattr(binned_forest, "_FEW_CELLS", few_cells)
+    chance, sizes, tree = np.random.default_rng(1), np.array([2, 30, 1, 20, 5, 32]), GrowingTree(6, 2)
+    bundles = list(binned._bundles(chance.integers(0, sizes[:, None], (6, 40_001)).astype(np.uint8)))
+    labels = (np.arange(40_001) > 25_002).astype(np.uint8)
+    for level in range(6):
+        trials, found = tree.trials(level, sizes, 3, chance), []
+        plan = binned_forest._Plan(tree, trials, level, sizes)
+        for choice in (lambda *_: False, lambda *_: True):
+            monkeypatch.setattr(plan, "prefers_bundles", choice)
+            found.append(binned_forest._count_by_cell([plan], [(1, 0)], sizes, 0, labels, bundles))
+        assert found[0].any() and np.array_equal(*found)
+        tree.split(trials, found[0], lambda left, _: chance.random(len(left)), min_leaf=500)
