@@ -9,12 +9,12 @@ from pyspark.ml.classification import GBTClassifier
 
 from plimsoll.models import binned
 from plimsoll.models.base import TrainingSet, fit_learners
-from plimsoll.models.booster import Booster
+from plimsoll.models.booster import Booster, BoosterScorer
 from plimsoll.models.inputs import INPUTS
 from plimsoll.session import small_frame
 from plimsoll.settings import UNBINNED_ROWS
 from plimsoll.storage import evolving, exists
-from tests.support import fitted_probabilities, limits, pairwise_auc
+from tests.support import fitted_probabilities, limits, pairwise_auc, probe_probabilities
 
 
 def test_without_draws_the_booster_is_that_of_spark_ml(spark, few_valued, monkeypatch):
@@ -89,3 +89,12 @@ def test_evolving_rows_outlive_their_cache_and_leave_nothing_behind(spark):
         versions[3].unpersist(blocking=True)
         assert versions[4].unpersist(blocking=True).sum() == 26
     assert not exists(spark, files[1])
+
+
+def test_a_loaded_booster_scores_batches_as_spark_ml_scores_rows(spark, few_valued, monkeypatch, tmp_path):
+    with limits(spark, {UNBINNED_ROWS: 0}):
+        Booster(rounds=2, rate=0.3, depth=3).fit(few_valued).save(str(tmp_path / "booster"))
+    scorer = BoosterScorer.load(str(tmp_path / "booster"))
+    expected = probe_probabilities(spark, BoosterScorer(scorer.model))
+    monkeypatch.setattr(type(scorer.model), "transform", None)
+    assert probe_probabilities(spark, scorer) == pytest.approx(expected, abs=1e-14)
