@@ -1,18 +1,26 @@
 """Turning versioned messages into a log of changes, so that totals can follow corrections."""
 
-import json
-import zlib
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import IntegralType
 
+from plimsoll.functions.arrays import ship_with_tasks
 from plimsoll.operators.columns import tagged_union
 
+ship_with_tasks(__name__)
+
 # A missing version number ranks below all others.
 _EARLIEST = -(2**63)
 
+# A task gathers about this many bytes of messages before it sends them on, in one parcel per shard.
+_GATHERED_BYTES = 32 << 20
+
 
 def record_changes(*feeds: DataFrame, shards: int = 4_096) -> DataFrame:
     """Follow each key's latest message in every feed, and emit its record whenever that changes.
@@ -22,57 +30,120 @@ def record_changes(*feeds: DataFrame, shards: int = 4_096) -> DataFrame:
     the old record with ``sign`` -1 and the new one with +1. The old one comes from the key's state,
     one message per feed, so earlier messages are never read again.
 
-    Spark calls Python once per state row, which costs far more than following a key. So the keys are
-    hashed into ``shards`` compressed state rows, and a batch rewrites only those that it changes. Their
-    number must stay the same for the life of a checkpoint; allow one per 10,000 keys or so.
+    Each row that enters, leaves or is kept by Spark's stateful Python step costs far more than following
+    a key. So the keys are hashed into ``shards`` compressed state rows, their messages and changes travel
+    in parcels, and a batch rewrites only the shards that it changes. Their number must stay the same for
+    the life of a checkpoint; allow one per 10,000 keys or so.
     """
     count, schemas, messages = len(feeds), {}, {}
+    numbered = all(isinstance(feed.schema[0].dataType, IntegralType) for feed in feeds)
     for no, feed in enumerate(feeds):
         key, major, minor, *values = feed.columns
         schemas[f"_{no}"] = feed.select(*values).schema
         version = (F.coalesce(F.col(name).cast("bigint"), F.lit(_EARLIEST)) for name in (major, minor))
-        # As JSON, values pass through pandas without nulls turning whole numbers into floats.
+        # As JSON, values of any type fit one column and can be compared.
+        key = F.col(key).cast("bigint") if numbered else F.to_json(F.array(key))
         messages[no] = feed.select(key, *version, F.to_json(F.struct(*values))).toDF(
             "key", "major", "minor", "values"
         )
-    names = list(schemas)
+    texts = [(name, pa.string()) for name in schemas]
+    of_change = pa.schema([("sign", pa.int32()), *texts])
+    of_message = pa.schema(
+        {
+            "key": pa.int64() if numbered else pa.string(),
+            "feed_no": pa.int16(),
+            "major": pa.int64(),
+            "minor": pa.int64(),
+            "values": pa.string(),
+        }
+    )
 
     def follow(_, batches, state):
-        latest = json.loads(zlib.decompress(state.get[0])) if state.exists else [{} for _ in range(count)]
-
-        def record(key: str) -> tuple:
-            return tuple(feed[key][2] if key in feed else None for feed in latest)
-
-        before = {}
-        for batch in batches:
-            columns = (batch[name].tolist() for name in ("feed_no", "key", "major", "minor", "values"))
-            for no, key, major, minor, values in zip(*columns):
-                known = latest[no].get(key)
-                if known is None or (major, minor) > (known[0], known[1]):
-                    if key not in before:
-                        before[key] = record(key)
-                    latest[no][key] = major, minor, values
-        if before:
-            state.update((zlib.compress(json.dumps(latest).encode(), 1),))
-
-        changes = []
-        for key, old in before.items():
-            if (new := record(key)) != old:
-                changes += [(-1, *old)] * any(old) + [(1, *new)]
-        if changes:
-            yield pd.DataFrame(changes, columns=["sign", *names])
+        known = list(pa.ipc.open_stream(state.get[0])) if state.exists else []
+        parcels = (parcel for batch in batches for parcel in batch["parcel"].tolist())
+        every = pa.concat_batches([*known, *(_opened(parcel, of_message) for parcel in parcels)])
+        earlier = sum(map(len, known))
+        before, after = _winners(every, earlier, count)
+        if (after >= earlier).any():
+            state.update((_compressed(every.take(after[after >= 0])),))
+            if len(changes := pa.record_batch(_changes(every["values"], before, after), schema=of_change)):
+                yield pd.DataFrame({"parcel": [changes.serialize().to_pybytes()]})
+
+    def unwrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_opened(parcel.as_py(), of_change) for batch in batches for parcel in batch["parcel"])
 
     changes = (
         tagged_union(messages, "feed_no")
-        .withColumns({"shard": F.pmod(F.xxhash64("key"), F.lit(shards)), "key": F.to_json(F.array("key"))})
+        .withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
+        .mapInArrow(lambda batches: _in_parcels(batches, of_message), "shard bigint, parcel binary")
         .groupBy("shard")
         .applyInPandasWithState(
             follow,
-            outputStructType=", ".join(["sign int", *(f"{name} string" for name in names)]),
-            stateStructType="latest binary",
+            outputStructType="parcel binary",
+            stateStructType="messages binary",
             outputMode="append",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
+        .mapInArrow(unwrap, ", ".join(["sign int", *(f"{name} string" for name in schemas)]))
     )
     parsed = {name: F.from_json(name, schema) for name, schema in schemas.items()}
     return changes.withColumns(parsed).select("sign", *(f"{name}.*" for name in parsed))
+
+
+def _in_parcels(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    def wrap(gathered: list[pa.RecordBatch]) -> pa.RecordBatch:
+        messages = pa.concat_batches(gathered).sort_by("shard")
+        shards, sizes = np.unique(messages["shard"].to_numpy(), return_counts=True)
+        messages, ends = messages.select(schema.names).cast(schema), sizes.cumsum().tolist()
+        parcels = [messages[first:end].serialize().to_pybytes() for first, end in zip([0, *ends], ends)]
+        return pa.record_batch({"shard": shards, "parcel": parcels})
+
+    gathered, size = [], 0
+    for batch in filter(len, batches):
+        gathered.append(batch)
+        if (size := size + batch.nbytes) >= _GATHERED_BYTES:
+            yield wrap(gathered)
+            gathered, size = [], 0
+    if gathered:
+        yield wrap(gathered)
+
+
+def _opened(parcel: bytes, schema: pa.Schema) -> pa.RecordBatch:
+    return pa.ipc.read_record_batch(pa.py_buffer(parcel), schema)
+
+
+def _compressed(messages: pa.RecordBatch) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, messages.schema, options=options) as writer:
+        writer.write_batch(messages)
+    return sink.getvalue().to_pybytes()
+
+
+def _winners(messages: pa.RecordBatch, earlier: int, feeds: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per key and feed, the place of the latest message, or -1: among the ``earlier`` ones, and among all.
+
+    The earlier messages come first and have each key and feed once. Of equal versions, the first wins.
+    """
+    keys = messages["key"].dictionary_encode(null_encoding="encode")
+    cells = keys.indices.to_numpy().astype(np.intp) * feeds + messages["feed_no"].to_numpy()
+    size, places = len(keys.dictionary) * feeds, np.arange(len(messages))
+    before, after = np.full(size, -1), np.full(size, len(messages))
+    before[cells[:earlier]] = places[:earlier]
+    for name in ("major", "minor"):
+        versions, highest = messages[name].to_numpy()[places], np.full(size, _EARLIEST)
+        np.maximum.at(highest, cells, versions)
+        leads = versions == highest[cells]
+        cells, places = cells[leads], places[leads]
+    np.minimum.at(after, cells, places)
+    after[after == len(messages)] = -1
+    return before.reshape(-1, feeds), after.reshape(-1, feeds)
+
+
+def _changes(values: pa.Array, before: np.ndarray, after: np.ndarray) -> list[pa.Array]:
+    """Signs and each feed's values: for every key whose values changed, any old record and the new one."""
+    codes = np.append(values.dictionary_encode().indices.to_numpy(), -1)
+    changed = (codes[before] != codes[after]).any(axis=1)
+    listed = np.column_stack([changed & (before >= 0).any(axis=1), changed])
+    signs = np.broadcast_to(np.array([-1, 1], np.int32), listed.shape)[listed]
+    records = np.stack([before, after], axis=1)[listed]
+    return [pa.array(signs), *(values.take(pa.array(places, mask=places < 0)) for places in records.T)]

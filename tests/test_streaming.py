@@ -138,3 +138,22 @@ def test_live_accuracy_needs_fewer_state_rows_than_passengers(spark, tmp_path):
     live = bookings.live_accuracy(scored, outcomes, str(tmp_path / "output"))
     assert live.result().drop("sent_day").collect() == [(6_000, 2_000, 2_000, 1_000, 1_000, 0.5)]
     assert live.queries[0].lastProgress.stateOperators[0].numRowsTotal <= 4_096
+
+
+@pytest.mark.parametrize("key", ["nullif(id % 1000, 0)", "string(nullif(id % 1000, 0))"])
+def test_changes_leave_the_state_in_one_parcel_per_shard(spark, tmp_path, key):
+    rows = spark.range(3_000).selectExpr(f"{key} AS key", "id div 2000 AS major", "-id AS minor", "id")
+    inbox, batches = str(tmp_path / "inbox"), []
+    for delivery in (rows.where("id < 2000"), rows):
+        delivery.coalesce(2).write.mode("append").parquet(inbox)
+        changes = record_changes(stream_table(spark, inbox, rows.schema.toDDL()), shards=4)
+        writer = changes.writeStream.foreachBatch(lambda found, _: batches.append(sorted(found.collect())))
+        query = sinks.start(writer, str(tmp_path / "checkpoint"), every=None)
+        query.awaitTermination()
+    assert batches[0] == [(1, no) for no in range(1_000)]
+    assert batches[1] == [(-1, no) for no in range(1_000)] + [(1, no) for no in range(2_000, 3_000)]
+
+    step = query._jsq.streamingQuery().lastExecution().executedPlan()
+    while "WithState" not in step.nodeName():
+        step = step.children().head()
+    assert step.metrics().apply("numOutputRows").value() == 4
